@@ -66,21 +66,24 @@ def _attach_splits(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.drop(*[f"__hot_{k}" for k in keys])
 
 
-def salted_left_join(
+def salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
+    how: str = "left",
     rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
 ) -> DataFrame:
-    """``left`` LEFT OUTER JOIN ``right`` USING ``keys`` with hot keys split across tasks.
+    """``left`` JOIN ``right`` USING ``keys`` (``how`` is "left" or "inner"), hot keys split across tasks.
 
     NULL keys never match. The result has the left columns followed by the
-    right's non-key columns, exactly as ``left.join(right, keys, "left")``.
+    right's non-key columns, exactly as ``left.join(right, keys, how)``.
     With ``rows_per_split=None`` the plain join is returned.
     """
+    if how not in ("left", "inner"):
+        raise ValueError(f"unsupported join type: {how}")
     keys = list(keys)
     if rows_per_split is None:
-        return left.join(right, keys, "left")
+        return left.join(right, keys, how).select(*left.columns, *[c for c in right.columns if c not in keys])
 
     hot = hot_keys(left, keys, rows_per_split)
     left_cols = left.columns
@@ -109,5 +112,15 @@ def salted_left_join(
         ),
     ).drop(_SPLITS)
 
-    joined = salted_left.join(salted_right, keys + [_SALT], "left")
+    joined = salted_left.join(salted_right, keys + [_SALT], how)
     return joined.select(*left_cols, *right_cols)
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
+) -> DataFrame:
+    """``left`` LEFT OUTER JOIN ``right`` USING ``keys``, hot keys split across tasks."""
+    return salted_join(left, right, keys, "left", rows_per_split)

@@ -55,13 +55,13 @@ def _nullify(cols: list[str], typed: set[str]) -> str:
     return ",\n".join(out)
 
 
-_SAMPLE_COLUMNS = [
+SAMPLE_COLUMN_NAMES = [
     "cddept", "cdreseau", "inseecommuneprinc", "nomcommuneprinc", "cdreseauamont", "nomreseauamont",
     "pourcentdebit", "referenceprel", "dateprel", "heureprel", "conclusionprel", "ugelib", "distrlib",
     "moalib", "plvconformitebacterio", "plvconformitechimique",
 ]
 
-_RESULT_COLUMNS = [
+RESULT_COLUMN_NAMES = [
     "cddept", "referenceprel", "cdparametresiseeaux", "cdparametre", "libmajparametre", "libminparametre",
     "libwebparametre", "qualitparam", "insituana", "rqana", "cdunitereferencesiseeaux", "cdunitereference",
     "limitequal", "refqual", "valtraduite", "casparam", "referenceanl",
@@ -72,7 +72,7 @@ sample_rules AS ({_SAMPLE_RULES}
 ),
 clean_samples AS (
   SELECT DISTINCT
-{_nullify(_SAMPLE_COLUMNS, {"pourcentdebit", "dateprel"})}
+{_nullify(SAMPLE_COLUMN_NAMES, {"pourcentdebit", "dateprel"})}
   FROM sample_rules
 )"""
 
@@ -102,7 +102,7 @@ result_rules AS ({_RESULT_RULES}
 ),
 clean_results AS (
   SELECT DISTINCT
-{_nullify(_RESULT_COLUMNS, {"limitequal", "refqual", "valtraduite"})}
+{_nullify(RESULT_COLUMN_NAMES, {"limitequal", "refqual", "valtraduite"})}
   FROM result_rules
 )"""
 
