@@ -36,14 +36,21 @@ def hot_keys(
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     max_hot_keys: int = MAX_HOT_KEYS,
     max_splits: int = MAX_SPLITS,
+    sample_fraction: float = 1.0,
 ) -> DataFrame:
     """Keys with more than ``rows_per_split`` rows, with the number of splits each needs.
 
     NULL keys count as a key here, since NULL-keyed rows also land in one task.
-    At most ``max_hot_keys`` rows are returned, which is what makes the result
-    safe to broadcast.
+    With ``sample_fraction`` below 1 the counts are estimated from a seeded
+    sample of ``df``; a key holding a large share of the rows is found all the
+    same. At most ``max_hot_keys`` rows are returned, which is what makes the
+    result safe to broadcast.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS))
+    source = df.select(*keys)
+    if sample_fraction < 1.0:
+        source = source.sample(fraction=sample_fraction, seed=17)
+    scale = 1.0 / sample_fraction
+    counts = source.groupBy(*keys).agg((F.count(F.lit(1)) * F.lit(scale)).alias(_ROWS))
     return (
         counts.where(F.col(_ROWS) > F.lit(rows_per_split))
         .orderBy(F.col(_ROWS).desc())
@@ -72,12 +79,20 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
+    key_frame: DataFrame | None = None,
+    sample_fraction: float = 1.0,
 ) -> DataFrame:
     """``left`` JOIN ``right`` USING ``keys`` (``how`` is "left" or "inner"), hot keys split across tasks.
 
     NULL keys never match. The result has the left columns followed by the
     right's non-key columns, exactly as ``left.join(right, keys, how)``.
     With ``rows_per_split=None`` the plain join is returned.
+
+    Hot keys are counted on ``key_frame`` when given: any DataFrame with the
+    key columns whose key counts approximate the left side's (for instance
+    the raw feed before deduplication, read for its key columns only), which
+    saves computing the left side twice. Hot-key detection only steers how
+    the work is split; the join result is exact whatever it finds.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type: {how}")
@@ -85,7 +100,7 @@ def salted_join(
     if rows_per_split is None:
         return left.join(right, keys, how).select(*left.columns, *[c for c in right.columns if c not in keys])
 
-    hot = hot_keys(left, keys, rows_per_split)
+    hot = hot_keys(left if key_frame is None else key_frame, keys, rows_per_split, sample_fraction=sample_fraction)
     left_cols = left.columns
     right_cols = [c for c in right.columns if c not in keys]
 
@@ -121,6 +136,21 @@ def salted_left_join(
     right: DataFrame,
     keys: Sequence[str],
     rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
+    key_frame: DataFrame | None = None,
+    sample_fraction: float = 1.0,
 ) -> DataFrame:
     """``left`` LEFT OUTER JOIN ``right`` USING ``keys``, hot keys split across tasks."""
-    return salted_join(left, right, keys, "left", rows_per_split)
+    return salted_join(left, right, keys, "left", rows_per_split, key_frame, sample_fraction)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's parallelism when its scan yields fewer partitions.
+
+    A feed shipped as one large unsplittable file is read by one task; a
+    round-robin repartition then lets every core clean it. Inputs made of many
+    files already have enough partitions and pass through unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)

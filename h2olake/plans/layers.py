@@ -13,16 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from h2olake.operators.feeds import (
     LINK_COLUMNS,
+    NETWORK_KEY,
     RESULT_COLUMNS,
+    RESULT_RULES,
     SAMPLE_COLUMNS,
+    SAMPLE_KEY,
+    SAMPLE_RULES,
     clean_links,
+    cleaned_keys,
     clean_results,
     clean_samples,
     enrich_results,
     enrich_samples,
     feed_rows,
 )
-from h2olake.operators.skew import DEFAULT_ROWS_PER_SPLIT
+from h2olake.operators.skew import DEFAULT_ROWS_PER_SPLIT, spread
 from h2olake.sources.tables import LINKS, MEASUREMENTS, SAMPLES, read_table
 
 
@@ -47,18 +52,19 @@ class WaterLayers:
     def landed_results(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, MEASUREMENTS)
 
-    # Bronze: feed columns only, as read.
+    # Bronze: feed columns only, as read, spread over the cluster when the
+    # input is a few large files.
     @cached_property
     def bronze_links(self) -> DataFrame:
-        return feed_rows(self.landed_links)
+        return spread(feed_rows(self.landed_links))
 
     @cached_property
     def bronze_samples(self) -> DataFrame:
-        return feed_rows(self.landed_samples)
+        return spread(feed_rows(self.landed_samples))
 
     @cached_property
     def bronze_results(self) -> DataFrame:
-        return feed_rows(self.landed_results)
+        return spread(feed_rows(self.landed_results))
 
     # Cleaned, distinct feeds.
     @cached_property
@@ -76,8 +82,10 @@ class WaterLayers:
     # Enriched layers.
     @cached_property
     def enriched_samples(self) -> DataFrame:
-        return enrich_samples(self.samples, self.links, self.rows_per_split)
+        keys = cleaned_keys(self.landed_samples, NETWORK_KEY, SAMPLE_RULES)
+        return enrich_samples(self.samples, self.links, self.rows_per_split, keys)
 
     @cached_property
     def enriched_results(self) -> DataFrame:
-        return enrich_results(self.results, self.enriched_samples, self.rows_per_split)
+        keys = cleaned_keys(self.landed_results, SAMPLE_KEY, RESULT_RULES)
+        return enrich_results(self.results, self.enriched_samples, self.rows_per_split, keys)

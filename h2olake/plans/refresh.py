@@ -170,7 +170,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     listing = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
     row = listing.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("path", "length", "modificationTime")).alias("h"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
     ).first()
     return hashlib.sha1(f"{row['n']}:{row['h']}".encode()).hexdigest()
 
