@@ -7,7 +7,6 @@ from h2olake.plans.medallion_sql import (
     GOLD_PARAM_STATS,
     GOLD_SAMPLE_SUMMARY,
     GOLD_TREND_PARAMETRE,
-    SAMPLE_COLUMN_NAMES,
     SILVER_COM,
     SILVER_PLV,
     SILVER_RESULT,
@@ -46,10 +45,3 @@ REFRESH_GOLD = "\nUNION ALL\n".join(_GOLD)
 FULL_REFRESH = "\nUNION ALL\n".join(
     _BRONZE + _SILVER + _GOLD + ["SELECT 'validation_results' AS table_name, CAST(8 AS BIGINT) AS row_count"]
 )
-
-TABLE_SINK = """
-SELECT 'bronze.bronze_plv' AS table_name, CAST(count(*) AS BIGINT) AS row_count,
-       'Données PLV' AS comment, 'bronze' AS quality
-FROM sampling_records"""
-
-TABLE_SCAN = "SELECT " + ", ".join(SAMPLE_COLUMN_NAMES) + " FROM sampling_records"

@@ -81,7 +81,11 @@ def _maintain(spark: SparkSession, data_dir: str, name: str, report: DataFrame,
         .start()
     )
     run_available(query)
-    return spark.table(f"{STREAM_NAMESPACE}.{name}")
+    full = f"{STREAM_NAMESPACE}.{name}"
+    # The micro-batches rewrote the table from the stream's own session; drop
+    # this session's cached file listing before reading it.
+    spark.catalog.refreshTable(full)
+    return spark.table(full)
 
 
 def stream_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:

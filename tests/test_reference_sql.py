@@ -1,0 +1,66 @@
+"""Every job that has reference SQL returns the same rows as that SQL run in DuckDB."""
+
+import os
+
+import pytest
+
+from h2olake.plans import (
+    ingest,
+    ingest_sql,
+    medallion,
+    medallion_sql,
+    merge,
+    merge_sql,
+    network,
+    network_sql,
+    quality,
+    quality_sql,
+    refresh,
+    refresh_sql,
+    reports,
+    reports_sql,
+    storage,
+    storage_sql,
+)
+from h2olake.streaming import landing, measurements, streaming_sql
+from tests.compare import assert_same_rows
+from tests.conftest import DATA_ROOT, WATER_TABLES
+
+PAIRS = [
+    (medallion, medallion_sql),
+    (reports, reports_sql),
+    (quality, quality_sql),
+    (ingest, ingest_sql),
+    (network, network_sql),
+    (refresh, refresh_sql),
+    (storage, storage_sql),
+    (merge, merge_sql),
+    (landing, streaming_sql),
+    (measurements, streaming_sql),
+]
+
+
+def cases():
+    found = []
+    for jobs, sqls in PAIRS:
+        for attr in sorted(dir(jobs)):
+            if not attr.endswith("_job"):
+                continue
+            name = attr[: -len("_job")]
+            sql = getattr(sqls, name.upper(), None)
+            if sql is not None:
+                found.append(pytest.param(getattr(jobs, attr), sql, id=name))
+    return found
+
+
+CASES = cases()
+
+
+def test_most_jobs_have_reference_sql():
+    assert len(CASES) >= 70
+
+
+@pytest.mark.parametrize("job,sql", CASES)
+def test_job_matches_reference_sql(spark, job, sql):
+    data_dir = os.path.join(DATA_ROOT, "sf0.001")
+    assert_same_rows(job(spark, data_dir), data_dir, sql, WATER_TABLES)
