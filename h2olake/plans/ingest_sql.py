@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for archive listing, routing and landing.
+"""Expected-result SQL (DuckDB dialect) for archive listing, routing and landing.
 
 Landing queries state the result of a first run against the given landing
 zone (``landed_files``).

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaned, silver and gold layers.
+"""Expected-result SQL (DuckDB dialect) for the cleaned, silver and gold layers.
 
 Each constant is a standalone query over the landed tables registered as
 views under their table names. The tests run them in DuckDB and compare the

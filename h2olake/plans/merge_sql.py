@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the store after merging a new year of measurements.
+"""Expected-result SQL (DuckDB dialect) for the store after merging a new year of measurements.
 
 After the merge the store holds every distinct cleaned measurement once, the
 same rows as cleaning the whole feed.

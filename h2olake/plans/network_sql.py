@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the network supply graph.
+"""Expected-result SQL (DuckDB dialect) for the network supply graph.
 
 The recursive walk is bounded by the number of networks, the longest path a
 shortest path can have.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks of the sample summary.
+"""Expected-result SQL (DuckDB dialect) for the data-quality checks of the sample summary.
 
 RE2's ``\\s`` lacks the vertical tab that Java's includes, so the blank-name
 rule spells the whitespace class out.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the layer refresh jobs: row counts per written table."""
+"""Expected-result SQL (DuckDB dialect) for the layer refresh jobs: row counts per written table."""
 
 from h2olake.plans.medallion_sql import (
     GOLD_ALERTS,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the operational reports, column functions and flags.
+"""Expected-result SQL (DuckDB dialect) for the operational reports, column functions and flags.
 
 Standalone queries over the landed tables registered as views under their
 table names; see ``medallion_sql`` for the dialect notes.

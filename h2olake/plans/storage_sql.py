@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for storing the sample feed as a table and reading it back."""
+"""Expected-result SQL (DuckDB dialect) for storing the sample feed as a table and reading it back."""
 
 from h2olake.plans.medallion_sql import SAMPLE_COLUMN_NAMES
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the streaming jobs."""
+"""Expected-result SQL (DuckDB dialect) for the final results of the streaming jobs."""
 
 from h2olake.plans.ingest_sql import LAND_NEW_FILES
 from h2olake.plans.medallion_sql import CLEAN_RESULTS, EVENTS_CTE, GOLD_ALERTS, GOLD_LATEST_STATUS

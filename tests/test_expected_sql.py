@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Every job that has expected-result SQL returns the same rows as that SQL run in DuckDB."""
 
 import os
 
@@ -56,11 +56,11 @@ def cases():
 CASES = cases()
 
 
-def test_most_jobs_have_reference_sql():
+def test_most_jobs_have_expected_sql():
     assert len(CASES) >= 70
 
 
 @pytest.mark.parametrize("job,sql", CASES)
-def test_job_matches_reference_sql(spark, job, sql):
+def test_job_matches_expected_sql(spark, job, sql):
     data_dir = os.path.join(DATA_ROOT, "sf0.001")
     assert_same_rows(job(spark, data_dir), data_dir, sql, WATER_TABLES)
