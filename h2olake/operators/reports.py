@@ -404,3 +404,50 @@ def split_unparsed(landed_results: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def feed_columns(landed: DataFrame) -> list[str]:
     return feed_rows(landed).columns
+
+
+# Years with exceedances before a commune-parameter pair counts as chronic.
+CHRONIC_YEARS = 3
+
+
+def chronic_exceedances(events: DataFrame, chronic_years: int = CHRONIC_YEARS) -> DataFrame:
+    """Per commune and parameter: exceedances, distinct years with one, first and last such year.
+
+    Only values above their limit count (verdict-only events do not), and only
+    dated rows. A pair is chronic when it exceeded in ``chronic_years`` or more
+    distinct years, which separates lasting pollution from one-off events.
+    """
+    rows = events.where(exceeds_limit() & F.col("dateprel").isNotNull()).withColumn("year", sample_year("dateprel"))
+    agg = rows.groupBy("inseecommuneprinc", "cdparametre").agg(
+        F.count(F.lit(1)).alias("exceedances"),
+        F.count_distinct("year").alias("years_exceeded"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
+    return agg.withColumn("chronic", F.col("years_exceeded") >= F.lit(chronic_years))
+
+
+def sampling_coverage_gaps(links: DataFrame, samples: DataFrame) -> DataFrame:
+    """Commune links whose network had no sample in the latest year any sample was taken.
+
+    The latest year is one scalar aggregate over the samples. Samples are
+    reduced to one row per network (its last sample date) before the join, so
+    the join sees one row per network.
+    """
+    latest = samples.agg(F.max(sample_year("dateprel")).alias("y")).first()["y"]
+    last_sampled = (
+        samples.where(F.col("cdreseau").isNotNull())
+        .groupBy("cdreseau")
+        .agg(F.max("dateprel").alias("last_sample_date"))
+    )
+    served = links.where(F.col("cdreseau").isNotNull()).select("inseecommune", "nomcommune", "cdreseau").distinct()
+    joined = served.join(last_sampled, "cdreseau", "left")
+    last_year = sample_year("last_sample_date")
+    gap = F.col("last_sample_date").isNull() | (last_year < F.lit(latest))
+    return joined.where(gap).select(
+        "inseecommune",
+        "nomcommune",
+        "cdreseau",
+        "last_sample_date",
+        (F.lit(latest) - last_year).cast("int").alias("years_since_last"),
+    )

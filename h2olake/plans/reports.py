@@ -256,3 +256,15 @@ def approx_distinct_communes_job(spark: SparkSession, data_dir: str) -> DataFram
 def approx_frequent_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = WaterLayers(spark, data_dir)
     return approx.frequent_pairs(gold.non_compliance_events(layers.enriched_results))
+
+
+def chronic_exceedances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commune-parameter pairs by number of years with values above the limit."""
+    layers = WaterLayers(spark, data_dir)
+    return reports.chronic_exceedances(gold.non_compliance_events(layers.enriched_results))
+
+
+def sampling_coverage_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commune links whose network went unsampled in the latest sampled year."""
+    layers = WaterLayers(spark, data_dir)
+    return reports.sampling_coverage_gaps(layers.links, layers.samples)

@@ -341,3 +341,23 @@ APPROX_FREQUENT_FAILURES = f"""WITH {EVENTS_CTE},
 pairs AS (SELECT inseecommuneprinc, cdparametre, count(*) AS n FROM events GROUP BY ALL)
 SELECT inseecommuneprinc, cdparametre, CAST(n AS BIGINT) AS est_events
 FROM pairs WHERE n * 1000 >= (SELECT count(*) FROM events)"""
+
+CHRONIC_EXCEEDANCES = f"""WITH {EVENTS_CTE}
+SELECT inseecommuneprinc, cdparametre, CAST(count(*) AS BIGINT) AS exceedances,
+       CAST(count(DISTINCT year(dateprel)) AS BIGINT) AS years_exceeded,
+       CAST(min(year(dateprel)) AS INTEGER) AS first_year, CAST(max(year(dateprel)) AS INTEGER) AS last_year,
+       count(DISTINCT year(dateprel)) >= 3 AS chronic
+FROM events
+WHERE coalesce(valtraduite > limitequal, false) AND dateprel IS NOT NULL
+GROUP BY ALL"""
+
+SAMPLING_COVERAGE_GAPS = f"""WITH {CLEAN_LINKS_CTE},{CLEAN_SAMPLES_CTE},
+latest AS (SELECT max(year(dateprel)) AS y FROM clean_samples),
+last_sampled AS (
+  SELECT cdreseau, max(dateprel) AS last_sample_date FROM clean_samples WHERE cdreseau IS NOT NULL GROUP BY ALL
+),
+served AS (SELECT DISTINCT inseecommune, nomcommune, cdreseau FROM clean_links WHERE cdreseau IS NOT NULL)
+SELECT s.inseecommune, s.nomcommune, s.cdreseau, l.last_sample_date,
+       CAST((SELECT y FROM latest) - year(l.last_sample_date) AS INTEGER) AS years_since_last
+FROM served s LEFT JOIN last_sampled l ON s.cdreseau = l.cdreseau
+WHERE l.last_sample_date IS NULL OR year(l.last_sample_date) < (SELECT y FROM latest)"""
