@@ -93,3 +93,18 @@ def test_alert_thresholds_and_trend_filter(spark):
     trend = gold.trend_series(df)
     assert trend.where("inseecommuneprinc = 'C'").count() == 0
     assert sum(r["alerts_count"] for r in out.values()) == events.count()
+
+
+def test_gold_plans_stay_in_the_jvm(spark, small_dir):
+    from h2olake.plans.layers import WaterLayers
+
+    layers = WaterLayers(spark, small_dir)
+    for df in (
+        gold.sample_summary(layers.enriched_samples),
+        gold.param_stats(layers.enriched_results),
+        gold.alerts(gold.non_compliance_events(layers.enriched_results)),
+        gold.latest_status(layers.enriched_results),
+    ):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+            assert python_node not in plan
