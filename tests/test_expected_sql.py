@@ -64,3 +64,11 @@ def test_most_jobs_have_expected_sql():
 def test_job_matches_expected_sql(spark, job, sql):
     data_dir = os.path.join(DATA_ROOT, "sf0.001")
     assert_same_rows(job(spark, data_dir), data_dir, sql, WATER_TABLES)
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    from h2olake import cli
+
+    assert {"gold_alerts", "full_refresh", "stream_alerts", "trim_text"} <= set(cli.jobs())
+    cli.main(["parse_date", os.path.join(DATA_ROOT, "sf0.001"), "--show", "3"])
+    assert "parsed" in capsys.readouterr().out
