@@ -79,3 +79,8 @@ def validate_summary_table(summary: DataFrame) -> DataFrame:
 def validate_sample_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-rule report with the suite status, stored as a table; failures are reported, not raised."""
     return validate_summary_table(sample_summary(spark, data_dir))
+
+
+def validation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation report of the sample summary, stored as a table (same as validating it)."""
+    return validate_sample_summary_job(spark, data_dir)

@@ -101,3 +101,5 @@ bounded AS (
 )
 SELECT rule_no, CAST(count(*) AS INTEGER) AS example_count, list_sort(list(value)) AS examples
 FROM bounded WHERE n <= 20 GROUP BY rule_no"""
+
+VALIDATION_REPORT = VALIDATE_SAMPLE_SUMMARY

@@ -7,6 +7,8 @@ from h2olake.plans.medallion_sql import (
     GOLD_PARAM_STATS,
     GOLD_SAMPLE_SUMMARY,
     GOLD_TREND_PARAMETRE,
+    RESULT_COLUMN_NAMES,
+    SAMPLE_COLUMN_NAMES,
     SILVER_COM,
     SILVER_PLV,
     SILVER_RESULT,
@@ -45,3 +47,11 @@ REFRESH_GOLD = "\nUNION ALL\n".join(_GOLD)
 FULL_REFRESH = "\nUNION ALL\n".join(
     _BRONZE + _SILVER + _GOLD + ["SELECT 'validation_results' AS table_name, CAST(8 AS BIGINT) AS row_count"]
 )
+
+_LINK_FEED_COLUMNS = "inseecommune, nomcommune, quartier, cdreseau, nomreseau, debutalim"
+
+BRONZE_COM = f"SELECT {_LINK_FEED_COLUMNS} FROM network_links"
+
+BRONZE_PLV = "SELECT " + ", ".join(SAMPLE_COLUMN_NAMES) + " FROM sampling_records"
+
+BRONZE_RESULT = "SELECT " + ", ".join(RESULT_COLUMN_NAMES) + " FROM measurements"
