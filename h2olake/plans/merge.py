@@ -1,10 +1,13 @@
 """Merging a newly shipped year of measurement files into the stored cleaned results.
 
-The store holds each distinct cleaned measurement once. A merge cleans the new
-files, keeps only rows not already stored (a null-safe anti-join on every
-column) and appends them, so rerunning a merge changes nothing. The gold
-reports built on measurements are then recomputed for the sampling years the
-new rows touch, replacing only those years' partitions.
+The store holds each distinct cleaned measurement once, with a hash of the
+whole row, and is bucketed on that hash. A merge cleans the new files, keeps
+only rows not already stored and appends them, so rerunning a merge changes
+nothing. The anti-join matches on the hash and confirms with a NULL-safe
+comparison of every column: because the store is bucketed on the hash, only
+the new rows are shuffled, never the store. The gold reports built on
+measurements are then recomputed for the sampling years the new rows touch,
+replacing only those years' partitions.
 """
 
 from __future__ import annotations
@@ -31,28 +34,56 @@ def file_year(source_file: str = "source_file") -> Column:
     return F.regexp_extract(F.col(source_file), RESULT_FILE_PREFIX + r"([0-9]{4})", 1).try_cast("int")
 
 
+ROW_HASH = "row_hash"
+DOUBLE_COLUMNS = ("limitequal", "refqual", "valtraduite")
+
+
+def with_row_hash(rows: DataFrame) -> DataFrame:
+    """Adds a 64-bit hash of the cleaned columns; -0.0 hashes as 0.0, as they compare equal."""
+    hashed = [
+        F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in DOUBLE_COLUMNS else F.col(c)
+        for c in RESULT_COLUMNS
+    ]
+    return rows.select(*RESULT_COLUMNS, F.xxhash64(*hashed).alias(ROW_HASH))
+
+
 def _same_row(left: DataFrame, right: DataFrame) -> Column:
-    cond = None
+    # Hash equality is the join key; the column comparison is written so that
+    # it stays a residual condition instead of becoming 17 more join keys.
+    cond = left[ROW_HASH] == right[ROW_HASH]
     for c in RESULT_COLUMNS:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
+        cond = cond & F.coalesce(left[c] == right[c], left[c].isNull() & right[c].isNull())
     return cond
 
 
+def store_results(rows: DataFrame, buckets: int | None = None) -> str:
+    """Stores distinct cleaned measurements as the bucketed store; returns its name."""
+    spark = rows.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return save_table(
+        with_row_hash(rows), STORE_TABLE, STORE_NAMESPACE, comment="Distinct cleaned measurements",
+        properties={"quality": "silver"}, bucket_by=(buckets, ROW_HASH),
+    )
+
+
+def stored_results(spark: SparkSession, store: str) -> DataFrame:
+    return spark.table(store).select(*RESULT_COLUMNS)
+
+
 def merge_results(spark: SparkSession, store: str, landed_rows: DataFrame) -> DataFrame:
     """Inserts the cleaned ``landed_rows`` absent from table ``store``; returns the inserted rows."""
     ensure_checkpoint_dir(spark)
-    incoming = clean_results(landed_rows).select(*RESULT_COLUMNS)
+    incoming = with_row_hash(clean_results(landed_rows).select(*RESULT_COLUMNS))
     stored = spark.table(store)
     fresh = incoming.join(stored, _same_row(incoming, stored), "left_anti").checkpoint()
     fresh.write.mode("append").insertInto(store)
-    return fresh
+    return fresh.select(*RESULT_COLUMNS)
 
 
 def recompute_years(spark: SparkSession, data_dir: str, store: str, fresh: DataFrame) -> None:
     """Rewrites the measurement-based gold reports for the sampling years of ``fresh`` rows."""
     layers = WaterLayers(spark, data_dir)
-    enriched = enrich_results(spark.table(store), layers.enriched_samples)
+    enriched = enrich_results(stored_results(spark, store), layers.enriched_samples)
     touched = (
         enrich_results(fresh, layers.enriched_samples)
         .select(sample_year("dateprel").alias("year"))
@@ -79,10 +110,7 @@ def merge_new_year_results_job(spark: SparkSession, data_dir: str, new_year: int
     """Stores the results shipped before ``new_year``, merges that year's files, and returns the store."""
     landed = WaterLayers(spark, data_dir).landed_results
     is_new = F.coalesce(file_year() == F.lit(new_year), F.lit(False))
-    store = save_table(
-        clean_results(landed.where(~is_new)).select(*RESULT_COLUMNS), STORE_TABLE, STORE_NAMESPACE,
-        comment="Distinct cleaned measurements", properties={"quality": "silver"},
-    )
+    store = store_results(clean_results(landed.where(~is_new)).select(*RESULT_COLUMNS))
     fresh = merge_results(spark, store, landed.where(is_new))
     recompute_years(spark, data_dir, store, fresh)
-    return spark.table(store)
+    return stored_results(spark, store)

@@ -34,8 +34,13 @@ def save_table(
     properties: Mapping[str, str] | None = None,
     fmt: str = DEFAULT_FORMAT,
     partition_by: Sequence[str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
 ) -> str:
-    """Write ``df`` as table ``namespace.name``, replacing it; returns the qualified name."""
+    """Write ``df`` as table ``namespace.name``, replacing it; returns the qualified name.
+
+    ``bucket_by`` = (buckets, column) stores the table hash-bucketed on that
+    column, so later joins on it read the table without shuffling it.
+    """
     spark = df.sparkSession
     full = qualified(name, namespace)
     if "." in full:
@@ -43,6 +48,9 @@ def save_table(
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        buckets, column = bucket_by
+        writer = writer.bucketBy(buckets, column).sortBy(column)
     writer.saveAsTable(full)
     if comment is not None:
         spark.sql(f"COMMENT ON TABLE {full} IS {_quote(comment)}")
