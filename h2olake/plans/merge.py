@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from h2olake.functions.text import sample_year
 from h2olake.operators import gold
-from h2olake.operators.feeds import RESULT_COLUMNS, SAMPLE_KEY, clean_results, enrich_results
+from h2olake.operators.feeds import RESULT_COLUMNS, clean_results, enrich_results
 from h2olake.plans.layers import WaterLayers
 from h2olake.session import ensure_checkpoint_dir
 from h2olake.sources.catalog import save_table

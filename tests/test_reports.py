@@ -5,7 +5,6 @@ import math
 import random
 from collections import defaultdict
 
-from pyspark.sql import functions as F
 
 from h2olake.operators import approx, network, reports
 from h2olake.operators.topk import distinct_top_k
