@@ -7,8 +7,10 @@ property. Writing replaces any earlier version, so a rerun leaves one copy.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_FORMAT = "parquet"
@@ -45,13 +47,26 @@ def save_table(
     full = qualified(name, namespace)
     if "." in full:
         ensure_namespace(spark, full.rsplit(".", 1)[0])
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if bucket_by:
-        buckets, column = bucket_by
-        writer = writer.bucketBy(buckets, column).sortBy(column)
-    writer.saveAsTable(full)
+
+    def writer():
+        w = df.write.mode("overwrite").format(fmt)
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        if bucket_by:
+            buckets, column = bucket_by
+            w = w.bucketBy(buckets, column).sortBy(column)
+        return w
+
+    try:
+        writer().saveAsTable(full)
+    except SparkRuntimeException as error:
+        if "LOCATION_ALREADY_EXISTS" not in str(error):
+            raise
+        # The table's folder is left from an application whose catalog is
+        # gone (a session catalog lives only as long as its application).
+        # Those files are not this run's to delete, so the new version goes
+        # to a fresh folder beside them and the table points there.
+        writer().option("path", f"{_table_location(spark, full)}-{uuid.uuid4().hex[:12]}").saveAsTable(full)
     if comment is not None:
         spark.sql(f"COMMENT ON TABLE {full} IS {_quote(comment)}")
     if properties:
@@ -60,6 +75,18 @@ def save_table(
     return full
 
 
+def _table_location(spark: SparkSession, full: str) -> str:
+    """Default folder of a managed table: ``<namespace location>/<table name>``."""
+    if "." in full:
+        namespace, table = full.rsplit(".", 1)
+        rows = spark.sql(f"DESCRIBE NAMESPACE {namespace}").collect()
+        location = next(r[1] for r in rows if r[0] == "Location")
+    else:
+        table = full
+        location = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{location.rstrip('/')}/{table}"
+
+
 def read_stored(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
     """A stored table by qualified name, or by bare name in ``namespace`` or the current one."""
     return spark.table(qualified(name, namespace))

@@ -12,6 +12,7 @@ and the commune and parameter lists, which keeps that state small.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from h2olake.operators.reports import month_start
 from h2olake.operators.tables import apply_rules, nullify_placeholders
 from h2olake.plans.layers import WaterLayers
 from h2olake.session import ensure_checkpoint_dir
-from h2olake.sources.catalog import save_table
+from h2olake.sources.catalog import ensure_namespace
 from h2olake.sources.tables import MEASUREMENTS, stream_table
 from h2olake.streaming.common import run_available, stream_home
 
@@ -62,16 +63,19 @@ def stream_clean_measurements_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _maintain(spark: SparkSession, data_dir: str, name: str, report: DataFrame, comment: str) -> DataFrame:
-    """Keeps table ``name`` equal to the streaming report's full state after every micro-batch.
+    """Keeps a stored table equal to the streaming report's full state after every micro-batch.
 
     The report's state lives in the checkpoint; each micro-batch replaces the
-    table with the complete result, so replaying a batch after a restart
-    rewrites the same rows instead of adding them twice.
+    stored rows with the complete result, so replaying a batch after a restart
+    rewrites the same rows instead of adding them twice. The rows live beside
+    the checkpoint and are registered as table ``gold.<name>``, so a later
+    application that finds no new input still finds the table.
     """
     home = stream_home(spark, data_dir, name)
+    rows_path = f"{home}/table"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        save_table(batch, name, STREAM_NAMESPACE, comment=comment)
+        batch.write.mode("overwrite").parquet(rows_path)
 
     query = (
         report.writeStream.outputMode("complete")
@@ -81,9 +85,17 @@ def _maintain(spark: SparkSession, data_dir: str, name: str, report: DataFrame,
         .start()
     )
     run_available(query)
+    try:
+        spark.read.parquet(rows_path).schema
+    except AnalysisException:
+        # No input has arrived yet: store the report's columns with no rows.
+        spark.createDataFrame([], report.schema).write.mode("overwrite").parquet(rows_path)
     full = f"{STREAM_NAMESPACE}.{name}"
-    # The micro-batches rewrote the table from the stream's own session; drop
-    # this session's cached file listing before reading it.
+    ensure_namespace(spark, STREAM_NAMESPACE)
+    if not spark.catalog.tableExists(full):
+        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{rows_path}' COMMENT '{comment}'")
+    # The micro-batches rewrote the rows from the stream's own session; drop
+    # this session's cached file listing before reading them.
     spark.catalog.refreshTable(full)
     return spark.table(full)
 
