@@ -2,11 +2,12 @@
 
 A sort-merge join sends every row of one key to one task. When a single key
 holds a large share of the left side (a network that serves a whole city, or
-rows whose key is NULL), that task does most of the work. ``salted_left_join``
-finds such hot keys with one grouped count, spreads each hot key's left rows
-over several salt values and copies the matching right rows once per salt, so
-the key's work is split across tasks while the join result stays exactly the
-same.
+rows whose key is NULL), that task does most of the work. ``salted_join``
+finds such hot keys with one grouped count (over a sample of the key columns
+when the caller provides them), spreads each hot key's left rows over several
+salt values and copies the matching right rows once per salt, so the key's
+work is split across tasks while the join result stays exactly the same.
+When no key is hot the plain join is used and salting costs nothing more.
 """
 
 from __future__ import annotations
@@ -100,9 +101,15 @@ def salted_join(
     if rows_per_split is None:
         return left.join(right, keys, how).select(*left.columns, *[c for c in right.columns if c not in keys])
 
-    hot = hot_keys(left if key_frame is None else key_frame, keys, rows_per_split, sample_fraction=sample_fraction)
+    found = hot_keys(left if key_frame is None else key_frame, keys, rows_per_split, sample_fraction=sample_fraction)
+    # At most MAX_HOT_KEYS rows: collecting them is bounded, and deciding here
+    # keeps the plan a plain join whenever no key is hot.
+    hot_rows = found.collect()
     left_cols = left.columns
     right_cols = [c for c in right.columns if c not in keys]
+    if not hot_rows:
+        return left.join(right, keys, how).select(*left_cols, *right_cols)
+    hot = left.sparkSession.createDataFrame(hot_rows, schema=found.schema)
 
     salted_left = _attach_splits(left, hot, keys).withColumn(
         _SALT,

@@ -231,21 +231,21 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(spark, bronze + silver + golden + checks)
 
 
-def _bronze_job(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def _store_bronze(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     (_, full), = write_bronze({feed: landed_feeds(spark, data_dir)[feed]})
     return spark.table(full)
 
 
 def bronze_com_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the landed COM rows, as read, as ``bronze.bronze_com``; returns the stored table."""
-    return _bronze_job(spark, data_dir, "COM")
+    return _store_bronze(spark, data_dir, "COM")
 
 
 def bronze_plv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the landed PLV rows, as read, as ``bronze.bronze_plv``; returns the stored table."""
-    return _bronze_job(spark, data_dir, "PLV")
+    return _store_bronze(spark, data_dir, "PLV")
 
 
 def bronze_result_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the landed RESULT rows, as read, as ``bronze.bronze_result``; returns the stored table."""
-    return _bronze_job(spark, data_dir, "RESULT")
+    return _store_bronze(spark, data_dir, "RESULT")

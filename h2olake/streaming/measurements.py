@@ -92,7 +92,10 @@ def _maintain(spark: SparkSession, data_dir: str, name: str, report: DataFrame,
         spark.createDataFrame([], report.schema).write.mode("overwrite").parquet(rows_path)
     full = f"{STREAM_NAMESPACE}.{name}"
     ensure_namespace(spark, STREAM_NAMESPACE)
-    if not spark.catalog.tableExists(full):
+    if spark.catalog.tableExists(full):
+        # The name may point at the rows of another input folder's stream.
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{rows_path}'")
+    else:
         spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{rows_path}' COMMENT '{comment}'")
     # The micro-batches rewrote the rows from the stream's own session; drop
     # this session's cached file listing before reading them.
