@@ -249,3 +249,9 @@ def bronze_plv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_result_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the landed RESULT rows, as read, as ``bronze.bronze_result``; returns the stored table."""
     return _store_bronze(spark, data_dir, "RESULT")
+
+
+def load_bronze_from_landing(spark: SparkSession, zone_path: str) -> DataFrame:
+    """Stores the landed COM, PLV and RESULT files of a landing zone as bronze tables; returns row counts."""
+    feeds = {feed: ingest.landed_feed_rows(spark, zone_path, feed, FEED_COLUMNS[feed]) for feed in BRONZE_TABLES}
+    return row_counts(spark, write_bronze(feeds))

@@ -60,3 +60,71 @@ def test_zip_round_trip(spark, scratch):
     expanded = archives.expand_archives(archives.read_archives(spark, manifest))
     got = {(r["archive_year"], r["member_path"]): bytes(r["content"]) for r in expanded.collect()}
     assert got == expected
+
+
+def test_zip_to_bronze_rows(spark, scratch):
+    from h2olake.sources.csv_files import parse_landed_csv, read_csv_folder
+
+    folder = os.path.join(scratch, "zips-bronze")
+    csv_dir = os.path.join(scratch, "zips-bronze-csv")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up feed files, with quotes, a comma, a line break and empty fields.
+    bodies = {
+        2016: 'cddept,referenceprel,conclusionprel\n33," P1 ","Eau ""conforme"", ok"\n2A,P2,\n',
+        2017: 'cddept,referenceprel,conclusionprel\n33,P3,"ligne1\nligne2"\n',
+    }
+    for year, body in bodies.items():
+        with zipfile.ZipFile(os.path.join(folder, f"dis_{year}.zip"), "w") as z:
+            z.writestr(f"dis_{year}/plv_{year}.txt", body)
+            z.writestr(f"dis_{year}/sub/plv_{2016}.txt", body)
+        os.makedirs(csv_dir, exist_ok=True)
+        with open(os.path.join(csv_dir, f"plv_{year}.txt"), "w", encoding="utf-8") as f:
+            f.write(body)
+    manifest = spark.createDataFrame([(str(y), os.path.join(folder, f"dis_{y}.zip")) for y in bodies],
+                                     "year string, url string")
+    files = archives.member_files(archives.expand_archives(archives.read_archives(spark, manifest)))
+    landed = spark.createDataFrame([], "target string, landed_year string")
+    fresh = archives.new_member_files(files, landed)
+    got = {r["target"]: (r["landed_year"], r["member_path"]) for r in fresh.collect()}
+    assert got == {"PLV/plv_2016.txt": ("2016", "dis_2016/plv_2016.txt"),
+                   "PLV/plv_2017.txt": ("2017", "dis_2017/plv_2017.txt")}
+    columns = ["cddept", "referenceprel", "conclusionprel"]
+    parsed = parse_landed_csv(fresh, columns)
+    direct = read_csv_folder(spark, csv_dir, expected_columns=columns)
+    assert sorted(tuple(r)[:3] for r in parsed.collect()) == sorted(tuple(r) for r in direct.collect())
+    assert {r["source_file"] for r in parsed.collect()} == {"plv_2016.txt", "plv_2017.txt"}
+
+
+def test_landed_csv_with_a_different_header_fails(spark):
+    import pytest
+
+    from h2olake.sources.csv_files import parse_landed_csv
+
+    bad = spark.createDataFrame([("PLV/x.txt", bytearray(b"b,a\n1,2\n"))], "target string, content binary")
+    with pytest.raises(Exception):
+        parse_landed_csv(bad, ["a", "b"]).collect()
+
+
+def test_archives_to_bronze_tables(spark, scratch):
+    from h2olake.operators.feeds import LINK_COLUMNS, RESULT_COLUMNS, SAMPLE_COLUMNS
+    from h2olake.plans import ingest, refresh
+
+    folder = os.path.join(scratch, "zips-full")
+    os.makedirs(folder, exist_ok=True)
+
+    def body(columns, rows):
+        return ",".join(columns) + "\n" + "".join(",".join(r) + "\n" for r in rows)
+
+    with zipfile.ZipFile(os.path.join(folder, "dis_2020.zip"), "w") as z:
+        z.writestr("com_udi_2020.txt", body(LINK_COLUMNS, [["33001", "A", "-", "33000001", "N", "2020-01-01"]]))
+        z.writestr("plv_2020.txt", body(SAMPLE_COLUMNS, [["33"] + ["x"] * 15, ["34"] + ["y"] * 15]))
+        z.writestr("resultats_2020.txt", body(RESULT_COLUMNS, [["33"] + ["1"] * 16]))
+        z.writestr("LisezMoi.txt", "notes\n")
+    manifest = spark.createDataFrame([("2020", os.path.join(folder, "dis_2020.zip"))], "year string, url string")
+    zone = os.path.join(scratch, "zone-full")
+    first = ingest.land_archive_files(spark, manifest, zone)
+    assert {r["target"] for r in first.collect()} == {
+        "COM/com_udi_2020.txt", "PLV/plv_2020.txt", "RESULT/resultats_2020.txt", "AUTRES/LisezMoi.txt"}
+    assert ingest.land_archive_files(spark, manifest, zone).count() == 0
+    counts = {r["table_name"]: r["row_count"] for r in refresh.load_bronze_from_landing(spark, zone).collect()}
+    assert counts == {"bronze_com": 1, "bronze_plv": 2, "bronze_result": 1}
