@@ -1,12 +1,12 @@
 """The salted join returns exactly the plain join's rows, hot keys and NULL keys included."""
 
-from collections import Counter
-
 from h2olake.operators.skew import hot_keys, salted_join, spread
+from tests.compare import canon_rows
 
 
 def rows(df):
-    return Counter(tuple(r) for r in df.collect())
+    # NaN never equals NaN in Python, so compare canonical forms of the rows.
+    return canon_rows([tuple(r) for r in df.collect()])
 
 
 def make_sides(spark):
@@ -49,3 +49,14 @@ def test_spread_keeps_rows(spark):
     out = spread(df)
     assert out.rdd.getNumPartitions() >= 1
     assert sorted(r[0] for r in out.collect()) == list(range(100))
+
+
+def test_salted_enrichment_on_feed_tables(spark, small_dir):
+    from h2olake.plans.layers import WaterLayers
+
+    salted = WaterLayers(spark, small_dir, rows_per_split=3)
+    plain = WaterLayers(spark, small_dir, rows_per_split=None)
+    assert rows(salted.enriched_samples) == rows(plain.enriched_samples)
+    assert rows(salted.enriched_results) == rows(plain.enriched_results)
+    plan = salted.enriched_samples._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan
