@@ -11,11 +11,30 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Post-shuffle partitions of about this size, and scan splits of the same
+    # size, keep a task's working set well inside executor memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
+# Target size of one shuffle partition before adaptive coalescing.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int, expansion: float = 3.0) -> int:
+    """Initial ``spark.sql.shuffle.partitions`` for jobs over ``input_bytes`` of Parquet.
+
+    Whole-row deduplication and the enrichment fan-out make the largest shuffle
+    a few times the compressed input (``expansion``). The count aims at
+    ``PARTITION_BYTES`` per partition and at least two waves of tasks over
+    ``cores``; adaptive execution then merges partitions that come out small.
+    """
+    by_size = int(input_bytes * expansion // PARTITION_BYTES) + 1
+    return max(by_size, 2 * cores)
+
 
 def build_session(master: str | None = None, app_name: str = "h2olake", conf: dict | None = None) -> SparkSession:
     """A session with the recommended settings, plus ``conf`` overrides."""

@@ -60,3 +60,10 @@ def test_salted_enrichment_on_feed_tables(spark, small_dir):
     assert rows(salted.enriched_results) == rows(plain.enriched_results)
     plan = salted.enriched_samples._jdf.queryExecution().executedPlan().toString()
     assert "Generate explode" in plan
+
+
+def test_shuffle_partition_sizing():
+    from h2olake.session import PARTITION_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0, 8) == 16
+    assert shuffle_partitions_for(100 * 2**40, 8000) == 100 * 2**40 * 3 // PARTITION_BYTES + 1
