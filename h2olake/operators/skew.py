@@ -93,7 +93,10 @@ def salted_join(
     key columns whose key counts approximate the left side's (for instance
     the raw feed before deduplication, read for its key columns only), which
     saves computing the left side twice. Hot-key detection only steers how
-    the work is split; the join result is exact whatever it finds.
+    the work is split; the join result is exact whatever it finds, since every
+    salt of a hot key sees all of that key's right rows. Salts come from a hash
+    of the left row, so exact copies of a row share a salt: deduplicate first
+    (the feeds here are) when copies can be many.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type: {how}")

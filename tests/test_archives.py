@@ -128,3 +128,22 @@ def test_archives_to_bronze_tables(spark, scratch):
     assert ingest.land_archive_files(spark, manifest, zone).count() == 0
     counts = {r["table_name"]: r["row_count"] for r in refresh.load_bronze_from_landing(spark, zone).collect()}
     assert counts == {"bronze_com": 1, "bronze_plv": 2, "bronze_result": 1}
+
+
+def test_landing_jobs_rerun_lands_nothing(spark, small_dir, scratch):
+    import shutil
+
+    from h2olake.plans import ingest
+
+    # A folder of its own, so this test's landing state stays apart from other tests'.
+    data = os.path.join(scratch, "landing-rerun")
+    os.makedirs(data, exist_ok=True)
+    for table in ("archive_manifest", "archive_members", "landed_files"):
+        shutil.copy(os.path.join(small_dir, f"{table}.parquet"), os.path.join(data, f"{table}.parquet"))
+    first = ingest.ingest_archives_job(spark, data).collect()
+    assert any(r["is_new"] for r in first)
+    second = ingest.ingest_archives_job(spark, data).collect()
+    assert not any(r["is_new"] for r in second)
+    assert sorted(r["target"] for r in first) == sorted(r["target"] for r in second)
+    assert ingest.land_new_files_job(spark, data).count() > 0
+    assert ingest.land_new_files_job(spark, data).count() == 0
