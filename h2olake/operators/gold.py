@@ -119,7 +119,9 @@ def non_compliance_events(results: DataFrame) -> DataFrame:
     return results.where(is_non_compliance_event()).select(*EVENT_COLUMNS)
 
 
-def trend_series(results: DataFrame, codes: Sequence[str] = TREND_PARAMETERS, code_column: str = "cdparametre") -> DataFrame:
+def trend_series(
+    results: DataFrame, codes: Sequence[str] = TREND_PARAMETERS, code_column: str = "cdparametre"
+) -> DataFrame:
     """Rows of the watched parameters, unaggregated, for time-series charts."""
     return results.where(F.col(code_column).isin(*codes)).select(*TREND_COLUMNS)
 

@@ -174,6 +174,8 @@ def summarize(results: DataFrame) -> DataFrame:
 
 def report(results: DataFrame) -> DataFrame:
     """Printable per-rule report with the suite's overall status on every row."""
+    # ``results`` holds one row per rule of the suite, so one window over all
+    # of it is a handful of rows in one task.
     suite = Window.partitionBy()
     passed = F.count_if("success").over(suite)
     total = F.count(F.lit(1)).over(suite)
