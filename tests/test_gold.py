@@ -108,3 +108,18 @@ def test_gold_plans_stay_in_the_jvm(spark, small_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
             assert python_node not in plan
+
+
+def test_totals_add_up(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from h2olake.operators import reports
+    from h2olake.plans.layers import WaterLayers
+
+    layers = WaterLayers(spark, odd_dir)
+    summary = gold.sample_summary(layers.enriched_samples)
+    assert summary.agg(F.sum("total_samples")).first()[0] == layers.enriched_samples.count()
+    events = gold.non_compliance_events(layers.enriched_results)
+    assert gold.alerts(events).agg(F.sum("alerts_count")).first()[0] == events.count()
+    no_fanout = reports.sample_summary_no_fanout(layers.samples)
+    assert no_fanout.agg(F.sum("total_samples")).first()[0] == layers.samples.count()
