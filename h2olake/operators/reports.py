@@ -451,3 +451,44 @@ def sampling_coverage_gaps(links: DataFrame, samples: DataFrame) -> DataFrame:
         "last_sample_date",
         (F.lit(latest) - last_year).cast("int").alias("years_since_last"),
     )
+
+
+def parameter_exceedance_rates(dated: DataFrame) -> DataFrame:
+    """Per parameter and year of sampling: measurements, and shares above the limit and with verdict N.
+
+    Measurements are counted once per date of their sample (no link fan-out).
+    Shares are over all dated measurements of the group; a measurement with
+    no value or no limit counts as not above it.
+    """
+    rows = dated.where(F.col("cdparametre").isNotNull()).withColumn("year", sample_year("dateprel"))
+    agg = rows.groupBy("cdparametre", "year").agg(
+        F.count(F.lit(1)).alias("measurements"),
+        F.count_if(exceeds_limit()).alias("above_limit"),
+        F.count_if(F.col("qualitparam") == F.lit("N")).alias("verdict_n"),
+    )
+    return agg.select(
+        "cdparametre",
+        "year",
+        "measurements",
+        "above_limit",
+        "verdict_n",
+        (F.col("above_limit") / F.col("measurements")).alias("above_limit_rate"),
+        (F.col("verdict_n") / F.col("measurements")).alias("verdict_n_rate"),
+    )
+
+
+def upstream_fed_compliance(samples: DataFrame) -> DataFrame:
+    """Per year of sampling, sample compliance of networks fed by an upstream network and of the others.
+
+    A sample counts as upstream-fed when it names an upstream network. Only
+    dated samples count; a sample is compliant when both flags are 'C'.
+    """
+    rows = samples.where(F.col("dateprel").isNotNull()).select(
+        sample_year("dateprel").alias("year"),
+        F.col("cdreseauamont").isNotNull().alias("upstream_fed"),
+        F.coalesce(sample_is_compliant(), F.lit(False)).alias("_ok"),
+    )
+    agg = rows.groupBy("year", "upstream_fed").agg(
+        F.count(F.lit(1)).alias("samples"), F.count_if("_ok").alias("compliant")
+    )
+    return agg.withColumn("compliance_rate", F.col("compliant") / F.col("samples"))

@@ -268,3 +268,14 @@ def sampling_coverage_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commune links whose network went unsampled in the latest sampled year."""
     layers = WaterLayers(spark, data_dir)
     return reports.sampling_coverage_gaps(layers.links, layers.samples)
+
+
+def parameter_exceedance_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each parameter exceeds its limit or is judged non-conforming, per year."""
+    layers = WaterLayers(spark, data_dir)
+    return reports.parameter_exceedance_rates(reports.dated_results(layers.results, layers.samples))
+
+
+def upstream_fed_compliance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sample compliance of upstream-fed networks against the others."""
+    return reports.upstream_fed_compliance(WaterLayers(spark, data_dir).samples)

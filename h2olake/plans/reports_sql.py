@@ -361,3 +361,24 @@ SELECT s.inseecommune, s.nomcommune, s.cdreseau, l.last_sample_date,
        CAST((SELECT y FROM latest) - year(l.last_sample_date) AS INTEGER) AS years_since_last
 FROM served s LEFT JOIN last_sampled l ON s.cdreseau = l.cdreseau
 WHERE l.last_sample_date IS NULL OR year(l.last_sample_date) < (SELECT y FROM latest)"""
+
+PARAMETER_EXCEEDANCE_RATES = f"""WITH {CLEAN_SAMPLES_CTE},{CLEAN_RESULTS_CTE},{_DATED_RESULTS},
+grouped AS (
+  SELECT cdparametre, CAST(year(dateprel) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS measurements,
+         CAST(count(*) FILTER (WHERE coalesce(valtraduite > limitequal, false)) AS BIGINT) AS above_limit,
+         CAST(count(*) FILTER (WHERE qualitparam = 'N') AS BIGINT) AS verdict_n
+  FROM dated WHERE cdparametre IS NOT NULL GROUP BY ALL
+)
+SELECT cdparametre, year, measurements, above_limit, verdict_n,
+       above_limit / measurements AS above_limit_rate, verdict_n / measurements AS verdict_n_rate
+FROM grouped"""
+
+UPSTREAM_FED_COMPLIANCE = f"""WITH {CLEAN_SAMPLES_CTE},
+grouped AS (
+  SELECT CAST(year(dateprel) AS INTEGER) AS year, cdreseauamont IS NOT NULL AS upstream_fed,
+         CAST(count(*) AS BIGINT) AS samples,
+         CAST(count(*) FILTER (WHERE coalesce(plvconformitebacterio = 'C' AND plvconformitechimique = 'C', false))
+              AS BIGINT) AS compliant
+  FROM clean_samples WHERE dateprel IS NOT NULL GROUP BY ALL
+)
+SELECT year, upstream_fed, samples, compliant, compliant / samples AS compliance_rate FROM grouped"""
