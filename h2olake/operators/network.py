@@ -44,7 +44,6 @@ def upstream_closure(
     ensure_checkpoint_dir(spark)
     steps = edges.select(F.col("cdreseau").alias("_via"), F.col("cdreseauamont").alias("_next")).checkpoint()
     level = edges.select("cdreseau", F.col("cdreseauamont").alias("ancestor"), F.lit(1).alias("hops")).checkpoint()
-    levels = [level]
     known = level
     rounds = 1
     while max_rounds is None or rounds < max_rounds:
@@ -60,7 +59,6 @@ def upstream_closure(
         )
         if fresh.isEmpty():
             break
-        levels.append(fresh)
         known = known.unionByName(fresh)
         level = fresh
         rounds += 1
