@@ -56,7 +56,8 @@ def land_members_stream(spark: SparkSession, members: DataFrame, start: DataFram
 
 def stream_land_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands archive members as they arrive; returns the targets landed by the stream."""
-    home = stream_home(spark, data_dir, "land-members")
+    members = stream_table(spark, data_dir, ARCHIVE_MEMBERS)
+    home = stream_home(spark, data_dir, "land-members", archives.year_files(members).schema.json())
     return land_members_stream(
-        spark, stream_table(spark, data_dir, ARCHIVE_MEMBERS), read_table(spark, data_dir, LANDED_FILES), home
+        spark, members, read_table(spark, data_dir, LANDED_FILES), home
     )

@@ -48,10 +48,10 @@ def enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_measurements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends each distinct cleaned measurement once to a stored table; returns the table."""
-    home = stream_home(spark, data_dir, "clean-measurements")
+    cleaned = cleaned_stream(stream_table(spark, data_dir, MEASUREMENTS))
+    home = stream_home(spark, data_dir, "clean-measurements", cleaned.schema.json())
     query = (
-        cleaned_stream(stream_table(spark, data_dir, MEASUREMENTS))
-        .writeStream.format("parquet")
+        cleaned.writeStream.format("parquet")
         .option("path", f"{home}/rows")
         .option("checkpointLocation", f"{home}/checkpoint")
         .outputMode("append")
@@ -71,7 +71,7 @@ def _maintain(spark: SparkSession, data_dir: str, name: str, report: DataFrame,
     the checkpoint and are registered as table ``gold.<name>``, so a later
     application that finds no new input still finds the table.
     """
-    home = stream_home(spark, data_dir, name)
+    home = stream_home(spark, data_dir, name, report.schema.json())
     rows_path = f"{home}/table"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
