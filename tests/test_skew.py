@@ -67,3 +67,22 @@ def test_shuffle_partition_sizing():
 
     assert shuffle_partitions_for(0, 8) == 16
     assert shuffle_partitions_for(100 * 2**40, 8000) == 100 * 2**40 * 3 // PARTITION_BYTES + 1
+
+
+def test_salted_join_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    keys = st.sampled_from(["a", "b", "c", None])
+    left_rows = st.lists(st.tuples(keys, st.integers(0, 5)), min_size=1, max_size=40)
+    right_rows = st.lists(st.tuples(keys, st.sampled_from(["x", "y", "z"])), max_size=10)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(left_rows, right_rows, st.integers(1, 6), st.sampled_from(["left", "inner"]))
+    def check(lrows, rrows, split, how):
+        left = spark.createDataFrame(lrows, "k string, v int")
+        right = spark.createDataFrame(rrows, "k string, w string")
+        plain = left.join(right, ["k"], how).select("k", "v", "w")
+        assert rows(salted_join(left, right, ["k"], how, rows_per_split=split)) == rows(plain)
+
+    check()
