@@ -147,3 +147,24 @@ def test_landing_jobs_rerun_lands_nothing(spark, small_dir, scratch):
     assert sorted(r["target"] for r in first) == sorted(r["target"] for r in second)
     assert ingest.land_new_files_job(spark, data).count() > 0
     assert ingest.land_new_files_job(spark, data).count() == 0
+
+
+def test_reading_by_path_matches_reading_whole_archives(spark, scratch):
+    folder = os.path.join(scratch, "zips-by-path")
+    os.makedirs(folder, exist_ok=True)
+    for year in (2018, 2019):
+        with zipfile.ZipFile(os.path.join(folder, f"dis_{year}.zip"), "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr(f"plv_{year}.txt", "a\n" * 1000)
+            z.writestr("sub/resultats.txt", f"r{year}\n")
+            z.writestr("doc/notice.pdf", "%PDF")
+            z.writestr("empty/", "")
+    manifest = spark.createDataFrame([(str(y), os.path.join(folder, f"dis_{y}.zip")) for y in (2018, 2019)],
+                                     "year string, url string")
+    listing = archives.list_archive_members(manifest)
+    assert listing.count() == 6
+    text = listing.where(listing.member_path.endswith(".txt"))
+    by_path = {(r["archive_year"], r["member_path"]): bytes(r["content"])
+               for r in archives.read_member_contents(text).collect()}
+    whole = {(r["archive_year"], r["member_path"]): bytes(r["content"])
+             for r in archives.expand_archives(archives.read_archives(spark, manifest)).collect()}
+    assert by_path == whole
