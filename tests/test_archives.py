@@ -168,3 +168,14 @@ def test_reading_by_path_matches_reading_whole_archives(spark, scratch):
     whole = {(r["archive_year"], r["member_path"]): bytes(r["content"])
              for r in archives.expand_archives(archives.read_archives(spark, manifest)).collect()}
     assert by_path == whole
+
+
+def test_landed_csv_is_parsed_in_batches(spark):
+    from h2olake.sources import csv_files
+
+    body = "a,b\n" + "".join(f"{i},x{i}\n" for i in range(25)) + '"q,1","multi\nline"\n'
+    landed = spark.createDataFrame([("PLV/big.txt", bytearray(body.encode()))], "target string, content binary")
+    parse = csv_files._parse_members(["a", "b"], ",", "utf-8", batch_rows=10)
+    batches = list(parse(iter([landed.toPandas()])))
+    assert [len(b) for b in batches] == [10, 10, 6]
+    assert batches[-1].iloc[-1].tolist() == ["q,1", "multi\nline", "big.txt"]
