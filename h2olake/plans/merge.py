@@ -80,6 +80,22 @@ def merge_results(spark: SparkSession, store: str, landed_rows: DataFrame) -> Da
     return fresh.select(*RESULT_COLUMNS)
 
 
+def _overwrite_partitions(rows: DataFrame, full: str) -> None:
+    """Replaces only the partitions of table ``full`` that ``rows`` fall in.
+
+    ``insertInto`` follows the session's partition overwrite mode, so the
+    session is switched to dynamic mode for this one insert and then restored.
+    """
+    spark = rows.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(full, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+
+
 def recompute_years(spark: SparkSession, data_dir: str, store: str, fresh: DataFrame) -> None:
     """Rewrites the measurement-based gold reports for the sampling years of ``fresh`` rows."""
     layers = WaterLayers(spark, data_dir)
@@ -98,9 +114,7 @@ def recompute_years(spark: SparkSession, data_dir: str, store: str, fresh: DataF
         full = f"{YEARLY_NAMESPACE}.{name}"
         part = report.join(years, report["year"].eqNullSafe(years["year"]), "left_semi")
         if spark.catalog.tableExists(full):
-            part.select(*spark.table(full).columns).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).insertInto(full)
+            _overwrite_partitions(part.select(*spark.table(full).columns), full)
         else:
             save_table(report, name, YEARLY_NAMESPACE, comment="Yearly partitions of the gold report",
                        partition_by=["year"])

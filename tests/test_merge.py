@@ -4,6 +4,7 @@ from collections import Counter
 
 from h2olake.operators.feeds import RESULT_COLUMNS, clean_results
 from h2olake.plans import merge
+from tests.compare import canon_rows
 
 
 def landed(spark, rows):
@@ -29,3 +30,20 @@ def test_merge_inserts_only_absent_rows(spark):
     whole = Counter(tuple(r) for r in clean_results(old.unionByName(new)).collect())
     assert len(final) == sum(final.values()) == 4
     assert set(k[1] for k in final) == set(k[1] for k in whole)
+
+
+def test_yearly_gold_tables_after_repeated_merges(spark, small_dir):
+    from h2olake.operators import gold
+    from h2olake.operators.feeds import enrich_results
+    from h2olake.plans.layers import WaterLayers
+
+    merge.merge_new_year_results_job(spark, small_dir)
+    merge.merge_new_year_results_job(spark, small_dir)
+    spark.catalog.refreshTable("gold.gold_param_stats_by_year")
+    stored = spark.table("gold.gold_param_stats_by_year")
+    layers = WaterLayers(spark, small_dir)
+    expected = gold.param_stats(enrich_results(merge.stored_results(spark, "silver.clean_results"),
+                                               layers.enriched_samples))
+    cols = expected.columns
+    assert canon_rows([tuple(r) for r in stored.select(*cols).collect()]) == canon_rows(
+        [tuple(r) for r in expected.collect()])
