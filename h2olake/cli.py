@@ -27,6 +27,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line, runs one job and prints or writes its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="h2olake", description="Run a drinking-water quality job.")
     parser.add_argument("job", choices=sorted(available))

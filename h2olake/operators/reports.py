@@ -41,10 +41,12 @@ def _any_null(keys: Sequence[str]) -> Column:
 
 
 def is_finite(c: Column) -> Column:
+    """True for numbers that are neither NaN nor infinite."""
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
 def month_start(date_col: str = "dateprel") -> Column:
+    """First day of the month of a date column."""
     return F.trunc(F.col(date_col), "month")
 
 
@@ -403,6 +405,7 @@ def split_unparsed(landed_results: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def feed_columns(landed: DataFrame) -> list[str]:
+    """The feed columns of a landed table, without the file name."""
     return feed_rows(landed).columns
 
 

@@ -34,11 +34,13 @@ GOLD_COMMENTS = {
 
 
 def publish_gold(df: DataFrame, name: str) -> DataFrame:
+    """Stores a gold report in the ``gold`` namespace with its comment; returns the stored table."""
     full = save_table(df, name, GOLD, comment=GOLD_COMMENTS[name])
     return df.sparkSession.table(full)
 
 
 def publish_silver(df: DataFrame, name: str) -> DataFrame:
+    """Stores a silver table with its comment and ``quality=silver``; returns the stored table."""
     full = save_table(df, name, SILVER, comment=SILVER_COMMENTS[name], properties={"quality": "silver"})
     return df.sparkSession.table(full)
 
@@ -75,26 +77,31 @@ def silver_result_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_sample_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples taken and compliance rate per commune and year (counted once per network link), published."""
     layers = WaterLayers(spark, data_dir)
     return publish_gold(gold.sample_summary(layers.enriched_samples), "gold_sample_summary")
 
 
 def gold_param_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value range, mean and compliance counts per commune, year and parameter, published."""
     layers = WaterLayers(spark, data_dir)
     return publish_gold(gold.param_stats(layers.enriched_results), "gold_param_stats")
 
 
 def gold_non_compliance_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enriched measurement with verdict N or a value above its limit, published."""
     layers = WaterLayers(spark, data_dir)
     return publish_gold(gold.non_compliance_events(layers.enriched_results), "gold_non_compliance_events")
 
 
 def gold_trend_parametre_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of nitrate, E. coli and sulphite-reducing spores per commune, published."""
     layers = WaterLayers(spark, data_dir)
     return publish_gold(gold.trend_series(layers.enriched_results), "gold_trend_parametre")
 
 
 def gold_latest_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest measurement row per commune and network, published."""
     layers = WaterLayers(spark, data_dir)
     return publish_gold(gold.latest_status(layers.enriched_results), "gold_latest_status")
 

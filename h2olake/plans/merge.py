@@ -31,6 +31,7 @@ RESULT_FILE_PREFIX = "resultats_"
 
 
 def file_year(source_file: str = "source_file") -> Column:
+    """Shipping year of a measurement file, read from its name."""
     return F.regexp_extract(F.col(source_file), RESULT_FILE_PREFIX + r"([0-9]{4})", 1).try_cast("int")
 
 
@@ -67,6 +68,7 @@ def store_results(rows: DataFrame, buckets: int | None = None) -> str:
 
 
 def stored_results(spark: SparkSession, store: str) -> DataFrame:
+    """The cleaned measurement columns of the store, without the row hash."""
     return spark.table(store).select(*RESULT_COLUMNS)
 
 

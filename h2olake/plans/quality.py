@@ -27,6 +27,7 @@ VALIDATION_NAMESPACE = "gold"
 
 
 def sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample summary report built from the feeds, the table the rules check."""
     return gold.sample_summary(WaterLayers(spark, data_dir).enriched_samples)
 
 
@@ -60,10 +61,12 @@ def validate_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unexpected_examples_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 20 offending values per failing rule of the suite."""
     return quality.unexpected_examples(sample_summary(spark, data_dir))
 
 
 def validation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of the suite: overall success and rules passed and failed."""
     return quality.summarize(quality.validate(sample_summary(spark, data_dir)))
 
 

@@ -90,6 +90,7 @@ def write_bronze(feeds: dict[str, DataFrame]) -> list[tuple[str, str]]:
 
 
 def landed_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The landed COM, PLV and RESULT tables of an input folder, by feed code."""
     layers = WaterLayers(spark, data_dir)
     return {"COM": layers.landed_links, "PLV": layers.landed_samples, "RESULT": layers.landed_results}
 

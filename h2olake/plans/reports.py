@@ -112,6 +112,7 @@ def distinct_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_compliance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned sample with its three-valued compliance flag."""
     samples = WaterLayers(spark, data_dir).samples
     return samples.select(
         "cddept", "referenceprel", "plvconformitebacterio", "plvconformitechimique",
@@ -120,6 +121,7 @@ def sample_compliance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measurement_compliance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned measurement with its three-valued compliance flag."""
     results = WaterLayers(spark, data_dir).results
     return results.select(
         "cddept", "referenceprel", "referenceanl", "cdparametre", "valtraduite", "limitequal", "qualitparam",
@@ -131,24 +133,29 @@ def measurement_compliance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_measurements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements whose sample is missing, counted per department and sample reference."""
     layers = WaterLayers(spark, data_dir)
     return reports.orphan_measurements(layers.results, layers.samples)
 
 
 def unlinked_samples_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples whose network has no commune link, so enrichment leaves their commune empty."""
     layers = WaterLayers(spark, data_dir)
     return reports.unlinked_samples(layers.samples, layers.links)
 
 
 def parameter_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured parameters with labels, unit, limits seen and measurement counts."""
     return reports.parameter_catalog(WaterLayers(spark, data_dir).results)
 
 
 def sample_summary_no_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample compliance per commune and year, each cleaned sample counted once."""
     return reports.sample_summary_no_fanout(WaterLayers(spark, data_dir).samples)
 
 
 def commune_year_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples, compliance, events, alert flag and failing parameters per commune and year."""
     layers = WaterLayers(spark, data_dir)
     summary = gold.sample_summary(layers.enriched_samples)
     events = gold.non_compliance_events(layers.enriched_results)
@@ -156,21 +163,25 @@ def commune_year_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_year_over_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each commune's compliance rate from its previous year present."""
     summary = reports.sample_summary_no_fanout(WaterLayers(spark, data_dir).samples)
     return reports.compliance_year_over_year(summary)
 
 
 def monthly_parameter_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly count, mean and maximum of values per department and parameter."""
     layers = WaterLayers(spark, data_dir)
     return reports.monthly_parameter_means(reports.dated_results(layers.results, layers.samples))
 
 
 def rolling_nitrate_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly nitrate mean per commune and its trailing twelve-month mean."""
     layers = WaterLayers(spark, data_dir)
     return reports.rolling_nitrate_trend(gold.trend_series(layers.enriched_results))
 
 
 def first_exceedance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First date a value exceeded its limit, per commune and parameter."""
     layers = WaterLayers(spark, data_dir)
     return reports.first_exceedance(gold.non_compliance_events(layers.enriched_results))
 
@@ -194,33 +205,40 @@ def worst_exceedance_ratios_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def noncompliance_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive sampled dates that were not all compliant, per network."""
     return reports.noncompliance_streaks(WaterLayers(spark, data_dir).samples)
 
 
 def top_failing_parameters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten parameters with the most non-compliance events, per year."""
     layers = WaterLayers(spark, data_dir)
     return reports.top_failing_parameters(gold.non_compliance_events(layers.enriched_results))
 
 
 def alerts_by_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per network and year without link fan-out, flagged above two."""
     layers = WaterLayers(spark, data_dir)
     return reports.alerts_by_network(reports.sample_events(layers.results, layers.samples))
 
 
 def network_link_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and communes per network, and how many rows its samples become when enriched."""
     layers = WaterLayers(spark, data_dir)
     return reports.network_link_fanout(layers.links, layers.samples)
 
 
 def dept_year_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample compliance per department and year, per department, and overall."""
     return reports.dept_year_rollup(WaterLayers(spark, data_dir).samples)
 
 
 def late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples shipped in a later year's file than their sampling date."""
     return reports.late_arrivals(WaterLayers(spark, data_dir).landed_samples)
 
 
 def duplicate_rows_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct rows and rows repeated in other files, per landed file of each feed."""
     layers = WaterLayers(spark, data_dir)
     com = reports.duplicate_rows_report(layers.landed_links, "COM")
     plv = reports.duplicate_rows_report(layers.landed_samples, "PLV")
@@ -245,15 +263,18 @@ def quarantine_unparsed_rows_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_value_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of values per parameter and year."""
     layers = WaterLayers(spark, data_dir)
     return approx.approx_value_percentiles(reports.dated_results(layers.results, layers.samples))
 
 
 def approx_distinct_communes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples and distinct sampled communes per department and year."""
     return approx.distinct_communes(WaterLayers(spark, data_dir).samples)
 
 
 def approx_frequent_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commune-parameter pairs holding at least 0.1 % of all non-compliance events."""
     layers = WaterLayers(spark, data_dir)
     return approx.frequent_pairs(gold.non_compliance_events(layers.enriched_results))
 

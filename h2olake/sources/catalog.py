@@ -21,10 +21,12 @@ def _quote(text: str) -> str:
 
 
 def qualified(name: str, namespace: str | None) -> str:
+    """``namespace.name`` unless ``name`` is already qualified or no namespace is given."""
     return name if namespace is None or "." in name else f"{namespace}.{name}"
 
 
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
+    """Creates the catalog namespace if it does not exist."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
 
 
@@ -100,6 +102,7 @@ def table_comment(spark: SparkSession, full_name: str) -> str | None:
 
 
 def table_property(spark: SparkSession, full_name: str, key: str) -> str | None:
+    """A table property of a stored table, or None when it is not set."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {full_name} ({_quote(key)})").take(1)
     if not rows:
         return None
@@ -108,4 +111,5 @@ def table_property(spark: SparkSession, full_name: str, key: str) -> str | None:
 
 
 def table_exists(spark: SparkSession, full_name: str) -> bool:
+    """Whether the catalog knows the table."""
     return spark.catalog.tableExists(full_name)

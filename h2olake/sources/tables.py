@@ -21,6 +21,7 @@ LANDED_FILES = "landed_files"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in input folder ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
