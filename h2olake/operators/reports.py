@@ -495,3 +495,25 @@ def upstream_fed_compliance(samples: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("samples"), F.count_if("_ok").alias("compliant")
     )
     return agg.withColumn("compliance_rate", F.col("compliant") / F.col("samples"))
+
+
+def late_results_impact(enriched_shipped: DataFrame) -> DataFrame:
+    """Per sample year: alert groups overall, with on-time results only, and how many change.
+
+    ``enriched_shipped`` is the enriched measurements with ``first_shipped``,
+    the earliest year a file carried the measurement. A measurement is late
+    when that year is after its sample's year. Events are counted per commune
+    and year with and without late measurements; a group changes when the two
+    counts differ, which is what publishing before late files arrive costs.
+    """
+    events = enriched_shipped.where(is_non_compliance_event()).withColumn("year", sample_year("dateprel"))
+    late = F.coalesce(F.col("first_shipped") > F.col("year"), F.lit(False))
+    per_group = events.groupBy(*COMMUNE, "year").agg(
+        F.count(F.lit(1)).alias("_all"), F.count_if(~late).alias("_on_time")
+    )
+    return per_group.groupBy("year").agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.count_if(F.col("_on_time") > 0).alias("groups_on_time"),
+        F.count_if(F.col("_all") != F.col("_on_time")).alias("changed_groups"),
+        F.sum(F.col("_all") - F.col("_on_time")).alias("late_events"),
+    )

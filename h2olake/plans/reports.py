@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from h2olake.functions import text
 from h2olake.operators import approx, gold, reports
 from h2olake.operators.compliance import measurement_is_compliant, sample_is_compliant
-from h2olake.operators.feeds import feed_rows
-from h2olake.operators.tables import distinct_rows, nullify_placeholders
+from h2olake.operators.feeds import RESULT_COLUMNS, RESULT_RULES, enrich_results, feed_rows
+from h2olake.operators.tables import apply_rules, distinct_rows, nullify_placeholders
 from h2olake.operators.topk import distinct_top_k
 from h2olake.plans.layers import WaterLayers
+from h2olake.plans.merge import file_year
 from h2olake.sources.catalog import save_table
 
 # Column functions applied to one feed column: one row per distinct raw value.
@@ -300,3 +301,12 @@ def parameter_exceedance_rates_job(spark: SparkSession, data_dir: str) -> DataFr
 def upstream_fed_compliance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly sample compliance of upstream-fed networks against the others."""
     return reports.upstream_fed_compliance(WaterLayers(spark, data_dir).samples)
+
+
+def late_results_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alert groups change per year once results shipped after their sample's year arrive."""
+    layers = WaterLayers(spark, data_dir)
+    landed = layers.landed_results.withColumn("_file_year", file_year())
+    cleaned = nullify_placeholders(apply_rules(feed_rows(landed), RESULT_RULES))
+    shipped = cleaned.groupBy(*RESULT_COLUMNS).agg(F.min("_file_year").alias("first_shipped"))
+    return reports.late_results_impact(enrich_results(shipped, layers.enriched_samples))

@@ -10,9 +10,10 @@ from h2olake.plans.medallion_sql import (
     CLEAN_SAMPLES_CTE,
     EVENTS_CTE,
     SILVER_PLV_CTE,
-    SILVER_RESULT_CTE,
     RESULT_COLUMN_NAMES,
     SAMPLE_COLUMN_NAMES,
+    SILVER_RESULT_CTE,
+    _RESULT_RULES,
 )
 
 _STRICT_DATE = (
@@ -382,3 +383,30 @@ grouped AS (
   FROM clean_samples WHERE dateprel IS NOT NULL GROUP BY ALL
 )
 SELECT year, upstream_fed, samples, compliant, compliant / samples AS compliance_rate FROM grouped"""
+
+LATE_RESULTS_IMPACT = f"""WITH {SILVER_PLV_CTE},
+shipped_rules AS (
+  SELECT *, TRY_CAST(regexp_extract(source_file, 'resultats_([0-9]{{4}})', 1) AS INTEGER) AS file_year
+  FROM ({_RESULT_RULES.replace("FROM measurements", ", source_file FROM measurements")})
+),
+shipped AS (
+  SELECT {", ".join(f"CASE WHEN {c} IN ('-', '', 'null') THEN NULL ELSE {c} END AS {c}"
+                    if c not in ("limitequal", "refqual", "valtraduite") else c for c in RESULT_COLUMN_NAMES)},
+         min(file_year) AS first_shipped
+  FROM shipped_rules GROUP BY ALL
+),
+joined AS (
+  SELECT r.*, p.inseecommuneprinc, p.nomcommuneprinc, p.dateprel
+  FROM shipped r LEFT JOIN silver_plv p ON r.cddept = p.cddept AND r.referenceprel = p.referenceprel
+),
+per_group AS (
+  SELECT inseecommuneprinc, nomcommuneprinc, CAST(year(dateprel) AS INTEGER) AS year, count(*) AS n_all,
+         count(*) FILTER (WHERE NOT coalesce(first_shipped > year(dateprel), false)) AS n_on_time
+  FROM joined
+  WHERE coalesce(qualitparam = 'N', false) OR coalesce(valtraduite > limitequal, false)
+  GROUP BY ALL
+)
+SELECT year, CAST(count(*) AS BIGINT) AS groups, CAST(count(*) FILTER (WHERE n_on_time > 0) AS BIGINT) AS groups_on_time,
+       CAST(count(*) FILTER (WHERE n_all <> n_on_time) AS BIGINT) AS changed_groups,
+       CAST(sum(n_all - n_on_time) AS BIGINT) AS late_events
+FROM per_group GROUP BY year"""
