@@ -50,6 +50,11 @@ def summed(hashes: Column, pick) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: (total + pick(h)).bitwiseAND(F.lit(VALUES)))
 
 
+def rehashed(hashes: str, seed: int) -> Column:
+    """Other hashes of the same items."""
+    return F.transform(hashes, lambda h: F.xxhash64(h, F.lit(seed)))
+
+
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of the string column ``text`` as an array of longs; NULL counts as empty."""
     paragraphs, clauses = f"{name}_paragraphs", f"{name}_clauses"
@@ -65,8 +70,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     ]
     likeness = []
     for i in range(LIKENESS_HASHES):
-        again = F.transform(clauses, lambda h, i=i: F.xxhash64(h, F.lit(i)))
-        hashed = hashed.withColumn(f"{clauses}_{i}", again)
+        hashed = hashed.withColumn(f"{clauses}_{i}", rehashed(clauses, i))
         likeness += [
             summed(F.col(f"{clauses}_{i}"), lambda h, s=shift: F.shiftright(h, s).bitwiseAND(F.lit(ONES))) for shift in range(WIDTH)
         ]
