@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Rows handled together, so that a batch of long texts stays small in memory.
 ROWS_PER_SLICE = 512
 
 
-def map_texts(docs: DataFrame, rows: Callable[[list], dict[str, pa.Array]], schema: str, carry: tuple[str, ...]) -> DataFrame:
+def map_texts(docs: DataFrame, rows: Callable[[list], dict[str, pa.Array]], schema: str | StructType, carry: tuple[str, ...]) -> DataFrame:
     """Apply ``rows`` to slices of a (carried columns..., value) DataFrame.
 
     The last column of ``docs`` holds the value to work on, the others are

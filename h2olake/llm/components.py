@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from h2olake.session import ensure_checkpoint_dir
 
+# Rounds in which every bucket is compared with one member only.
+PIVOT_ROUNDS = 2
+
 
 def link_to_smaller(links: DataFrame) -> DataFrame:
     """One round of star contraction over links (node > parent).
@@ -50,3 +56,42 @@ def connected_groups(links: DataFrame) -> DataFrame:
     while not is_settled(links):
         links = link_to_smaller(links).checkpoint()
     return links
+
+
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows (item, bucket) of buckets that hold several items."""
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    return buckets.join(shared, "bucket").select("item", "bucket").checkpoint()
+
+
+def groups_in_buckets(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Groups of items linked with one another, as ``connected_groups`` gives them.
+
+    ``buckets`` (item, bucket) names the items worth comparing, ``linked`` keeps
+    the linked ones of the pairs (a, b). All members of a bucket are first
+    compared with one of them. Pairs that are still in different groups after
+    these rounds are then compared one by one, so no link between groups is
+    missed, while a large group costs a few comparisons for each member.
+    """
+    links: list[DataFrame] = []
+    members = buckets.select("item", "bucket", F.col("item").alias("of"))
+    for turn in range(PIVOT_ROUNDS + 1):
+        others = members
+        if turn < PIVOT_ROUNDS:
+            order = F.struct(F.xxhash64("item", F.lit(turn)).alias("by"), "item", "of")
+            others = members.groupBy("bucket").agg(F.min(order).alias("pivot")).select("bucket", "pivot.item", "pivot.of")
+        others = others.select("bucket", F.col("item").alias("other"), F.col("of").alias("other_of"))
+        pairs = (
+            members.join(others, "bucket")
+            .where(F.col("of") != F.col("other_of"))
+            .select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
+            .distinct()
+        )
+        links.append(linked(pairs).checkpoint())
+        groups = connected_groups(reduce(DataFrame.union, links))
+        if turn < PIVOT_ROUNDS:
+            members = buckets.join(groups.select(F.col("node").alias("item"), "parent"), "item", "left")
+            members = members.select("item", "bucket", F.coalesce("parent", "item").alias("of"))
+            mixed = members.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low != high")
+            members = members.join(mixed.select("bucket"), "bucket", "left_semi")
+    return groups

@@ -50,8 +50,8 @@ def word_pieces(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One hash per word of a text, words being divided by ASCII white space."""
+def word_hashes(text: bytes, first_bytes: int | None = None) -> np.ndarray:
+    """One hash per word of a text, words being divided by ASCII white space; of its ``first_bytes`` only, if given."""
     out = []
     for piece in word_pieces(text):
         data = np.frombuffer(piece, np.uint8)
@@ -62,6 +62,8 @@ def word_hashes(text: bytes) -> np.ndarray:
         down = INVERSES if enough else powers(BASE_INVERSE, data.size + 1)
         edges = np.flatnonzero(np.diff(SPACES[data], prepend=True, append=True))
         starts, ends = edges[::2], edges[1::2]
+        if first_bytes:
+            ends = np.minimum(ends, starts + first_bytes)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[data] * up[: data.size], dtype=np.uint64)))
         out.append(mix((sums[ends] - sums[starts]) * down[starts]))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)

@@ -15,7 +15,6 @@ group of near copies costs a few comparisons per document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from h2olake.llm.arrow import map_texts
-from h2olake.llm.components import connected_groups
+from h2olake.llm.components import groups_in_buckets, shared_buckets
 from h2olake.llm.hashing import mix, shingle_set
 from h2olake.session import ensure_checkpoint_dir
 
@@ -32,8 +31,6 @@ SIMILARITY_PERCENT = 80
 # At a similarity of 0.8 a pair shares no band with a chance of 0.2 in a million, at 0.85 far less.
 BANDS = 50
 BAND_ROWS = 6
-# Rounds in which every band bucket is compared with one member only.
-PIVOT_ROUNDS = 2
 
 EMPTY = np.uint64(2**64 - 1)
 
@@ -141,38 +138,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     ensure_checkpoint_dir(docs.sparkSession)
     sketched = sketch_documents(docs, words, BANDS, BAND_ROWS).checkpoint()
     items = sketched.where("item IS NOT NULL").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    buckets = items.select("item", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = buckets.join(shared, "bucket").checkpoint()
+    buckets = shared_buckets(items.select("item", F.explode("bands").alias("bucket")))
 
     chosen = buckets.select("item").distinct()
     ids = sketched.select("item", "doc_id").join(chosen, "item", "left_semi").groupBy("item").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select("doc_id", "text").join(ids.select("doc_id"), "doc_id", "left_semi")
     sets = shingle_sets(texts, words).join(chosen, "item", "left_semi").dropDuplicates(["item"]).checkpoint()
 
-    links: list[DataFrame] = []
-    groups = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        members = buckets.withColumn("of", F.col("item"))
-        if groups is not None:
-            members = buckets.join(groups.select(F.col("node").alias("item"), "parent"), "item", "left")
-            members = members.select("item", "bucket", F.coalesce("parent", "item").alias("of"))
-            mixed = members.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low != high")
-            members = members.join(mixed.select("bucket"), "bucket", "left_semi")
-        if turn < PIVOT_ROUNDS:
-            order = F.struct(F.xxhash64("item", F.lit(turn)).alias("by"), "item", "of")
-            others = members.groupBy("bucket").agg(F.min(order).alias("pivot")).select("bucket", "pivot.item", "pivot.of")
-        else:
-            others = members
-        others = others.select("bucket", F.col("item").alias("other"), F.col("of").alias("other_of"))
-        pairs = (
-            members.join(others, "bucket")
-            .where(F.col("of") != F.col("other_of"))
-            .select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
-            .distinct()
-        )
-        links.append(similar_pairs(pairs, sets, percent).checkpoint())
-        groups = connected_groups(reduce(DataFrame.union, links))
+    groups = groups_in_buckets(buckets, lambda pairs: similar_pairs(pairs, sets, percent))
 
     named = sketched.select("doc_id", "n_shingles", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
     named = named.select("doc_id", "n_shingles", F.coalesce("parent", "item").alias("group"))
