@@ -22,7 +22,7 @@ from h2olake.llm.arrow import map_texts
 from h2olake.llm.hashing import word_hashes
 
 # The scorer is trained on about this many documents, picked by a hash of their text.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 10_000
 HASH_BITS = 18
 START_BYTES = 5
 EPOCHS = 4
