@@ -21,7 +21,7 @@ from h2olake.functions.text import (
     trim_text,
     upper_label,
 )
-from h2olake.operators.skew import DEFAULT_ROWS_PER_SPLIT, salted_left_join
+from h2olake.operators.skew import spread_join
 from h2olake.operators.tables import apply_rules, distinct_rows, nullify_placeholders
 
 LINK_COLUMNS = ["inseecommune", "nomcommune", "quartier", "cdreseau", "nomreseau", "debutalim"]
@@ -154,52 +154,25 @@ def _check_no_shared_columns(left: DataFrame, right: DataFrame, keys: list[str])
         raise ValueError(f"columns present on both sides of the join besides its keys: {sorted(shared)}")
 
 
-# Share of a raw feed sampled to find hot join keys.
-KEY_SAMPLE_FRACTION = 0.01
-
-
-def cleaned_keys(raw: DataFrame, keys: list[str], rules) -> DataFrame:
-    """The cleaned values of a raw feed's key columns, reading only those columns.
-
-    Key counts here bound the counts after deduplication, which makes this a
-    cheap stand-in for finding hot keys of the cleaned feed.
-    """
-    return nullify_placeholders(apply_rules(raw.select(*keys), rules))
-
-
-def enrich_samples(
-    samples: DataFrame,
-    links: DataFrame,
-    rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
-    key_frame: DataFrame | None = None,
-) -> DataFrame:
+def enrich_samples(samples: DataFrame, links: DataFrame) -> DataFrame:
     """Each cleaned sample joined to every link of its network (left outer join).
 
     A network with n links repeats each of its samples n times; a sample whose
     network has no link, or no network, is kept once with empty link columns.
-    ``key_frame`` (network codes of the raw feed) is used to find hot networks.
     """
     right = links.select(*NETWORK_KEY, *LINK_ENRICHMENT)
     _check_no_shared_columns(samples, right, NETWORK_KEY)
-    fraction = 1.0 if key_frame is None else KEY_SAMPLE_FRACTION
-    joined = salted_left_join(samples, right, NETWORK_KEY, rows_per_split, key_frame, fraction)
+    joined = spread_join(samples, right, NETWORK_KEY)
     return joined.select(*samples.columns, *LINK_ENRICHMENT)
 
 
-def enrich_results(
-    results: DataFrame,
-    enriched_samples: DataFrame,
-    rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
-    key_frame: DataFrame | None = None,
-) -> DataFrame:
+def enrich_results(results: DataFrame, enriched_samples: DataFrame) -> DataFrame:
     """Each cleaned measurement joined to every enriched row of its sample.
 
     The sample is identified by department and reference together. Measurements
     without a sample are kept once, with the sample columns NULL.
-    ``key_frame`` (sample keys of the raw feed) is used to find hot samples.
     """
     sample_cols = [c for c in enriched_samples.columns if c not in SAMPLE_KEY]
     _check_no_shared_columns(results, enriched_samples, SAMPLE_KEY)
-    fraction = 1.0 if key_frame is None else KEY_SAMPLE_FRACTION
-    joined = salted_left_join(results, enriched_samples, SAMPLE_KEY, rows_per_split, key_frame, fraction)
+    joined = spread_join(results, enriched_samples, SAMPLE_KEY)
     return joined.select(*results.columns, *sample_cols)

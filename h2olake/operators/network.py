@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from h2olake.operators.skew import DEFAULT_ROWS_PER_SPLIT, salted_join
+from h2olake.operators.skew import spread_join
 from h2olake.session import ensure_checkpoint_dir
 
 
@@ -31,9 +31,7 @@ def upstream_edges(samples: DataFrame) -> DataFrame:
     )
 
 
-def upstream_closure(
-    edges: DataFrame, rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT, max_rounds: int | None = None
-) -> DataFrame:
+def upstream_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Every (cdreseau, ancestor) reachable by one or more edges, with the fewest hops.
 
     Loops terminate because a pair is only extended the round it is first
@@ -48,7 +46,7 @@ def upstream_closure(
     rounds = 1
     while max_rounds is None or rounds < max_rounds:
         frontier = level.select("cdreseau", F.col("ancestor").alias("_via"), "hops")
-        extended = salted_join(frontier, steps, ["_via"], "inner", rows_per_split).select(
+        extended = spread_join(frontier, steps, ["_via"], "inner").select(
             "cdreseau", F.col("_next").alias("ancestor"), (F.col("hops") + 1).alias("hops")
         )
         fresh = (
@@ -71,9 +69,7 @@ def upstream_closure(
     )
 
 
-def upstream_exposure(
-    closure: DataFrame, network_events: DataFrame, rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT
-) -> DataFrame:
+def upstream_exposure(closure: DataFrame, network_events: DataFrame) -> DataFrame:
     """Per network and year: upstream networks (other than itself) with events, their events, and its own.
 
     ``network_events`` has one row per (cdreseau, year) with an ``events`` count.
@@ -83,7 +79,7 @@ def upstream_exposure(
         F.col("cdreseau").alias("ancestor"), "year", F.col("events").alias("_events")
     )
     exposed = (
-        salted_join(upstream, ancestor_events, ["ancestor"], "inner", rows_per_split)
+        spread_join(upstream, ancestor_events, ["ancestor"], "inner")
         .groupBy("cdreseau", "year")
         .agg(F.count(F.lit(1)).alias("exposed_from"), F.sum("_events").alias("upstream_events"))
     )

@@ -15,11 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from h2olake.functions.text import decimal_comma, pad_code, parse_date, sample_year, trim_text
+from h2olake.functions.text import PLACEHOLDERS, decimal_comma, pad_code, parse_date, sample_year, trim_text
 from h2olake.operators.compliance import exceeds_limit, is_non_compliance_event, sample_is_compliant
 from h2olake.operators.feeds import LINK_ENRICHMENT, SAMPLE_KEY, feed_rows
 from h2olake.operators.gold import ALERT_THRESHOLD, COMMUNE, compliance_summary
-from h2olake.operators.skew import DEFAULT_ROWS_PER_SPLIT, salted_join
+from h2olake.operators.skew import spread_join
 
 NITRATE = "NO3"
 
@@ -229,12 +229,10 @@ def late_arrivals(landed_samples: DataFrame) -> DataFrame:
 # Measurements over time.
 
 
-def dated_results(
-    results: DataFrame, samples: DataFrame, rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT
-) -> DataFrame:
+def dated_results(results: DataFrame, samples: DataFrame) -> DataFrame:
     """Measurements joined once to each distinct date of their sample (inner join)."""
     dates = samples.where(F.col("dateprel").isNotNull()).select(*SAMPLE_KEY, "dateprel").distinct()
-    return salted_join(results, dates, list(SAMPLE_KEY), "inner", rows_per_split)
+    return spread_join(results, dates, list(SAMPLE_KEY), "inner")
 
 
 def monthly_parameter_means(dated: DataFrame) -> DataFrame:
@@ -303,9 +301,7 @@ def top_failing_parameters(events: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def sample_events(
-    results: DataFrame, samples: DataFrame, rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT
-) -> DataFrame:
+def sample_events(results: DataFrame, samples: DataFrame) -> DataFrame:
     """Non-compliance events of measurements joined to their samples, without link fan-out.
 
     Equal to the enriched events deduplicated on every column except the link
@@ -313,7 +309,7 @@ def sample_events(
     them directly yields each (measurement, sample) pair once.
     """
     sample_cols = [c for c in samples.columns if c not in SAMPLE_KEY and c not in LINK_ENRICHMENT]
-    joined = salted_join(results, samples.select(*SAMPLE_KEY, *sample_cols), list(SAMPLE_KEY), "left", rows_per_split)
+    joined = spread_join(results, samples.select(*SAMPLE_KEY, *sample_cols), list(SAMPLE_KEY), "left")
     return joined.where(is_non_compliance_event())
 
 
@@ -483,12 +479,14 @@ def parameter_exceedance_rates(dated: DataFrame) -> DataFrame:
 def upstream_fed_compliance(samples: DataFrame) -> DataFrame:
     """Per year of sampling, sample compliance of networks fed by an upstream network and of the others.
 
-    A sample counts as upstream-fed when it names an upstream network. Only
+    A sample counts as upstream-fed when it names an upstream network. Empty
+    codes and placeholders, which cleaning pads with zeros, name none. Only
     dated samples count; a sample is compliant when both flags are 'C'.
     """
+    code = F.ltrim(F.col("cdreseauamont"), F.lit("0"))
     rows = samples.where(F.col("dateprel").isNotNull()).select(
         sample_year("dateprel").alias("year"),
-        F.col("cdreseauamont").isNotNull().alias("upstream_fed"),
+        F.coalesce(~code.isin(*PLACEHOLDERS), F.lit(False)).alias("upstream_fed"),
         F.coalesce(sample_is_compliant(), F.lit(False)).alias("_ok"),
     )
     agg = rows.groupBy("year", "upstream_fed").agg(

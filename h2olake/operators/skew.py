@@ -1,156 +1,40 @@
-"""Skew-aware equi-joins.
+"""Equi-joins that stay balanced.
 
-A sort-merge join sends every row of one key to one task. When a single key
-holds a large share of the left side (a network that serves a whole city, or
-rows whose key is NULL), that task does most of the work. ``salted_join``
-finds such hot keys with one grouped count (over a sample of the key columns
-when the caller provides them), spreads each hot key's left rows over several
-salt values and copies the matching right rows once per salt, so the key's
-work is split across tasks while the join result stays exactly the same.
-When no key is hot the plain join is used and salting costs nothing more.
+A shuffle sends all rows of one key to one task. Adaptive execution splits such
+a task at run time when the join's input shows it to be too large. It can't help
+with rows whose key is NULL as cheaply as leaving them out of the comparison:
+they match nothing, so ``spread_join`` deals them out evenly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when more left rows than this share it; it then gets one salt
-# value per this many rows.
-DEFAULT_ROWS_PER_SPLIT = 1_000_000
-# The hot-key table is broadcast. Only the largest keys are kept, which bounds
-# its size whatever the data; keys beyond the bound are joined unsalted, which
-# changes nothing in the result (adaptive execution can still split them).
-MAX_HOT_KEYS = 1_000
-MAX_SPLITS = 512
+_DEAL = "__deal"
 
-_SALT = "__salt"
-_SPLITS = "__splits"
-_ROWS = "__rows"
 
-
-def hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    max_splits: int = MAX_SPLITS,
-    sample_fraction: float = 1.0,
-) -> DataFrame:
-    """Keys with more than ``rows_per_split`` rows, with the number of splits each needs.
-
-    NULL keys count as a key here, since NULL-keyed rows also land in one task.
-    With ``sample_fraction`` below 1 the counts are estimated from a seeded
-    sample of ``df``; a key holding a large share of the rows is found all the
-    same. At most ``max_hot_keys`` rows are returned, which is what makes the
-    result safe to broadcast.
-    """
-    source = df.select(*keys)
-    if sample_fraction < 1.0:
-        source = source.sample(fraction=sample_fraction, seed=17)
-    scale = 1.0 / sample_fraction
-    counts = source.groupBy(*keys).agg((F.count(F.lit(1)) * F.lit(scale)).alias(_ROWS))
-    return (
-        counts.where(F.col(_ROWS) > F.lit(rows_per_split))
-        .orderBy(F.col(_ROWS).desc())
-        .limit(max_hot_keys)
-        .select(
-            *keys,
-            F.least(F.ceil(F.col(_ROWS) / F.lit(rows_per_split)), F.lit(max_splits)).cast("int").alias(_SPLITS),
-        )
-    )
-
-
-def _attach_splits(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = hot.select(*[F.col(k).alias(f"__hot_{k}") for k in keys], _SPLITS)
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(renamed[f"__hot_{k}"])
-        cond = c if cond is None else cond & c
-    # The hot table is bounded by MAX_HOT_KEYS rows, so broadcasting it is safe.
-    joined = df.join(F.broadcast(renamed), cond, "left")
-    return joined.drop(*[f"__hot_{k}" for k in keys])
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
-    key_frame: DataFrame | None = None,
-    sample_fraction: float = 1.0,
-) -> DataFrame:
-    """``left`` JOIN ``right`` USING ``keys`` (``how`` is "left" or "inner"), hot keys split across tasks.
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``left`` JOIN ``right`` USING ``keys`` (``how`` is "left" or "inner"), NULL keys spread over all tasks.
 
     NULL keys never match. The result has the left columns followed by the
-    right's non-key columns, exactly as ``left.join(right, keys, how)``.
-    With ``rows_per_split=None`` the plain join is returned.
-
-    Hot keys are counted on ``key_frame`` when given: any DataFrame with the
-    key columns whose key counts approximate the left side's (for instance
-    the raw feed before deduplication, read for its key columns only), which
-    saves computing the left side twice. Hot-key detection only steers how
-    the work is split; the join result is exact whatever it finds, since every
-    salt of a hot key sees all of that key's right rows. Salts come from a hash
-    of the left row, so exact copies of a row share a salt: deduplicate first
-    (the feeds here are) when copies can be many.
+    right's other columns, exactly as ``left.join(right, keys, how)``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type: {how}")
     keys = list(keys)
-    if rows_per_split is None:
-        return left.join(right, keys, how).select(*left.columns, *[c for c in right.columns if c not in keys])
-
-    found = hot_keys(left if key_frame is None else key_frame, keys, rows_per_split, sample_fraction=sample_fraction)
-    # At most MAX_HOT_KEYS rows: collecting them is bounded, and deciding here
-    # keeps the plan a plain join whenever no key is hot.
-    hot_rows = found.collect()
-    left_cols = left.columns
-    right_cols = [c for c in right.columns if c not in keys]
-    if not hot_rows:
-        return left.join(right, keys, how).select(*left_cols, *right_cols)
-    hot = left.sparkSession.createDataFrame(hot_rows, schema=found.schema)
-
-    salted_left = _attach_splits(left, hot, keys).withColumn(
-        _SALT,
-        F.when(F.col(_SPLITS).isNull(), F.lit(0)).otherwise(
-            # A hash of the whole row, not a random number, so a recomputed
-            # partition after an executor loss assigns the same salts.
-            F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.col(_SPLITS)).cast("int")
-        ),
-    ).drop(_SPLITS)
-
-    not_null = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        not_null = c if not_null is None else not_null & c
-    non_null_right = right.where(not_null)
-    salted_right = _attach_splits(non_null_right, hot, keys).withColumn(
-        _SALT,
-        F.explode(
-            F.when(F.col(_SPLITS).isNull(), F.array(F.lit(0))).otherwise(
-                F.sequence(F.lit(0), F.col(_SPLITS) - F.lit(1))
-            )
-        ),
-    ).drop(_SPLITS)
-
-    joined = salted_left.join(salted_right, keys + [_SALT], how)
-    return joined.select(*left_cols, *right_cols)
-
-
-def salted_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
-    key_frame: DataFrame | None = None,
-    sample_fraction: float = 1.0,
-) -> DataFrame:
-    """``left`` LEFT OUTER JOIN ``right`` USING ``keys``, hot keys split across tasks."""
-    return salted_join(left, right, keys, "left", rows_per_split, key_frame, sample_fraction)
+    columns = [*left.columns, *[c for c in right.columns if c not in keys]]
+    if how == "inner":  # Spark drops NULL keys before the shuffle
+        return left.join(right, keys, how).select(*columns)
+    has_null = reduce(Column.__or__, (F.col(k).isNull() for k in keys))
+    # One more key column: 0 where the key is complete on either side. Rows with
+    # a NULL get a hash of the whole row, which sends them to different tasks.
+    dealt = left.withColumn(_DEAL, F.when(has_null, F.xxhash64(*left.columns)).otherwise(F.lit(0).cast("long")))
+    matched = right.withColumn(_DEAL, F.when(has_null, F.lit(1)).otherwise(F.lit(0)).cast("long"))
+    return dealt.join(matched, [*keys, _DEAL], how).select(*columns)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -13,31 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from h2olake.operators.feeds import (
     LINK_COLUMNS,
-    NETWORK_KEY,
     RESULT_COLUMNS,
-    RESULT_RULES,
     SAMPLE_COLUMNS,
-    SAMPLE_KEY,
-    SAMPLE_RULES,
     clean_links,
-    cleaned_keys,
     clean_results,
     clean_samples,
     enrich_results,
     enrich_samples,
     feed_rows,
 )
-from h2olake.operators.skew import DEFAULT_ROWS_PER_SPLIT, spread
+from h2olake.operators.skew import spread
 from h2olake.sources.tables import LINKS, MEASUREMENTS, SAMPLES, read_table
 
 
 class WaterLayers:
     """The feed layers of one input folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.rows_per_split = rows_per_split
 
     # Landed feeds, with their file name.
     @cached_property
@@ -82,10 +76,8 @@ class WaterLayers:
     # Enriched layers.
     @cached_property
     def enriched_samples(self) -> DataFrame:
-        keys = cleaned_keys(self.landed_samples, NETWORK_KEY, SAMPLE_RULES)
-        return enrich_samples(self.samples, self.links, self.rows_per_split, keys)
+        return enrich_samples(self.samples, self.links)
 
     @cached_property
     def enriched_results(self) -> DataFrame:
-        keys = cleaned_keys(self.landed_results, SAMPLE_KEY, RESULT_RULES)
-        return enrich_results(self.results, self.enriched_samples, self.rows_per_split, keys)
+        return enrich_results(self.results, self.enriched_samples)

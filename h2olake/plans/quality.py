@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from h2olake.operators import gold, quality
 from h2olake.plans.layers import WaterLayers
-from h2olake.sources.catalog import save_table
+from h2olake.sources.catalog import save_version
 
 RULE_COLUMNS = [
     "rule_no",
@@ -70,13 +70,11 @@ def validation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.summarize(quality.validate(sample_summary(spark, data_dir)))
 
 
-def validate_summary_table(summary: DataFrame) -> DataFrame:
-    """Validates a summary, stores the per-rule report and returns the stored table."""
+def validate_summary_table(summary: DataFrame, properties: dict[str, str] | None = None) -> DataFrame:
+    """Validates a summary, stores the per-rule report and returns the stored rows."""
     report = quality.report(quality.validate(summary))
-    full = save_table(
-        report, VALIDATION_TABLE, VALIDATION_NAMESPACE, comment="Data-quality results of the sample summary report"
-    )
-    return summary.sparkSession.table(full)
+    comment = "Data-quality results of the sample summary report"
+    return save_version(report, VALIDATION_TABLE, VALIDATION_NAMESPACE, comment=comment, properties=properties)[1]
 
 
 def validate_sample_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

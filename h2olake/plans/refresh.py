@@ -10,8 +10,8 @@ earlier work.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +27,11 @@ from h2olake.operators.feeds import (
     enrich_samples,
     feed_rows,
 )
-from h2olake.operators.skew import DEFAULT_ROWS_PER_SPLIT
 from h2olake.plans import ingest
 from h2olake.plans.layers import WaterLayers
 from h2olake.plans.medallion import GOLD, GOLD_COMMENTS, SILVER, SILVER_COMMENTS
 from h2olake.plans.quality import VALIDATION_NAMESPACE, VALIDATION_TABLE, validate_summary_table
-from h2olake.sources.catalog import save_table, table_exists
+from h2olake.sources.catalog import save_version, table_exists, table_property
 from h2olake.sources.tables import FEED_TABLES, table_path
 
 BRONZE = "bronze"
@@ -42,6 +41,12 @@ BRONZE_TABLES = {"COM": "bronze_com", "PLV": "bronze_plv", "RESULT": "bronze_res
 BRONZE_COMMENTS = {"COM": "Données COM", "PLV": "Données PLV", "RESULT": "Données RESULT"}
 FEED_COLUMNS = {"COM": LINK_COLUMNS, "PLV": SAMPLE_COLUMNS, "RESULT": RESULT_COLUMNS}
 
+# Stored tables of one run by bare name: the rows that this run wrote, even if another job replaces the table.
+Tables = dict[str, DataFrame]
+
+# Table property that names the input files a table was built from.
+INPUT_MARK = "input"
+
 SILVER_TABLES = ["silver_com", "silver_plv", "silver_result"]
 GOLD_TABLES = [
     "gold_sample_summary",
@@ -53,16 +58,10 @@ GOLD_TABLES = [
 ]
 
 
-def row_counts(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFrame:
-    """One row per (bare name, qualified name): the stored table's row count."""
-    parts = [
-        spark.table(full).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name, full in tables
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def row_counts(tables: Tables) -> DataFrame:
+    """One row per table: its bare name and row count."""
+    parts = [rows.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Bronze.
@@ -77,16 +76,18 @@ def check_feed_columns(feed: str, df: DataFrame) -> DataFrame:
     return rows
 
 
-def write_bronze(feeds: dict[str, DataFrame]) -> list[tuple[str, str]]:
+def store(df: DataFrame, name: str, namespace: str, comment: str, mark: str | None, quality: str | None = None) -> DataFrame:
+    """Stores a table with its quality level and input mark; returns the rows written."""
+    properties = {k: v for k, v in (("quality", quality), (INPUT_MARK, mark)) if v is not None}
+    return save_version(df, name, namespace, comment=comment, properties=properties)[1]
+
+
+def write_bronze(feeds: dict[str, DataFrame], mark: str | None = None) -> Tables:
     """Stores each feed's rows, as read, as its bronze table."""
-    written = []
-    for feed, df in feeds.items():
-        full = save_table(
-            check_feed_columns(feed, df), BRONZE_TABLES[feed], BRONZE,
-            comment=BRONZE_COMMENTS[feed], properties={"quality": "bronze"},
-        )
-        written.append((BRONZE_TABLES[feed], full))
-    return written
+    return {
+        BRONZE_TABLES[feed]: store(check_feed_columns(feed, df), BRONZE_TABLES[feed], BRONZE, BRONZE_COMMENTS[feed], mark, "bronze")
+        for feed, df in feeds.items()
+    }
 
 
 def landed_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -97,70 +98,59 @@ def landed_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def load_bronze_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the landed COM, PLV and RESULT rows as bronze tables; returns their row counts."""
-    return row_counts(spark, write_bronze(landed_feeds(spark, data_dir)))
+    return row_counts(write_bronze(landed_feeds(spark, data_dir)))
 
 
 # Silver.
 
 
-def write_silver(
-    links: DataFrame, samples: DataFrame, results: DataFrame, rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT
-) -> list[tuple[str, str]]:
+def write_silver(links: DataFrame, samples: DataFrame, results: DataFrame, mark: str | None = None) -> Tables:
     """Stores silver_com, then silver_plv from the stored links, then silver_result from the stored samples."""
-    spark = links.sparkSession
 
-    def publish(df: DataFrame, name: str) -> str:
-        return save_table(df, name, SILVER, comment=SILVER_COMMENTS[name], properties={"quality": "silver"})
+    def publish(df: DataFrame, name: str) -> DataFrame:
+        return store(df, name, SILVER, SILVER_COMMENTS[name], mark, "silver")
 
     com = publish(clean_links(links).select(*LINK_COLUMNS), "silver_com")
-    plv = publish(enrich_samples(clean_samples(samples).select(*SAMPLE_COLUMNS), spark.table(com), rows_per_split),
-                  "silver_plv")
-    result = publish(
-        enrich_results(clean_results(results).select(*RESULT_COLUMNS), spark.table(plv), rows_per_split),
-        "silver_result",
-    )
-    return [("silver_com", com), ("silver_plv", plv), ("silver_result", result)]
+    plv = publish(enrich_samples(clean_samples(samples).select(*SAMPLE_COLUMNS), com), "silver_plv")
+    result = publish(enrich_results(clean_results(results).select(*RESULT_COLUMNS), plv), "silver_result")
+    return {"silver_com": com, "silver_plv": plv, "silver_result": result}
 
 
 def refresh_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds the three silver tables from the landed feeds; returns their row counts."""
     feeds = landed_feeds(spark, data_dir)
-    return row_counts(spark, write_silver(feeds["COM"], feeds["PLV"], feeds["RESULT"]))
+    return row_counts(write_silver(feeds["COM"], feeds["PLV"], feeds["RESULT"]))
 
 
 # Gold.
 
 
-def write_gold(spark: SparkSession) -> list[tuple[str, str]]:
-    """Stores the six gold reports from the stored silver tables; alerts read the stored events."""
-    samples = spark.table(f"{SILVER}.silver_plv")
-    results = spark.table(f"{SILVER}.silver_result")
+def write_gold(silver: Tables, mark: str | None = None) -> Tables:
+    """Stores the six gold reports from stored silver tables; alerts read the stored events."""
+    samples, results = silver["silver_plv"], silver["silver_result"]
 
-    def publish(df: DataFrame, name: str) -> tuple[str, str]:
-        return name, save_table(df, name, GOLD, comment=GOLD_COMMENTS[name])
+    def publish(df: DataFrame, name: str) -> DataFrame:
+        return store(df, name, GOLD, GOLD_COMMENTS[name], mark)
 
-    written = [
-        publish(gold.sample_summary(samples), "gold_sample_summary"),
-        publish(gold.param_stats(results), "gold_param_stats"),
-        publish(gold.non_compliance_events(results), "gold_non_compliance_events"),
-        publish(gold.trend_series(results), "gold_trend_parametre"),
-        publish(gold.latest_status(results), "gold_latest_status"),
-    ]
-    written.append(publish(gold.alerts(spark.table(f"{GOLD}.gold_non_compliance_events")), "gold_alerts"))
+    written = {
+        "gold_sample_summary": publish(gold.sample_summary(samples), "gold_sample_summary"),
+        "gold_param_stats": publish(gold.param_stats(results), "gold_param_stats"),
+        "gold_non_compliance_events": publish(gold.non_compliance_events(results), "gold_non_compliance_events"),
+        "gold_trend_parametre": publish(gold.trend_series(results), "gold_trend_parametre"),
+        "gold_latest_status": publish(gold.latest_status(results), "gold_latest_status"),
+    }
+    written["gold_alerts"] = publish(gold.alerts(written["gold_non_compliance_events"]), "gold_alerts")
     return written
 
 
 def refresh_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds silver from the landed feeds, then the six gold reports; returns gold row counts."""
     feeds = landed_feeds(spark, data_dir)
-    write_silver(feeds["COM"], feeds["PLV"], feeds["RESULT"])
-    return row_counts(spark, write_gold(spark))
+    return row_counts(write_gold(write_silver(feeds["COM"], feeds["PLV"], feeds["RESULT"])))
 
 
 # The whole chain.
 
-RUN_LOG = "refresh_runs"
-
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the input files' paths, sizes and modification times.
@@ -176,65 +166,43 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1(f"{row['n']}:{row['h']}".encode()).hexdigest()
 
 
-def _run_log_path(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{RUN_LOG}/{digest}"
-
-
-def _finished(spark: SparkSession, log_path: str, stage: str, fingerprint: str) -> bool:
-    try:
-        log = spark.read.parquet(log_path)
-    except AnalysisException:
-        return False
-    return bool(log.where((F.col("stage") == stage) & (F.col("fingerprint") == fingerprint)).take(1))
-
-
-def _mark(spark: SparkSession, log_path: str, stage: str, fingerprint: str) -> None:
-    spark.range(1).select(
-        F.lit(stage).alias("stage"), F.lit(fingerprint).alias("fingerprint"), F.current_timestamp().alias("finished_at")
-    ).write.mode("append").parquet(log_path)
+def current_tables(spark: SparkSession, namespace: str, names: list[str], mark: str) -> Tables | None:
+    """The stored tables if every one exists and was built from the marked input, else None."""
+    full = {name: f"{namespace}.{name}" for name in names}
+    if all(table_exists(spark, t) and table_property(spark, t, INPUT_MARK) == mark for t in full.values()):
+        return {name: spark.table(t) for name, t in full.items()}
+    return None
 
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing, bronze, silver, gold and validation in order; returns a row count per table written.
 
-    Each stage records its completion with a fingerprint of the input files.
-    A rerun, or a restart after a stop, skips stages already finished on the
-    same inputs whose tables still exist, so it yields the same tables and
-    changes nothing when no file is new. A failed validation is stored in
-    the results table and does not fail the run.
+    Each table is marked with a fingerprint of the input files it was built
+    from. A rerun, or a restart after a stop, keeps the stages whose tables all
+    carry the current mark, so it yields the same tables and changes nothing when
+    no file is new. Tables that another job replaced meanwhile are rebuilt. A
+    failed validation is stored in the results table and does not fail the run.
     """
-    log_path = _run_log_path(spark, data_dir)
-    fingerprint = input_fingerprint(
+    mark = input_fingerprint(
         spark, [table_path(data_dir, t) for t in ("archive_manifest", "archive_members", "landed_files",
                                                    *FEED_TABLES.values())]
     )
-    bronze = [(name, f"{BRONZE}.{name}") for name in BRONZE_TABLES.values()]
-    silver = [(name, f"{SILVER}.{name}") for name in SILVER_TABLES]
-    golden = [(name, f"{GOLD}.{name}") for name in GOLD_TABLES]
-    checks = [(VALIDATION_TABLE, f"{VALIDATION_NAMESPACE}.{VALIDATION_TABLE}")]
-
-    def stage(name: str, tables: list[tuple[str, str]], run) -> None:
-        if _finished(spark, log_path, name, fingerprint) and all(table_exists(spark, t) for _, t in tables):
-            return
-        run()
-        _mark(spark, log_path, name, fingerprint)
-
-    stage("landing", [], lambda: ingest.ingest_archives_job(spark, data_dir).count())
-    stage("bronze", bronze, lambda: write_bronze(landed_feeds(spark, data_dir)))
-    stage(
-        "silver",
-        silver,
-        lambda: write_silver(*[spark.table(f"{BRONZE}.{BRONZE_TABLES[f]}") for f in ("COM", "PLV", "RESULT")]),
-    )
-    stage("gold", golden, lambda: write_gold(spark))
-    stage("validation", checks, lambda: validate_summary_table(spark.table(f"{GOLD}.gold_sample_summary")))
-    return row_counts(spark, bronze + silver + golden + checks)
+    bronze = current_tables(spark, BRONZE, list(BRONZE_TABLES.values()), mark)
+    if bronze is None:
+        ingest.ingest_archives_job(spark, data_dir).count()
+        bronze = write_bronze(landed_feeds(spark, data_dir), mark)
+    silver = current_tables(spark, SILVER, SILVER_TABLES, mark)
+    if silver is None:
+        silver = write_silver(*[bronze[BRONZE_TABLES[f]] for f in ("COM", "PLV", "RESULT")], mark)
+    golden = current_tables(spark, GOLD, GOLD_TABLES, mark) or write_gold(silver, mark)
+    checks = current_tables(spark, VALIDATION_NAMESPACE, [VALIDATION_TABLE], mark) or {
+        VALIDATION_TABLE: validate_summary_table(golden["gold_sample_summary"], {INPUT_MARK: mark})
+    }
+    return row_counts(bronze | silver | golden | checks)
 
 
 def _store_bronze(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    (_, full), = write_bronze({feed: landed_feeds(spark, data_dir)[feed]})
-    return spark.table(full)
+    return write_bronze({feed: landed_feeds(spark, data_dir)[feed]})[BRONZE_TABLES[feed]]
 
 
 def bronze_com_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,4 +223,4 @@ def bronze_result_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_bronze_from_landing(spark: SparkSession, zone_path: str) -> DataFrame:
     """Stores the landed COM, PLV and RESULT files of a landing zone as bronze tables; returns row counts."""
     feeds = {feed: ingest.landed_feed_rows(spark, zone_path, feed, FEED_COLUMNS[feed]) for feed in BRONZE_TABLES}
-    return row_counts(spark, write_bronze(feeds))
+    return row_counts(write_bronze(feeds))

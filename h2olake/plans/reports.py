@@ -283,7 +283,7 @@ def approx_frequent_failures_job(spark: SparkSession, data_dir: str) -> DataFram
 def chronic_exceedances_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commune-parameter pairs by number of years with values above the limit."""
     layers = WaterLayers(spark, data_dir)
-    return reports.chronic_exceedances(gold.non_compliance_events(layers.enriched_results))
+    return reports.chronic_exceedances(reports.sample_events(layers.results, layers.samples))
 
 
 def sampling_coverage_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:

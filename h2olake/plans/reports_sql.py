@@ -343,12 +343,12 @@ pairs AS (SELECT inseecommuneprinc, cdparametre, count(*) AS n FROM events GROUP
 SELECT inseecommuneprinc, cdparametre, CAST(n AS BIGINT) AS est_events
 FROM pairs WHERE n * 1000 >= (SELECT count(*) FROM events)"""
 
-CHRONIC_EXCEEDANCES = f"""WITH {EVENTS_CTE}
+CHRONIC_EXCEEDANCES = f"""WITH {CLEAN_SAMPLES_CTE},{CLEAN_RESULTS_CTE}
 SELECT inseecommuneprinc, cdparametre, CAST(count(*) AS BIGINT) AS exceedances,
        CAST(count(DISTINCT year(dateprel)) AS BIGINT) AS years_exceeded,
        CAST(min(year(dateprel)) AS INTEGER) AS first_year, CAST(max(year(dateprel)) AS INTEGER) AS last_year,
        count(DISTINCT year(dateprel)) >= 3 AS chronic
-FROM events
+FROM clean_results LEFT JOIN clean_samples USING (cddept, referenceprel)
 WHERE coalesce(valtraduite > limitequal, false) AND dateprel IS NOT NULL
 GROUP BY ALL"""
 
@@ -376,7 +376,7 @@ FROM grouped"""
 
 UPSTREAM_FED_COMPLIANCE = f"""WITH {CLEAN_SAMPLES_CTE},
 grouped AS (
-  SELECT CAST(year(dateprel) AS INTEGER) AS year, cdreseauamont IS NOT NULL AS upstream_fed,
+  SELECT CAST(year(dateprel) AS INTEGER) AS year, coalesce(ltrim(cdreseauamont, '0') NOT IN ('', '-', 'null'), false) AS upstream_fed,
          CAST(count(*) AS BIGINT) AS samples,
          CAST(count(*) FILTER (WHERE coalesce(plvconformitebacterio = 'C' AND plvconformitechimique = 'C', false))
               AS BIGINT) AS compliant

@@ -7,14 +7,17 @@ property. Writing replaces any earlier version, so a rerun leaves one copy.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_FORMAT = "parquet"
 
+# Two jobs of one application must not switch the same table at once.
+_SWITCH = threading.Lock()
+
 
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -42,39 +45,50 @@ def save_table(
 ) -> str:
     """Write ``df`` as table ``namespace.name``, replacing it; returns the qualified name.
 
+    Every version is written to a folder of its own, then the table switches to
+    it. Jobs that still read the version before keep their files, and a failed
+    write leaves the table as it was. Replaced versions stay on disk until
+    someone removes them.
     ``bucket_by`` = (buckets, column) stores the table hash-bucketed on that
     column, so later joins on it read the table without shuffling it.
     """
+    return save_version(df, name, namespace, comment, properties, fmt, partition_by, bucket_by)[0]
+
+
+def save_version(
+    df: DataFrame,
+    name: str,
+    namespace: str | None = None,
+    comment: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    fmt: str = DEFAULT_FORMAT,
+    partition_by: Sequence[str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
+) -> tuple[str, DataFrame]:
+    """As ``save_table``; also returns the rows written, whatever the table holds later."""
     spark = df.sparkSession
     full = qualified(name, namespace)
     if "." in full:
         ensure_namespace(spark, full.rsplit(".", 1)[0])
-
-    def writer():
-        w = df.write.mode("overwrite").format(fmt)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        if bucket_by:
-            buckets, column = bucket_by
-            w = w.bucketBy(buckets, column).sortBy(column)
-        return w
-
-    try:
-        writer().saveAsTable(full)
-    except SparkRuntimeException as error:
-        if "LOCATION_ALREADY_EXISTS" not in str(error):
-            raise
-        # The table's folder is left from an application whose catalog is
-        # gone (a session catalog lives only as long as its application).
-        # Those files are not this run's to delete, so the new version goes
-        # to a fresh folder beside them and the table points there.
-        writer().option("path", f"{_table_location(spark, full)}-{uuid.uuid4().hex[:12]}").saveAsTable(full)
+    version = uuid.uuid4().hex[:12]
+    path, fresh = f"{_table_location(spark, full)}-{version}", f"{full}__{version}"
+    writer = df.write.format(fmt).option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        buckets, column = bucket_by
+        writer = writer.bucketBy(buckets, column).sortBy(column)
+    writer.saveAsTable(fresh)
     if comment is not None:
-        spark.sql(f"COMMENT ON TABLE {full} IS {_quote(comment)}")
+        spark.sql(f"COMMENT ON TABLE {fresh} IS {_quote(comment)}")
     if properties:
         props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items())
-        spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ({props})")
-    return full
+        spark.sql(f"ALTER TABLE {fresh} SET TBLPROPERTIES ({props})")
+    written = spark.read.format(fmt).schema(spark.table(fresh).schema).load(path)
+    with _SWITCH:
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {full}")
+    return full, written
 
 
 def _table_location(spark: SparkSession, full: str) -> str:

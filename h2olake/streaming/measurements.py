@@ -44,7 +44,7 @@ def static_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving measurements, cleaned, deduplicated and joined to the enriched samples."""
     arriving = stream_table(spark, data_dir, MEASUREMENTS)
-    return enrich_results(cleaned_stream(arriving), static_samples(spark, data_dir), rows_per_split=None)
+    return enrich_results(cleaned_stream(arriving), static_samples(spark, data_dir))
 
 
 def stream_clean_measurements_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,10 +29,10 @@ def test_pad_code(spark, ansi):
 
 
 def test_trim_and_upper(spark, ansi):
-    assert values(spark, text.trim_text, [" ref1 ", "\tx ", "   ", None]) == {
-        " ref1 ": "ref1", "\tx ": "\tx", "   ": "", None: None}
-    assert values(spark, text.upper_label, [" Lyon ", "  pry ", "null", "straße œil", "\t"]) == {
-        " Lyon ": "LYON", "  pry ": "PRY", "null": "NULL", "straße œil": "STRASSE ŒIL", "\t": "\t"}
+    assert values(spark, text.trim_text, [" A-77  ", "\tx ", "   ", None]) == {
+        " A-77  ": "A-77", "\tx ": "\tx", "   ": "", None: None}
+    assert values(spark, text.upper_label, [" Bourg ", "  ajaccio", "null", "straße œil", "\t"]) == {
+        " Bourg ": "BOURG", "  ajaccio": "AJACCIO", "null": "NULL", "straße œil": "STRASSE ŒIL", "\t": "\t"}
 
 
 def test_null_if_placeholder(spark, ansi):

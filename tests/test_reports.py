@@ -169,3 +169,12 @@ def test_quarantine_reasons(spark):
     assert sorted(r["reason"] for r in quarantined.collect()) == ["both", "limitequal", "valtraduite"]
     assert passed.count() == 3
     assert passed.columns == df.columns
+
+
+def test_padded_placeholders_name_no_upstream_network(spark):
+    rows = [("000000000",), ("00000000-",), (None,), ("000001200",)]
+    samples = spark.createDataFrame(rows, "cdreseauamont string").selectExpr(
+        "*", "date'2020-05-01' AS dateprel", "'C' AS plvconformitebacterio", "'C' AS plvconformitechimique"
+    )
+    found = {r.upstream_fed: r.samples for r in reports.upstream_fed_compliance(samples).collect()}
+    assert found == {False: 3, True: 1}

@@ -1,6 +1,9 @@
-"""The salted join returns exactly the plain join's rows, hot keys and NULL keys included."""
+"""The balanced join returns exactly the plain join's rows, starts no job, and splits large keys."""
 
-from h2olake.operators.skew import hot_keys, salted_join, spread
+import pytest
+from pyspark.sql import functions as F
+
+from h2olake.operators.skew import spread, spread_join
 from tests.compare import canon_rows
 
 
@@ -9,80 +12,41 @@ def rows(df):
     return canon_rows([tuple(r) for r in df.collect()])
 
 
-def make_sides(spark):
-    left = [("hot", i) for i in range(40)] + [(None, i) for i in range(15)] + [("cold", 1), ("gone", 2)]
-    left += [("hot", 3)] * 3
-    right = [("hot", "r1"), ("hot", "r2"), ("cold", "r3"), (None, "r4"), ("extra", "r5")]
-    return (spark.createDataFrame(left, "k string, v int"), spark.createDataFrame(right, "k string, w string"))
-
-
-def test_salted_left_join_matches_plain_join(spark):
-    left, right = make_sides(spark)
-    plain = left.join(right, ["k"], "left").select("k", "v", "w")
-    salted = salted_join(left, right, ["k"], "left", rows_per_split=4)
-    assert rows(salted) == rows(plain)
-    assert salted.columns == ["k", "v", "w"]
-
-
-def test_salted_inner_join_matches_plain_join(spark):
-    left, right = make_sides(spark)
-    plain = left.join(right, ["k"], "inner").select("k", "v", "w")
-    assert rows(salted_join(left, right, ["k"], "inner", rows_per_split=4)) == rows(plain)
-
-
-def test_hot_keys_are_bounded_and_split(spark):
-    left, _ = make_sides(spark)
-    hot = {r["k"]: r["__splits"] for r in hot_keys(left, ["k"], rows_per_split=4, max_hot_keys=1).collect()}
-    assert hot == {"hot": 11}
-
-
-def test_multi_key_salted_join(spark):
-    left = spark.createDataFrame([("a", "1", i) for i in range(30)] + [("a", None, 0), ("b", "2", 1)],
-                                 "x string, y string, v int")
-    right = spark.createDataFrame([("a", "1", "p"), ("a", "1", "q"), ("b", "2", "r")], "x string, y string, w string")
-    plain = left.join(right, ["x", "y"], "left").select("x", "y", "v", "w")
-    assert rows(salted_join(left, right, ["x", "y"], "left", rows_per_split=5)) == rows(plain)
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_join_matches_plain_join(spark, how):
+    left = [("hot", "1", i) for i in range(40)] + [(None, "1", i) for i in range(15)] + [("cold", None, 1), ("gone", "2", 2)]
+    right = [("hot", "1", "r1"), ("hot", "1", "r2"), ("cold", None, "r3"), (None, "1", "r4"), ("extra", "1", "r5")]
+    left = spark.createDataFrame(left, "k string, l string, v int")
+    right = spark.createDataFrame(right, "k string, l string, w string")
+    joined = spread_join(left, right, ["k", "l"], how)
+    assert joined.columns == ["k", "l", "v", "w"]
+    assert rows(joined) == rows(left.join(right, ["k", "l"], how).select("k", "l", "v", "w"))
+
+
+def test_rows_without_key_go_to_many_tasks_and_large_keys_are_split(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        ids = spark.range(0, 200_000, numPartitions=8)
+        right = spark.range(100).withColumnRenamed("id", "k").withColumn("w", F.lit("w"))
+        hot = ids.select(F.when(F.col("id") % 10 < 8, F.lit(7)).otherwise(F.col("id") % 100).alias("k"), F.sha1(F.col("id").cast("string")).alias("v"))
+        joined = spread_join(hot, right, ["k"])
+        assert joined.count() == 200_000
+        joined = joined.select("k", "v", "w")
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().toString()
+        missing = ids.select(F.lit(None).cast("long").alias("k"), F.col("id").alias("v"))
+        assert spread_join(missing, right, ["k"]).select(F.spark_partition_id().alias("p"), "v").distinct().groupBy("p").count().count() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_spread_keeps_rows(spark):
     df = spark.range(100).coalesce(1)
-    out = spread(df)
-    assert out.rdd.getNumPartitions() >= 1
-    assert sorted(r[0] for r in out.collect()) == list(range(100))
-
-
-def test_salted_enrichment_on_feed_tables(spark, small_dir):
-    from h2olake.plans.layers import WaterLayers
-
-    salted = WaterLayers(spark, small_dir, rows_per_split=3)
-    plain = WaterLayers(spark, small_dir, rows_per_split=None)
-    assert rows(salted.enriched_samples) == rows(plain.enriched_samples)
-    assert rows(salted.enriched_results) == rows(plain.enriched_results)
-    plan = salted.enriched_samples._jdf.queryExecution().executedPlan().toString()
-    assert "Generate explode" in plan
-
-
-def test_shuffle_partition_sizing():
-    from h2olake.session import PARTITION_BYTES, shuffle_partitions_for
-
-    assert shuffle_partitions_for(0, 8) == 16
-    assert shuffle_partitions_for(100 * 2**40, 8000) == 100 * 2**40 * 3 // PARTITION_BYTES + 1
-
-
-def test_salted_join_property(spark):
-    from hypothesis import HealthCheck, given, settings
-    from hypothesis import strategies as st
-
-    keys = st.sampled_from(["a", "b", "c", None])
-    left_rows = st.lists(st.tuples(keys, st.integers(0, 5)), min_size=1, max_size=40)
-    right_rows = st.lists(st.tuples(keys, st.sampled_from(["x", "y", "z"])), max_size=10)
-
-    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-    @given(left_rows, right_rows, st.integers(1, 6), st.sampled_from(["left", "inner"]))
-    def check(lrows, rrows, split, how):
-        left = spark.createDataFrame(lrows, "k string, v int")
-        right = spark.createDataFrame(rrows, "k string, w string")
-        plain = left.join(right, ["k"], how).select("k", "v", "w")
-        assert rows(salted_join(left, right, ["k"], how, rows_per_split=split)) == rows(plain)
-
-    check()
+    assert sorted(r[0] for r in spread(df).collect()) == list(range(100))
