@@ -64,7 +64,12 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return buckets.join(shared, "bucket").select("item", "bucket").checkpoint()
 
 
-def groups_in_buckets(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def groups_in_buckets(
+    buckets: DataFrame,
+    linked: Callable[[DataFrame], DataFrame],
+    measure: Callable[[DataFrame], DataFrame] | None = None,
+    percent: int = 0,
+) -> DataFrame:
     """Groups of items linked with one another, as ``connected_groups`` gives them.
 
     ``buckets`` (item, bucket) names the items worth comparing, ``linked`` keeps
@@ -72,18 +77,29 @@ def groups_in_buckets(buckets: DataFrame, linked: Callable[[DataFrame], DataFram
     compared with one of them. Pairs that are still in different groups after
     these rounds are then compared one by one, so no link between groups is
     missed, while a large group costs a few comparisons for each member.
+
+    Where items are sets linked by an overlap of ``percent`` of their union,
+    ``measure`` can spare most of the last comparisons. It gets the items left and
+    returns for each how many elements others of them have too (``common``) and how
+    many are its ``own``. A pair shares no own elements, which bounds its overlap.
     """
     links: list[DataFrame] = []
     members = buckets.select("item", "bucket", F.col("item").alias("of"))
     for turn in range(PIVOT_ROUNDS + 1):
+        possible = F.lit(True) if turn < PIVOT_ROUNDS else F.col("item") < F.col("other")
+        if turn == PIVOT_ROUNDS and measure:
+            sizes = measure(members.select("item").distinct())
+            members = members.join(sizes, "item").where(100 * F.col("common") >= percent * (F.col("common") + F.col("own"))).checkpoint()
+            most, least = F.greatest("common", "other_common"), F.least("common", "other_common")
+            possible = possible & (100 * least >= percent * (F.col("own") + F.col("other_own") + most))
         others = members
         if turn < PIVOT_ROUNDS:
             order = F.struct(F.xxhash64("item", F.lit(turn)).alias("by"), "item", "of")
             others = members.groupBy("bucket").agg(F.min(order).alias("pivot")).select("bucket", "pivot.item", "pivot.of")
-        others = others.select("bucket", F.col("item").alias("other"), F.col("of").alias("other_of"))
+        others = others.select("bucket", *(F.col(c).alias("other" if c == "item" else f"other_{c}") for c in others.columns if c != "bucket"))
         pairs = (
             members.join(others, "bucket")
-            .where(F.col("of") != F.col("other_of"))
+            .where((F.col("of") != F.col("other_of")) & possible)
             .select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
             .distinct()
         )

@@ -9,7 +9,8 @@ their full shingle sets.
 
 Equal sets are handled as one item. Within a band bucket items are compared with
 one member, then only with items that are not yet in the same group, so a large
-group of near copies costs a few comparisons per document.
+group of near copies costs a few comparisons per document. Shingles that no other
+remaining item has rule out most of the last comparisons.
 """
 
 from __future__ import annotations
@@ -125,6 +126,24 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def common_and_own(items: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many shingles of each of ``items`` occur in others of them (``common``), and how many don't (``own``)."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, packed in zip(batch.column(0), batch.column(1).to_pylist()):
+                shingles = np.frombuffer(packed, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.repeat(item, len(shingles)), pa.array(shingles)], names=["item", "shingle"])
+
+    chosen = sets.join(items, "item", "left_semi")
+    spread = chosen.select("item", "shingles").mapInArrow(unpack, "item binary, shingle long")
+    single = spread.groupBy("shingle").agg(F.count("*").alias("n"), F.min("item").alias("item")).where("n = 1")
+    own = single.groupBy("item").agg(F.count("*").alias("own"))
+    size = F.floor(F.octet_length("shingles") / 8)
+    sized = chosen.select("item", size.alias("size")).join(own, "item", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    return sized.select("item", (F.col("size") - F.col("own")).alias("common"), "own")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group ``docs`` by linked texts: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -145,7 +164,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     texts = docs.select("doc_id", "text").join(ids.select("doc_id"), "doc_id", "left_semi")
     sets = shingle_sets(texts, words).join(chosen, "item", "left_semi").dropDuplicates(["item"]).checkpoint()
 
-    groups = groups_in_buckets(buckets, lambda pairs: similar_pairs(pairs, sets, percent))
+    groups = groups_in_buckets(buckets, lambda pairs: similar_pairs(pairs, sets, percent), lambda items: common_and_own(items, sets), percent)
 
     named = sketched.select("doc_id", "n_shingles", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
     named = named.select("doc_id", "n_shingles", F.coalesce("parent", "item").alias("group"))

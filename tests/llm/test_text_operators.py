@@ -80,6 +80,10 @@ def test_near_duplicates_match_brute_force(spark):
             copy = list(copy)
             copy[edit * 17 + seed] = "edited"
             texts.append(" ".join(copy))
+    picks = random.Random(1)
+    for copy in range(60):  # one family, from near copies to texts that share only half
+        edited = {picks.randrange(120): f"new{copy}-{i}" for i in range(copy % 20)}
+        texts.append(" ".join(edited.get(i, word) for i, word in enumerate(words(99, 120))))
 
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
