@@ -28,11 +28,10 @@ from h2olake.operators.feeds import (
     feed_rows,
 )
 from h2olake.plans import ingest
-from h2olake.plans.layers import WaterLayers
 from h2olake.plans.medallion import GOLD, GOLD_COMMENTS, SILVER, SILVER_COMMENTS
 from h2olake.plans.quality import VALIDATION_NAMESPACE, VALIDATION_TABLE, validate_summary_table
 from h2olake.sources.catalog import save_version, table_exists, table_property
-from h2olake.sources.tables import FEED_TABLES, table_path
+from h2olake.sources.tables import FEED_TABLES, LINKS, MEASUREMENTS, SAMPLES, read_with_all_columns, table_path
 
 BRONZE = "bronze"
 
@@ -91,9 +90,12 @@ def write_bronze(feeds: dict[str, DataFrame], mark: str | None = None) -> Tables
 
 
 def landed_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The landed COM, PLV and RESULT tables of an input folder, by feed code."""
-    layers = WaterLayers(spark, data_dir)
-    return {"COM": layers.landed_links, "PLV": layers.landed_samples, "RESULT": layers.landed_results}
+    """The landed COM, PLV and RESULT tables of an input folder, by feed code.
+
+    A column that only some files have shows up too, so that a file with a
+    renamed column is rejected instead of losing that column's values.
+    """
+    return {feed: read_with_all_columns(spark, data_dir, name) for feed, name in (("COM", LINKS), ("PLV", SAMPLES), ("RESULT", MEASUREMENTS))}
 
 
 def load_bronze_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:

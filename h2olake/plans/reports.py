@@ -248,11 +248,16 @@ def duplicate_rows_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUARANTINE_TABLE = "quarantine_measurements"
+READABLE_TABLE = "readable_measurements"
 
 
 def quarantine_unparsed_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores measurement rows whose value or limit is unreadable in a side table, and returns them."""
-    _, quarantined = reports.split_unparsed(WaterLayers(spark, data_dir).landed_results)
+    """Stores measurement rows whose value or limit is unreadable in a side table, and returns them.
+
+    All other rows are stored unchanged in a table of their own, for cleaning to read.
+    """
+    passed, quarantined = reports.split_unparsed(WaterLayers(spark, data_dir).landed_results)
+    save_table(passed, READABLE_TABLE, "bronze", comment="Measurement rows with readable value and limit", properties={"quality": "bronze"})
     full = save_table(
         quarantined, QUARANTINE_TABLE, "bronze", comment="Measurement rows with unreadable value or limit",
         properties={"quality": "quarantine"},

@@ -30,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_with_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the input folder with the columns of every one of its files, not just the first one's."""
+    return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the input folder read as a stream of its files.
 

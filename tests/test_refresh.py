@@ -1,8 +1,12 @@
 """Refresh jobs share table names; each run must count its own rows."""
 
+import os
+import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
-from h2olake.plans import refresh
+import pytest
+
+from h2olake.plans import refresh, reports
 
 
 def counts(df):
@@ -19,3 +23,22 @@ def test_refreshes_of_two_folders_at_once_and_in_turn(spark, small_dir, odd_dir)
     refresh.refresh_gold_job(spark, odd_dir)
     assert counts(refresh.full_refresh_job(spark, small_dir)) == first
     assert first["silver_result"] == silver["silver_result"]
+
+
+def test_file_with_a_renamed_column_is_rejected(spark, scratch, small_dir):
+    folder = tempfile.mkdtemp(dir=scratch)
+    for feed in ("network_links", "sampling_records", "measurements"):
+        rows = spark.read.parquet(os.path.join(small_dir, f"{feed}.parquet")).limit(20).coalesce(1)
+        rows.write.parquet(f"{folder}/{feed}.parquet")
+    assert set(counts(refresh.load_bronze_feeds_job(spark, folder)).values()) == {20}
+    rows.withColumnRenamed("cddept", "dept").write.mode("append").parquet(f"{folder}/measurements.parquet")
+    with pytest.raises(ValueError, match="dept"):
+        refresh.load_bronze_feeds_job(spark, folder)
+
+
+def test_readable_measurements_are_passed_on(spark, small_dir):
+    given = spark.read.parquet(os.path.join(small_dir, "measurements.parquet"))
+    quarantined = reports.quarantine_unparsed_rows_job(spark, small_dir).count()
+    passed = spark.table(f"bronze.{reports.READABLE_TABLE}")
+    assert passed.columns == given.columns
+    assert quarantined > 0 and passed.count() + quarantined == given.count()
