@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # A longer dialogue is rendered in parts of this many turns, so no dialogue has to fit into one task.
 TURNS_PER_PART = 256
+# Later parts open with the turns of so many numbers before them, as context.
+CONTEXT_TURNS = 32
 SYSTEM = "system"
 UNKNOWN = "unknown"
 END = "<|end|>\n"
@@ -39,25 +41,35 @@ def perspectives(turns: DataFrame) -> DataFrame:
     exclusive, that cover the speaker's texts and their end marks. Turns are
     ordered by number, then by role and text; exact copies of a turn count once.
     A NULL role is the speaker "unknown", a NULL text is empty, a NULL turn comes
-    first. The system speaks but is nobody's side. A part of a dialogue is
-    rendered for those who speak in it. Other columns are ignored.
+    first. The system speaks but is nobody's side. Other columns are ignored.
+
+    Every part of a long dialogue is rendered for all who speak anywhere in it.
+    Later parts open with the dialogue's first system message and the last turns
+    before them. These are context: ``n_turns`` and ``targets`` leave them out.
     """
     clean = turns.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0)).cast("long").alias("part"),
-        F.col("turn").cast("long").alias("turn"),
+        F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0)).cast("long").alias("home"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
         escaped(F.coalesce("role", F.lit(UNKNOWN))).alias("role"),
         escaped(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    said = F.array_sort(F.collect_set(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), "role", "text"))).alias("said")
-    parts = clean.groupBy("conv_id", "part").agg(said)
-    speakers = F.array_distinct(F.filter(F.col("said.role"), lambda role: role != SYSTEM))
-    sides = parts.select("*", F.explode(speakers).alias("speaker"))
+    message = F.struct("turn", "role", "text", "home")
+    people = clean.groupBy(F.col("conv_id").alias("of")).agg(
+        F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role"))).alias("speakers"),
+        F.min(F.when(F.col("role") == SYSTEM, message)).alias("opening"),
+    )
+    late = F.pmod("turn", F.lit(TURNS_PER_PART)) >= TURNS_PER_PART - CONTEXT_TURNS
+    places = F.when(late & (F.col("turn") >= F.col("home") * TURNS_PER_PART), F.array("home", F.col("home") + 1)).otherwise(F.array("home"))
+    parts = clean.select("conv_id", F.explode(places).alias("part"), message.alias("message")).groupBy("conv_id", "part").agg(F.collect_set("message").alias("said"))
+    parts = parts.where(F.exists("said", lambda t: t["home"] == F.col("part"))).join(people, F.col("conv_id").eqNullSafe(F.col("of")))
+    said = F.when(F.col("opening.home") < F.col("part"), F.array_union("said", F.array("opening"))).otherwise(F.col("said"))
+    sides = parts.select("conv_id", "part", F.array_sort(said).alias("said"), F.explode("speakers").alias("speaker"))
 
     speaker = F.col("speaker")
     messages = F.transform(
         "said",
-        lambda t: F.struct(header(t, speaker).alias("open"), F.concat(t["text"], F.lit(END)).alias("body"), (t["role"] == speaker).alias("own")),
+        lambda t: F.struct(header(t, speaker).alias("open"), F.concat(t["text"], F.lit(END)).alias("body"), ((t["role"] == speaker) & (t["home"] == F.col("part"))).alias("own")),
     )
     sides = sides.withColumn("messages", messages)
     # Where each message ends: the running sum of the lengths.
@@ -73,7 +85,7 @@ def perspectives(turns: DataFrame) -> DataFrame:
         "conv_id",
         "part",
         "speaker",
-        F.size("messages").cast("long").alias("n_turns"),
+        F.size(F.filter("said", lambda t: t["home"] == F.col("part"))).cast("long").alias("n_turns"),
         F.array_join(F.transform("messages", lambda m: F.concat(m["open"], m["body"])), "").alias("rendered"),
         F.transform(own, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))).alias("targets"),
     )

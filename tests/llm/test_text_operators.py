@@ -171,6 +171,21 @@ def test_each_speaker_gets_a_side(spark):
     assert [bob.rendered[a:b] for a, b in bob.targets] == ["Hi.<|end|>\n"]
 
 
+def test_parts_of_a_long_dialogue_keep_speakers_and_context(spark):
+    # A made-up dialogue in which cat speaks only once, at the start.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "cat", "Hello.")] + [(1, i, ("ann", "bob")[i % 2], f"Turn {i}.") for i in range(2, 600)]
+    rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    assert {(r.part, r.speaker) for r in rows} == {(part, who) for part in range(3) for who in ("ann", "bob", "cat")}
+    for who in ("ann", "bob", "cat"):
+        side = sorted((r for r in rows if r.speaker == who), key=lambda r: r.part)
+        assert sum(r.n_turns for r in side) == 600
+        assert [r.rendered[a:b] for r in side for a, b in r.targets] == [f"{text}<|end|>\n" for _, _, role, text in turns if role == who]
+        for r in side[1:]:
+            start = r.part * 256
+            assert r.rendered.startswith("<|system|>\nBe kind.<|end|>\n")
+            assert f"Turn {start - 32}." in r.rendered and f"Turn {start - 33}." not in r.rendered
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
