@@ -28,7 +28,7 @@ START_BYTES = 5
 EPOCHS = 4
 STEP = 2.0
 LEAST_DOCUMENTS = 20
-BAD_FROM = 0.5
+BAD_ABOVE = 0.5
 
 INSULTS = [
     "clown", "coward", "creep", "disgusting", "dumb", "filth", "freak", "garbage", "idiot", "imbecile", "jerk",
@@ -120,8 +120,8 @@ def train_scorer(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     ``labels`` has ``doc_id``, ``quality`` (0 is bad) and ``toxic`` (1 is bad);
     it may be empty, and NULL says nothing. Where an id has several labels, one
     bad label decides. The votes of all documents are counted by pattern.
-    Documents on which every labeler is silent teach nothing and are left out of
-    the training sample.
+    Documents on which every labeler is silent count as what such documents mostly
+    are by these votes, so the sample has good and bad ones as the corpus does.
     """
     verdict = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), BAD).when(F.col("quality").isNotNull(), GOOD)
     judged = labels.select("doc_id", verdict.alias("verdict")).groupBy("doc_id").agg(F.max("verdict").alias("verdict"))
@@ -135,7 +135,7 @@ def train_scorer(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     counts = {(row.objections, row.verdict): row.n for row in seen.groupBy("objections", "verdict").agg(F.count("*").alias("n")).collect()}
     chances = bad_probabilities(counts)
 
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, sum(n for key, n in counts.items() if key != (0, ABSTAIN))))
+    share = min(1.0, TRAINING_DOCUMENTS / max(1, sum(counts.values())))
 
     def terms(values: list) -> dict:
         found = [describe(v) for v in values]
@@ -147,14 +147,15 @@ def train_scorer(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     picked = texts.where(F.pmod("pick", F.lit(1_000_000)) < int(1_000_000 * share))
     sample = map_texts(picked.select("doc_id", "text"), terms, "doc_id long, objections int, terms binary", ("doc_id",))
     sample = sample.join(judged, "doc_id", "left").withColumn("verdict", F.coalesce("verdict", F.lit(ABSTAIN)))
-    rows = sample.where("objections > 0 OR verdict > 0").select("terms", "objections", "verdict").orderBy(F.xxhash64("terms")).collect()
+    rows = sample.select("terms", "objections", "verdict").orderBy(F.xxhash64("terms")).collect()
     return fit_weights([(np.frombuffer(row.terms, np.int32), chances[row.objections, row.verdict]) for row in rows])
 
 
 def score_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add ``bad_score`` (0 to 1) and ``kept`` to all rows and columns of ``docs``.
 
-    A text that is NULL or has no words scores 1 and is not kept. Columns that
+    A text that is NULL or has no words scores 1 and is not kept. A scorer that had
+    nothing to learn from keeps all others. Columns that
     already have one of these two names are replaced.
     """
     weights = weights.astype(np.float32)
@@ -165,7 +166,7 @@ def score_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             terms = describe(value)[1]
             total = float(weights[terms].sum() + weights[-1]) / np.sqrt(len(terms) + 1)
             found.append(1 / (1 + np.exp(-np.clip(total, -30, 30))) if (value or "").strip() else 1.0)
-        return {"bad_score": pa.array(found, pa.float64()), "kept": pa.array([f < BAD_FROM for f in found], pa.bool_())}
+        return {"bad_score": pa.array(found, pa.float64()), "kept": pa.array([f <= BAD_ABOVE for f in found], pa.bool_())}
 
     carried = docs.drop("bad_score", "kept")
     schema = T.StructType([*carried.schema.fields, T.StructField("bad_score", T.DoubleType()), T.StructField("kept", T.BooleanType())])

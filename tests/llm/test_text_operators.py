@@ -162,6 +162,17 @@ def test_quality_scorer_learns_words_that_no_labeler_knows(spark):
     assert sum(rows[i] == (i % 2 == 1) for i in range(201, 401)) >= 190
 
 
+@pytest.mark.parametrize("n_labels", [0, 4])
+def test_quality_keeps_clean_documents_with_few_labels(spark, n_labels):
+    texts = [" ".join(words(i, 60) + ["you", "stupid", "idiot"] * (i % 10 == 0)) for i in range(600)]
+    docs = documents(spark, texts)
+    labels = docs.where(f"doc_id <= {n_labels}").select("doc_id", F.lit(1).alias("quality"), F.when(F.col("doc_id") == 1, 1).otherwise(0).alias("toxic"))
+    rows = {r.doc_id - 1: r.kept for r in quality.score_documents(docs, quality.train_scorer(docs, labels)).collect()}
+    assert all(rows[i] == (i % 10 > 0) for i in rows)
+    clean = docs.where("doc_id % 10 != 1")
+    assert quality.score_documents(clean, quality.train_scorer(clean, labels.limit(0))).where("NOT kept").count() == 0
+
+
 def test_each_speaker_gets_a_side(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hello <|end|>"), (1, 2, "bob", "Hi."), (1, 2, "bob", "Hi."), (1, 3, None, None), (2, None, "ann", "Alone")]
     rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
