@@ -107,6 +107,23 @@ def test_line_dedup_keeps_first_of_similar_lines(spark):
     assert rows[2].text is None and rows[5].text == texts[4]
 
 
+def test_every_line_within_a_fifth_of_edits_is_a_copy(spark):
+    rng, texts = random.Random(7), []
+    for seed, n in enumerate([5, 6, 7, 9, 10, 14, 15, 19, 20, 24, 40, 99, 150] * 4):
+        line = words(1000 + seed, n)
+        copy = list(line)
+        longer = seed % 2 and n % 5 == 4  # one word more allows one edit more
+        for at in rng.sample(range(n), (n + 1) // 5 - 1 if longer else n // 5):
+            copy[at] = f"edited{seed}x{at}"
+        if longer:
+            copy.insert(n // 2, "inserted")
+        texts += [" ".join(line), " ".join(copy)]
+    far = words(2000, 20)
+    texts += [" ".join(far), " ".join(far[:15] + words(2001, 5))]
+    rows = {r.doc_id: r.n_removed for r in line_dedup.deduplicate_lines(documents(spark, texts)).collect()}
+    assert [rows[i + 1] for i in range(len(texts))] == [0, 1] * (len(texts) // 2 - 1) + [0, 0]
+
+
 def test_contained_items_are_found_in_long_documents(spark):
     item, other = words(3, 30), words(4, 30)
     changed = item[:29] + ["changed"]
