@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from h2olake.llm.arrow import map_texts
 from h2olake.llm.hashing import word_hashes
 
-# The scorer is trained on about this many documents, picked by a hash of their text.
+# The scorer is trained on about this many documents, picked by a hash of id and text, so that copies are picked one by one.
 TRAINING_DOCUMENTS = 10_000
 HASH_BITS = 18
 START_BYTES = 5
@@ -125,7 +125,7 @@ def train_scorer(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """
     verdict = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), BAD).when(F.col("quality").isNotNull(), GOOD)
     judged = labels.select("doc_id", verdict.alias("verdict")).groupBy("doc_id").agg(F.max("verdict").alias("verdict"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("pick"), "text")
+    texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("doc_id", "text").alias("pick"), "text")
 
     def votes(values: list) -> dict:
         return {"objections": pa.array([look(v)[0] for v in values], pa.int32())}

@@ -190,6 +190,13 @@ def test_quality_keeps_clean_documents_with_few_labels(spark, n_labels):
     assert quality.score_documents(clean, quality.train_scorer(clean, labels.limit(0))).where("NOT kept").count() == 0
 
 
+def test_quality_sample_stays_small_with_copies_and_nulls(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_DOCUMENTS", 100)
+    monkeypatch.setattr(quality, "fit_weights", len)
+    docs = documents(spark, ["the same text"] * 2000 + [None] * 2000)
+    assert 50 <= quality.train_scorer(docs, docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))) <= 200
+
+
 def test_each_speaker_gets_a_side(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hello <|end|>"), (1, 2, "bob", "Hi."), (1, 2, "bob", "Hi."), (1, 3, None, None), (2, None, "ann", "Alone")]
     rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
