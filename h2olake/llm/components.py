@@ -59,9 +59,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """The rows (item, bucket) of buckets that hold several items."""
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    return buckets.join(shared, "bucket").select("item", "bucket").checkpoint()
+    """The rows (item, bucket) of buckets that hold several items, with the number of an item's rows (``spread``)."""
+    several = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = buckets.join(several, "bucket").select("item", "bucket").checkpoint()
+    spread = shared.groupBy("item").agg(F.count("*").alias("spread"))
+    return shared.join(spread, "item").checkpoint()
 
 
 def groups_in_buckets(
@@ -72,9 +74,10 @@ def groups_in_buckets(
 ) -> DataFrame:
     """Groups of items linked with one another, as ``connected_groups`` gives them.
 
-    ``buckets`` (item, bucket) names the items worth comparing, ``linked`` keeps
-    the linked ones of the pairs (a, b). All members of a bucket are first
-    compared with one of them. Pairs that are still in different groups after
+    ``buckets``, as ``shared_buckets`` gives them, names the items worth comparing,
+    ``linked`` keeps the linked ones of the pairs (a, b). All members of a bucket are
+    first compared with one of them: the one in most buckets, which of several near
+    copies is the text they were made from, and then any other. Pairs that are still in different groups after
     these rounds are then compared one by one, so no link between groups is
     missed, while a large group costs a few comparisons for each member.
 
@@ -84,7 +87,7 @@ def groups_in_buckets(
     many are its ``own``. A pair shares no own elements, which bounds its overlap.
     """
     links: list[DataFrame] = []
-    members = buckets.select("item", "bucket", F.col("item").alias("of"))
+    members = buckets.select("item", "bucket", "spread", F.col("item").alias("of"))
     for turn in range(PIVOT_ROUNDS + 1):
         possible = F.lit(True) if turn < PIVOT_ROUNDS else F.col("item") < F.col("other")
         if turn == PIVOT_ROUNDS and measure:
@@ -94,7 +97,8 @@ def groups_in_buckets(
             possible = possible & (100 * least >= percent * (F.col("own") + F.col("other_own") + most))
         others = members
         if turn < PIVOT_ROUNDS:
-            order = F.struct(F.xxhash64("item", F.lit(turn)).alias("by"), "item", "of")
+            rank = -F.col("spread") if turn == 0 else F.xxhash64("item", F.lit(turn))
+            order = F.struct(rank.alias("by"), F.xxhash64("item").alias("tie"), "item", "of")
             others = members.groupBy("bucket").agg(F.min(order).alias("pivot")).select("bucket", "pivot.item", "pivot.of")
         others = others.select("bucket", *(F.col(c).alias("other" if c == "item" else f"other_{c}") for c in others.columns if c != "bucket"))
         pairs = (
@@ -107,7 +111,7 @@ def groups_in_buckets(
         groups = connected_groups(reduce(DataFrame.union, links))
         if turn < PIVOT_ROUNDS:
             members = buckets.join(groups.select(F.col("node").alias("item"), "parent"), "item", "left")
-            members = members.select("item", "bucket", F.coalesce("parent", "item").alias("of"))
+            members = members.select("item", "bucket", "spread", F.coalesce("parent", "item").alias("of"))
             mixed = members.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low != high")
             members = members.join(mixed.select("bucket"), "bucket", "left_semi")
     return groups

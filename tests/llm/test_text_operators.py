@@ -13,12 +13,12 @@ from h2olake.llm import byte_bpe, chat, decontamination, fingerprints, line_dedu
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder of tokenizer files")
-SCHEMA = "doc_id long, text string, item string, n long, bands string, `from` string"
+SCHEMA = "doc_id long, text string, item string, n long, bands string, `from` string, drops string, cut_id long"
 
 
 def documents(spark, texts):
     """Rows with ids from 1 and further columns whose names the operators use inside."""
-    return spark.createDataFrame([(i, t, "x", 1, None, None) for i, t in enumerate(texts, 1)], SCHEMA)
+    return spark.createDataFrame([(i, t, "x", 1, None, None, "y", 7) for i, t in enumerate(texts, 1)], SCHEMA)
 
 
 def words(seed, n):
@@ -124,6 +124,14 @@ def test_every_line_within_a_fifth_of_edits_is_a_copy(spark):
     assert [rows[i + 1] for i in range(len(texts))] == [0, 1] * (len(texts) // 2 - 1) + [0, 0]
 
 
+def test_short_lines_are_copies_only_if_equal(spark):
+    legal, chinese = "All rights reserved", "这是一个没有空格的很长的中文句子它在许多页面上重复出现"
+    texts = [f"{legal}.\n{chinese}\n}}\nShort one", f"new\n{legal.upper()}\n{chinese}\n}}\nShort one", "All rights observed", chinese[:-1]]
+    rows = {r.doc_id: r for r in line_dedup.deduplicate_lines(documents(spark, texts)).collect()}
+    assert [rows[i].n_removed for i in range(1, 5)] == [0, 2, 0, 0]
+    assert rows[2].text == "new\n}\nShort one" and (rows[2].drops, rows[2].cut_id) == ("y", 7)
+
+
 def test_contained_items_are_found_in_long_documents(spark):
     item, other = words(3, 30), words(4, 30)
     changed = item[:29] + ["changed"]
