@@ -32,12 +32,12 @@ def shingles(hashes: str, words: int) -> Column:
     return F.slice(F.transform(hashes, lambda _, i: run(i)), F.lit(1), count)
 
 
-def item_shingles(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``words`` per shingle and distinct ``shingles`` of each item with words.
+def item_shingles(benchmark: DataFrame, least_words: int) -> DataFrame:
+    """``item_id``, ``words`` per shingle and distinct ``shingles`` of each item of ``least_words`` words or more.
 
     An item of fewer than five words is one shingle of that length.
     """
-    hashed = benchmark.select("item_id", word_hashes("text").alias("hashes")).where(F.size("hashes") > 0)
+    hashed = benchmark.select("item_id", word_hashes("text").alias("hashes")).where(F.size("hashes") >= max(1, least_words))
     sized = hashed.withColumn("words", F.least(F.size("hashes"), F.lit(SHINGLE_WORDS)))
     per_length = [shingles("hashes", n) for n in range(1, SHINGLE_WORDS + 1)]
     chosen = F.coalesce(*(F.when(F.col("words") == n + 1, column) for n, column in enumerate(per_length)))
@@ -55,16 +55,19 @@ def item_sketches(items: DataFrame) -> DataFrame:
     return items.select("words", F.explode(F.slice(F.array_sort("shingles"), F.lit(1), kept)).alias("shingle"), "item_id")
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_words: int = SHINGLE_WORDS) -> DataFrame:
     """Documents that contain items of ``benchmark``: one row per pair.
 
+    Items of fewer than ``least_words`` words are left out: a word or two occur in
+    many documents that have nothing to do with the benchmark.
+
     Returns ``doc_id``, ``item_id``, ``n_shared`` and ``containment`` (shared part
     of the item's distinct shingles). Case and punctuation don't count. Texts and
     items that are NULL or without words contain nothing. Repeated rows give one
     pair; rows that share an id but not the text are searched separately, and
     their best match counts. Other columns are ignored.
     """
-    items = item_shingles(benchmark)
+    items = item_shingles(benchmark, least_words)
     sketches = item_sketches(items)
     lengths = sorted(row.words for row in items.select("words").distinct().collect())
     if sketches.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:

@@ -73,7 +73,7 @@ def digest(shingles: np.ndarray) -> bytes:
 
 
 def sketch_documents(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``item`` (name of the shingle set, NULL without words) and ``bands`` of each text."""
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``item`` (name of the shingle set, NULL without words) and ``bands`` of each text."""
 
     def sketch(texts: list) -> dict:
         sets = [shingle_set(t, words) for t in texts]
@@ -85,7 +85,8 @@ def sketch_documents(docs: DataFrame, words: int, bands: int, rows: int) -> Data
             "bands": pa.array([next(hashed) if s.size else None for s in sets], pa.list_(pa.int64())),
         }
 
-    return map_texts(docs.select("doc_id", "text"), sketch, "doc_id long, n_shingles long, item binary, bands array<long>", ("doc_id",))
+    schema = "doc_id long, text_hash long, n_shingles long, item binary, bands array<long>"
+    return map_texts(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), sketch, schema, ("doc_id", "text_hash"))
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -145,7 +146,7 @@ def common_and_own(items: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Group ``docs`` by linked texts: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
+    """Group ``docs`` by linked texts: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``text_hash``.
 
     Two documents are linked when their sets of ``words``-word shingles overlap
     by at least ``percent`` of their union; a group holds all that links reach.
@@ -160,17 +161,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     buckets = shared_buckets(items.select("item", F.explode("bands").alias("bucket")))
 
     chosen = buckets.select("item").distinct()
-    ids = sketched.select("item", "doc_id").join(chosen, "item", "left_semi").groupBy("item").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(ids.select("doc_id"), "doc_id", "left_semi")
+    # One text of each set is read again, found by its hash: ids may repeat or be NULL.
+    one_text = sketched.select("item", "text_hash").join(chosen, "item", "left_semi").groupBy("item").agg(F.min("text_hash").alias("text_hash"))
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(one_text.select("text_hash"), "text_hash", "left_semi")
     sets = shingle_sets(texts, words).join(chosen, "item", "left_semi").dropDuplicates(["item"]).checkpoint()
 
     groups = groups_in_buckets(buckets, lambda pairs: similar_pairs(pairs, sets, percent), lambda items: common_and_own(items, sets), percent)
 
-    named = sketched.select("doc_id", "n_shingles", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
-    named = named.select("doc_id", "n_shingles", F.coalesce("parent", "item").alias("group"))
+    named = sketched.select("doc_id", "text_hash", "n_shingles", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
+    named = named.select("doc_id", "text_hash", "n_shingles", F.coalesce("parent", "item").alias("group"))
     lowest = named.where("`group` IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("lowest"))
-    result = named.join(lowest, "group", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
-    return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    component = F.coalesce("lowest", "doc_id")
+    return named.join(lowest, "group", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash"
+    )
 
 
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,6 +114,11 @@ def fit_weights(examples: list[tuple[np.ndarray, float]]) -> np.ndarray:
     return weights
 
 
+def in_share(pick: Column, share: float) -> Column:
+    """Whether a 64-bit hash lies in the lowest ``share`` of its range, however small that is."""
+    return pick <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63))
+
+
 def train_scorer(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights of the scorer, trained on weak labels of ``docs``.
 
@@ -144,7 +149,7 @@ def train_scorer(docs: DataFrame, labels: DataFrame) -> np.ndarray:
             "terms": pa.array([f[1].tobytes() for f in found], pa.binary()),
         }
 
-    picked = texts.where(F.pmod("pick", F.lit(1_000_000)) < int(1_000_000 * share))
+    picked = texts.where(in_share(F.col("pick"), share))
     sample = map_texts(picked.select("doc_id", "text"), terms, "doc_id long, objections int, terms binary", ("doc_id",))
     sample = sample.join(judged, "doc_id", "left").withColumn("verdict", F.coalesce("verdict", F.lit(ABSTAIN)))
     rows = sample.select("terms", "objections", "verdict").orderBy(F.xxhash64("terms")).collect()

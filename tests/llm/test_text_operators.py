@@ -137,8 +137,9 @@ def test_contained_items_are_found_in_long_documents(spark):
     changed = item[:29] + ["changed"]
     texts = [" ".join(words(5, 3000) + item + words(6, 3000)), " ".join(changed).upper(), " ".join(item[:15]), None, "", "tiny item"]
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(other)), (9, None), (10, "Tiny, item")], "item_id long, text string")
-    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(documents(spark, texts), benchmark).collect()}
-    assert found == {(1, 7), (2, 7), (6, 10)}
+    found = lambda **least: {(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(documents(spark, texts), benchmark, **least).collect()}
+    assert found() == {(1, 7), (2, 7)}
+    assert found(least_words=1) == {(1, 7), (2, 7), (6, 10)}
 
 
 def test_fingerprints_add_up_in_any_order(spark):
@@ -205,6 +206,20 @@ def test_quality_sample_stays_small_with_copies_and_nulls(spark, monkeypatch):
     assert 50 <= quality.train_scorer(docs, docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))) <= 200
 
 
+def test_training_sample_of_a_huge_corpus_is_not_empty(spark):
+    hashes = spark.range(20_000_000).select(F.xxhash64("id").alias("pick"))
+    assert 0 < hashes.where(quality.in_share(F.col("pick"), 5e-7)).count() < 40
+    assert hashes.where(quality.in_share(F.col("pick"), 1.0)).count() == 20_000_000
+
+
+def test_text_without_id_links_its_neighbours(spark):
+    base = words(50, 100)
+    middle, far = base[:90] + words(51, 10), base[5:90] + words(51, 10)
+    rows = [(1, " ".join(base)), (None, " ".join(middle)), (3, " ".join(far))]
+    got = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, None: 1, 3: 1}
+
+
 def test_each_speaker_gets_a_side(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hello <|end|>"), (1, 2, "bob", "Hi."), (1, 2, "bob", "Hi."), (1, 3, None, None), (2, None, "ann", "Alone")]
     rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
