@@ -9,6 +9,8 @@ network, and measurements to every enriched row of their sample.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from h2olake.functions.text import (
@@ -125,6 +127,14 @@ def feed_rows(df: DataFrame) -> DataFrame:
     return df.drop(SOURCE_FILE) if SOURCE_FILE in df.columns else df
 
 
+def cleaned_columns(feed: DataFrame, rules: dict, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the sample or measurement feed, cleaned; repeated rows stay.
+
+    For reports that repeated rows can't change: only these columns are read.
+    """
+    return nullify_placeholders(apply_rules(feed.select(*columns), rules))
+
+
 def clean_links(links: DataFrame) -> DataFrame:
     """Cleaned, distinct commune–network links.
 

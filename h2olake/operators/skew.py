@@ -14,8 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from h2olake.session import ensure_checkpoint_dir
+
 _DEAL = "__deal"
 
+# A lookup table of up to this many rows of a few short columns is sent to every task.
+LOOKUP_ROWS = 200_000
+
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """``left`` JOIN ``right`` USING ``keys`` (``how`` is "left" or "inner"), NULL keys spread over all tasks.
@@ -37,6 +42,19 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return dealt.join(matched, [*keys, _DEAL], how).select(*columns)
 
 
+def lookup_join(left: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = LOOKUP_ROWS) -> DataFrame:
+    """``left`` with the other columns of ``lookup``, which has one row per key; NULL where there is none.
+
+    The lookup table is stored and counted first. If it is small, ``left`` stays where
+    it is; otherwise both sides are shuffled on the keys.
+    """
+    ensure_checkpoint_dir(left.sparkSession)
+    lookup = lookup.checkpoint()
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return left.join(F.broadcast(lookup), list(keys), "left").select(*left.columns, *[c for c in lookup.columns if c not in keys])
+    return spread_join(left, lookup, keys)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over the cluster's parallelism when its scan yields fewer partitions.
 

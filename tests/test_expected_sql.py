@@ -21,6 +21,8 @@ from h2olake.plans import (
     reports_sql,
     storage,
     storage_sql,
+    surveillance,
+    surveillance_sql,
 )
 from h2olake.streaming import landing, measurements, streaming_sql
 from tests.compare import assert_same_rows
@@ -35,6 +37,7 @@ PAIRS = [
     (refresh, refresh_sql),
     (storage, storage_sql),
     (merge, merge_sql),
+    (surveillance, surveillance_sql),
     (landing, streaming_sql),
     (measurements, streaming_sql),
 ]
