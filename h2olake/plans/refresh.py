@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from h2olake.operators import gold
@@ -20,6 +20,7 @@ from h2olake.operators.feeds import (
     LINK_COLUMNS,
     RESULT_COLUMNS,
     SAMPLE_COLUMNS,
+    SOURCE_FILE,
     clean_links,
     clean_results,
     clean_samples,
@@ -31,7 +32,8 @@ from h2olake.plans import ingest
 from h2olake.plans.medallion import GOLD, GOLD_COMMENTS, SILVER, SILVER_COMMENTS
 from h2olake.plans.quality import VALIDATION_NAMESPACE, VALIDATION_TABLE, validate_summary_table
 from h2olake.sources.catalog import save_version, table_exists, table_property
-from h2olake.sources.tables import FEED_TABLES, LINKS, MEASUREMENTS, SAMPLES, read_with_all_columns, table_path
+from h2olake.sources.csv_files import read_feed_files
+from h2olake.sources.tables import ARCHIVE_MANIFEST, FEED_TABLES, read_same_columns, read_table, table_path
 
 BRONZE = "bronze"
 
@@ -89,13 +91,14 @@ def write_bronze(feeds: dict[str, DataFrame], mark: str | None = None) -> Tables
     }
 
 
-def landed_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The landed COM, PLV and RESULT tables of an input folder, by feed code.
+def landed_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The landed table of one feed. A file that lacks a column, or has another one, is rejected by name."""
+    return read_same_columns(spark, data_dir, FEED_TABLES[feed], FEED_COLUMNS[feed], optional=SOURCE_FILE)
 
-    A column that only some files have shows up too, so that a file with a
-    renamed column is rejected instead of losing that column's values.
-    """
-    return {feed: read_with_all_columns(spark, data_dir, name) for feed, name in (("COM", LINKS), ("PLV", SAMPLES), ("RESULT", MEASUREMENTS))}
+
+def landed_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The landed COM, PLV and RESULT tables of an input folder, by feed code."""
+    return {feed: landed_feed(spark, data_dir, feed) for feed in FEED_TABLES}
 
 
 def load_bronze_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +163,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     Computed by Spark from the file listing (file contents are not read), so
     it stays one small aggregate however many files there are.
     """
-    listing = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("path", "length", "modificationTime")
     row = listing.agg(
         F.count(F.lit(1)).alias("n"),
         F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
@@ -204,7 +207,7 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_bronze(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return write_bronze({feed: landed_feeds(spark, data_dir)[feed]})[BRONZE_TABLES[feed]]
+    return write_bronze({feed: landed_feed(spark, data_dir, feed)})[BRONZE_TABLES[feed]]
 
 
 def bronze_com_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +225,57 @@ def bronze_result_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_bronze(spark, data_dir, "RESULT")
 
 
-def load_bronze_from_landing(spark: SparkSession, zone_path: str) -> DataFrame:
-    """Stores the landed COM, PLV and RESULT files of a landing zone as bronze tables; returns row counts."""
-    feeds = {feed: ingest.landed_feed_rows(spark, zone_path, feed, FEED_COLUMNS[feed]) for feed in BRONZE_TABLES}
-    return row_counts(write_bronze(feeds))
+# From archives to bronze.
+
+
+def landed_file_feeds(spark: SparkSession, zone_path: str) -> dict[str, DataFrame]:
+    """The rows of a landing zone's CSV files by feed code, with ``source_file``; feeds without files are left out."""
+    found = {row.feed for row in ingest.landed_targets(spark, zone_path).select(F.substring_index("target", "/", 1).alias("feed")).distinct().collect()}
+    return {
+        feed: read_feed_files(spark, f"{zone_path}/{feed}", columns).withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+        for feed, columns in FEED_COLUMNS.items()
+        if feed in found
+    }
+
+
+def file_statistics(tables: Tables) -> DataFrame:
+    """Rows, filled fields and characters that each table got from each source file."""
+
+    def statistics(name: str, rows: DataFrame) -> DataFrame:
+        fields = [c for c in rows.columns if c != SOURCE_FILE]
+        lengths = [F.coalesce(F.char_length(c), F.lit(0)) for c in fields]
+        total = lambda parts: F.sum(reduce(Column.__add__, parts).cast("long"))
+        return rows.groupBy(F.lit(name).alias("table_name"), SOURCE_FILE).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            total([(n > 0).cast("int") for n in lengths]).alias("filled_fields"),
+            total(lengths).alias("characters"),
+        )
+
+    return reduce(DataFrame.unionByName, (statistics(name, rows) for name, rows in tables.items()))
+
+
+def load_archives(spark: SparkSession, manifest: DataFrame, zone_path: str) -> Tables:
+    """Lands the text files of the listed archives and stores the three feeds as bronze tables.
+
+    Bronze rows keep ``source_file``, the file they came from. A file whose header differs
+    from its feed's fails the load with its name. If no file is new and the tables
+    were built from this landing zone, they stay as they are.
+    """
+    ingest.land_archive_files(spark, manifest, zone_path)
+    mark = input_fingerprint(spark, [zone_path])
+    feeds = landed_file_feeds(spark, zone_path)
+    names = [BRONZE_TABLES[feed] for feed in feeds]
+    current = current_tables(spark, BRONZE, names, mark)
+    return current or {
+        name: store(rows, name, BRONZE, BRONZE_COMMENTS[feed], mark, "bronze") for name, (feed, rows) in zip(names, feeds.items())
+    }
+
+
+def archives_to_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turns the yearly ZIP archives of the manifest into the bronze tables; returns what each file brought.
+
+    ``archive_manifest`` must name archives on shared storage. The landing zone is kept
+    for this input folder, so a rerun lands only new files.
+    """
+    zone_path = ingest.landing_zone_path(spark, data_dir, "files")
+    return file_statistics(load_archives(spark, read_table(spark, data_dir, ARCHIVE_MANIFEST), zone_path))

@@ -7,8 +7,15 @@ Parquet scan, so a report that needs three columns reads three columns.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from h2olake.sources.files import open_file
+
 # Landed feed tables, by feed code.
 FEED_TABLES = {"COM": "network_links", "PLV": "sampling_records", "RESULT": "measurements"}
 
@@ -30,9 +37,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_with_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the input folder with the columns of every one of its files, not just the first one's."""
-    return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
+def read_same_columns(spark: SparkSession, data_dir: str, name: str, columns: list[str], optional: str | None = None) -> DataFrame:
+    """A table of the input folder; fails if one of its files has other columns, and names that file.
+
+    Spark would fill a missing column with NULL and pass over an additional one.
+    Column ``optional`` may be there or not. Only the files' footers are read for
+    this, on the executors.
+    """
+    table = read_table(spark, data_dir, name)
+    files = table.inputFiles()
+    if len(files) > 1:
+
+        def other_columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                found = [(path, [c for c in _columns(path) if c != optional]) for path in batch["path"]]
+                yield pd.DataFrame([(path, ", ".join(has)) for path, has in found if has != columns], columns=["path", "columns"])
+
+        paths = spark.createDataFrame([(path,) for path in files], "path string")
+        other = paths.repartition("path").mapInPandas(other_columns, "path string, columns string").orderBy("path").first()
+        if other:
+            raise ValueError(f"{other.path} has columns {other['columns']} instead of {', '.join(columns)}")
+    return table
+
+
+def _columns(path: str) -> list[str]:
+    with open_file(unquote(path)) as file:
+        return pq.read_schema(file).names
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

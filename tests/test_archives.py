@@ -1,9 +1,15 @@
 """Archive routing and landing rules, and a round trip through real ZIP files."""
 
+import csv
 import datetime
+import io
 import os
 import zipfile
 
+import pytest
+
+from h2olake.operators.feeds import LINK_COLUMNS, RESULT_COLUMNS, SAMPLE_COLUMNS
+from h2olake.plans import ingest, refresh
 from h2olake.sources import archives
 
 
@@ -42,99 +48,69 @@ def test_new_and_overwrite_landing(spark):
     assert again.count() == 0
 
 
-def test_zip_round_trip(spark, scratch):
-    folder = os.path.join(scratch, "zips")
-    os.makedirs(folder, exist_ok=True)
-    expected = {}
-    for year in (2016, 2017):
-        path = os.path.join(folder, f"dis_{year}.zip")
-        with zipfile.ZipFile(path, "w") as z:
-            for name, body in ((f"plv_{year}.txt", "a,b\n1,2\n"), (f"sub/com_{year}.txt", "c\n3\n"),
-                               ("doc/notice.pdf", "%PDF"), ("UPPER.TXT", "x")):
-                z.writestr(name, body)
-                if name.endswith(".txt"):
-                    expected[(str(year), name)] = body.encode()
-    manifest = spark.createDataFrame(
-        [(str(y), os.path.join(folder, f"dis_{y}.zip")) for y in (2016, 2017)] + [("2018", None)],
-        "year string, url string")
-    expanded = archives.expand_archives(archives.read_archives(spark, manifest))
-    got = {(r["archive_year"], r["member_path"]): bytes(r["content"]) for r in expanded.collect()}
-    assert got == expected
-
-
-def test_zip_to_bronze_rows(spark, scratch):
-    from h2olake.sources.csv_files import parse_landed_csv, read_csv_folder
-
-    folder = os.path.join(scratch, "zips-bronze")
-    csv_dir = os.path.join(scratch, "zips-bronze-csv")
-    os.makedirs(folder, exist_ok=True)
-    # Made-up feed files, with quotes, a comma, a line break and empty fields.
-    bodies = {
-        2016: 'cddept,referenceprel,conclusionprel\n33," P1 ","Eau ""conforme"", ok"\n2A,P2,\n',
-        2017: 'cddept,referenceprel,conclusionprel\n33,P3,"ligne1\nligne2"\n',
-    }
-    for year, body in bodies.items():
-        with zipfile.ZipFile(os.path.join(folder, f"dis_{year}.zip"), "w") as z:
-            z.writestr(f"dis_{year}/plv_{year}.txt", body)
-            z.writestr(f"dis_{year}/sub/plv_{2016}.txt", body)
-        os.makedirs(csv_dir, exist_ok=True)
-        with open(os.path.join(csv_dir, f"plv_{year}.txt"), "w", encoding="utf-8") as f:
-            f.write(body)
-    manifest = spark.createDataFrame([(str(y), os.path.join(folder, f"dis_{y}.zip")) for y in bodies],
-                                     "year string, url string")
-    files = archives.member_files(archives.expand_archives(archives.read_archives(spark, manifest)))
-    landed = spark.createDataFrame([], "target string, landed_year string")
-    fresh = archives.new_member_files(files, landed)
-    got = {r["target"]: (r["landed_year"], r["member_path"]) for r in fresh.collect()}
-    assert got == {"PLV/plv_2016.txt": ("2016", "dis_2016/plv_2016.txt"),
-                   "PLV/plv_2017.txt": ("2017", "dis_2017/plv_2017.txt")}
-    columns = ["cddept", "referenceprel", "conclusionprel"]
-    parsed = parse_landed_csv(fresh, columns)
-    direct = read_csv_folder(spark, csv_dir, expected_columns=columns)
-    assert sorted(tuple(r)[:3] for r in parsed.collect()) == sorted(tuple(r) for r in direct.collect())
-    assert {r["source_file"] for r in parsed.collect()} == {"plv_2016.txt", "plv_2017.txt"}
-
-
-def test_landed_csv_with_a_different_header_fails(spark):
-    import pytest
-
-    from h2olake.sources.csv_files import parse_landed_csv
-
-    bad = spark.createDataFrame([("PLV/x.txt", bytearray(b"b,a\n1,2\n"))], "target string, content binary")
-    with pytest.raises(Exception):
-        parse_landed_csv(bad, ["a", "b"]).collect()
-
-
-def test_archives_to_bronze_tables(spark, scratch):
-    from h2olake.operators.feeds import LINK_COLUMNS, RESULT_COLUMNS, SAMPLE_COLUMNS
-    from h2olake.plans import ingest, refresh
-
-    folder = os.path.join(scratch, "zips-full")
-    os.makedirs(folder, exist_ok=True)
+# Made-up feed files, with quotes, commas, line breaks, spaces and empty fields.
+FEED_FILES = {
+    "com_udi_2020.txt": (LINK_COLUMNS, [["33001", " Évreux ", "-", "33000001", "N", "2020-01-01"]]),
+    "plv_2020.txt": (SAMPLE_COLUMNS, [["33", 'said "ok", then\nleft'] + ["x"] * 14, ["34", ""] + ["y"] * 14]),
+    "resultats_2020.txt": (RESULT_COLUMNS, [["33"] + ["1,5"] * 16] * 2),
+}
+
 
-    def body(columns, rows):
-        return ",".join(columns) + "\n" + "".join(",".join(r) + "\n" for r in rows)
-
-    with zipfile.ZipFile(os.path.join(folder, "dis_2020.zip"), "w") as z:
-        z.writestr("com_udi_2020.txt", body(LINK_COLUMNS, [["33001", "A", "-", "33000001", "N", "2020-01-01"]]))
-        z.writestr("plv_2020.txt", body(SAMPLE_COLUMNS, [["33"] + ["x"] * 15, ["34"] + ["y"] * 15]))
-        z.writestr("resultats_2020.txt", body(RESULT_COLUMNS, [["33"] + ["1"] * 16]))
-        z.writestr("LisezMoi.txt", "notes\n")
-    manifest = spark.createDataFrame([("2020", os.path.join(folder, "dis_2020.zip"))], "year string, url string")
-    zone = os.path.join(scratch, "zone-full")
-    first = ingest.land_archive_files(spark, manifest, zone)
-    assert {r["target"] for r in first.collect()} == {
-        "COM/com_udi_2020.txt", "PLV/plv_2020.txt", "RESULT/resultats_2020.txt", "AUTRES/LisezMoi.txt"}
+def write_archive(folder, year, files):
+    os.makedirs(folder, exist_ok=True)
+    with zipfile.ZipFile(os.path.join(folder, f"dis_{year}.zip"), "w", zipfile.ZIP_DEFLATED) as z:
+        for name, body in files.items():
+            if not isinstance(body, str):
+                text = io.StringIO()
+                csv.writer(text, lineterminator="\n").writerows([body[0], *body[1]])
+                body = text.getvalue()
+            z.writestr(name, body)
+    return str(year), os.path.join(folder, f"dis_{year}.zip")
+
+
+def input_folder(spark, folder, archives_written):
+    path = f"{folder}/archive_manifest.parquet"
+    spark.createDataFrame([*archives_written, ("2018", None)], "year string, url string").write.mode("overwrite").parquet(path)
+    return str(folder)
+
+
+def test_archives_become_bronze_tables(spark, tmp_path):
+    files = {f"d/{name}": body for name, body in FEED_FILES.items()} | {"LisezMoi.txt": "notes", "notice.pdf": "%PDF"}
+    written = [write_archive(tmp_path, 2020, files), write_archive(tmp_path, 2021, {"plv_2020.txt": "ignored: 2020 came first"})]
+    data = input_folder(spark, tmp_path, written)
+    got = {tuple(r) for r in refresh.archives_to_bronze_job(spark, data).collect()}
+    assert got == {
+        ("bronze_com", "com_udi_2020.txt", 1, 6, 33), ("bronze_plv", "plv_2020.txt", 2, 31, 52), ("bronze_result", "resultats_2020.txt", 2, 34, 100)}
+    samples = {r.cddept: r.cdreseau for r in spark.table("bronze.bronze_plv").collect()}
+    assert samples == {"33": 'said "ok", then\nleft', "34": None}
+
+    before = {name: spark.table(f"bronze.{name}").inputFiles() for name in refresh.BRONZE_TABLES.values()}
+    assert {tuple(r) for r in refresh.archives_to_bronze_job(spark, data).collect()} == got
+    assert {name: spark.table(f"bronze.{name}").inputFiles() for name in before} == before
+
+    more = write_archive(tmp_path, 2022, {"plv_2022.txt": (SAMPLE_COLUMNS, [["35"] * 16])})
+    added = {tuple(r) for r in refresh.archives_to_bronze_job(spark, input_folder(spark, tmp_path, [*written, more])).collect()} - got
+    assert added == {("bronze_plv", "plv_2022.txt", 1, 16, 32)}
+
+
+@pytest.mark.parametrize("header", [SAMPLE_COLUMNS[:-1], [*SAMPLE_COLUMNS[1::-1], *SAMPLE_COLUMNS[2:]], [*SAMPLE_COLUMNS, "more"]])
+def test_archive_file_with_another_header_is_rejected_by_name(spark, tmp_path, header):
+    files = {**FEED_FILES, "plv_bad.txt": (header, [["33"] * len(header)])}
+    with pytest.raises(Exception, match="plv_bad.txt"):
+        refresh.archives_to_bronze_job(spark, input_folder(spark, tmp_path, [write_archive(tmp_path, 2020, files)]))
+
+
+def test_only_new_members_are_extracted(spark, tmp_path):
+    zone = f"{tmp_path}/zone"
+    manifest = spark.createDataFrame([write_archive(tmp_path, 2019, {"plv_a.txt": "x" * 9_000_000, "sub/": ""})], "year string, url string")
+    assert [tuple(r) for r in ingest.land_archive_files(spark, manifest, zone).collect()] == [("PLV/plv_a.txt", "2019", "plv_a.txt")]
+    assert os.path.getsize(f"{zone}/PLV/plv_a.txt") == 9_000_000
     assert ingest.land_archive_files(spark, manifest, zone).count() == 0
-    counts = {r["table_name"]: r["row_count"] for r in refresh.load_bronze_from_landing(spark, zone).collect()}
-    assert counts == {"bronze_com": 1, "bronze_plv": 2, "bronze_result": 1}
 
 
 def test_landing_jobs_rerun_lands_nothing(spark, small_dir, scratch):
     import shutil
 
-    from h2olake.plans import ingest
-
     # A folder of its own, so this test's landing state stays apart from other tests'.
     data = os.path.join(scratch, "landing-rerun")
     os.makedirs(data, exist_ok=True)
@@ -147,35 +123,3 @@ def test_landing_jobs_rerun_lands_nothing(spark, small_dir, scratch):
     assert sorted(r["target"] for r in first) == sorted(r["target"] for r in second)
     assert ingest.land_new_files_job(spark, data).count() > 0
     assert ingest.land_new_files_job(spark, data).count() == 0
-
-
-def test_reading_by_path_matches_reading_whole_archives(spark, scratch):
-    folder = os.path.join(scratch, "zips-by-path")
-    os.makedirs(folder, exist_ok=True)
-    for year in (2018, 2019):
-        with zipfile.ZipFile(os.path.join(folder, f"dis_{year}.zip"), "w", zipfile.ZIP_DEFLATED) as z:
-            z.writestr(f"plv_{year}.txt", "a\n" * 1000)
-            z.writestr("sub/resultats.txt", f"r{year}\n")
-            z.writestr("doc/notice.pdf", "%PDF")
-            z.writestr("empty/", "")
-    manifest = spark.createDataFrame([(str(y), os.path.join(folder, f"dis_{y}.zip")) for y in (2018, 2019)],
-                                     "year string, url string")
-    listing = archives.list_archive_members(manifest)
-    assert listing.count() == 6
-    text = listing.where(listing.member_path.endswith(".txt"))
-    by_path = {(r["archive_year"], r["member_path"]): bytes(r["content"])
-               for r in archives.read_member_contents(text).collect()}
-    whole = {(r["archive_year"], r["member_path"]): bytes(r["content"])
-             for r in archives.expand_archives(archives.read_archives(spark, manifest)).collect()}
-    assert by_path == whole
-
-
-def test_landed_csv_is_parsed_in_batches(spark):
-    from h2olake.sources import csv_files
-
-    body = "a,b\n" + "".join(f"{i},x{i}\n" for i in range(25)) + '"q,1","multi\nline"\n'
-    landed = spark.createDataFrame([("PLV/big.txt", bytearray(body.encode()))], "target string, content binary")
-    parse = csv_files._parse_members(["a", "b"], ",", "utf-8", batch_rows=10)
-    batches = list(parse(iter([landed.toPandas()])))
-    assert [len(b) for b in batches] == [10, 10, 6]
-    assert batches[-1].iloc[-1].tolist() == ["q,1", "multi\nline", "big.txt"]

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from h2olake.operators.feeds import SAMPLE_COLUMNS
 from h2olake.plans import refresh, reports
 
 
@@ -36,6 +37,16 @@ def test_file_with_a_renamed_column_is_rejected(spark, scratch, small_dir):
         refresh.load_bronze_feeds_job(spark, folder)
 
 
+def test_file_that_lacks_a_column_is_rejected_by_name(spark, tmp_path):
+    spark.createDataFrame([("33",) * 16], SAMPLE_COLUMNS).coalesce(1).write.parquet(f"{tmp_path}/sampling_records.parquet")
+    first = set(os.listdir(f"{tmp_path}/sampling_records.parquet"))
+    assert refresh.bronze_plv_job(spark, str(tmp_path)).count() == 1
+    spark.createDataFrame([("34",) * 15], SAMPLE_COLUMNS[1:]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/sampling_records.parquet")
+    (added,) = (f for f in set(os.listdir(f"{tmp_path}/sampling_records.parquet")) - first if f.startswith("part-"))
+    with pytest.raises(ValueError, match=added):
+        refresh.bronze_plv_job(spark, str(tmp_path))
+
+
 def test_readable_measurements_are_passed_on(spark, small_dir):
     given = spark.read.parquet(os.path.join(small_dir, "measurements.parquet"))
     quarantined = reports.quarantine_unparsed_rows_job(spark, small_dir).count()
