@@ -161,6 +161,24 @@ def unexpected_examples(df: DataFrame, suite=SAMPLE_SUMMARY_SUITE, limit: int =
     return grouped.select("rule_no", F.size("examples").alias("example_count"), "examples")
 
 
+def broken_rules(suite=SAMPLE_SUMMARY_SUITE) -> Column:
+    """The numbers of the rules that do not accept a row, in order; empty for a sound row."""
+    broken = [F.when(unexpected(r), F.lit(r.rule_no)) for r in sorted(suite, key=lambda r: r.rule_no)]
+    return F.array_compact(F.array(*broken))
+
+
+def with_details(results: DataFrame, df: DataFrame, suite=SAMPLE_SUMMARY_SUITE) -> DataFrame:
+    """One row per rule of ``results``, with the rule's bounds or pattern and examples of offending values in ``df``.
+
+    ``examples`` is NULL for rules that hold, or that only NULLs break.
+    """
+    number = lambda value: None if value is None else float(value)
+    rules = [(r.rule_no, number(r.min_value), number(r.max_value), r.regex) for r in suite]
+    bounds = df.sparkSession.createDataFrame(rules, "rule_no int, min_value double, max_value double, regex string")
+    examples = unexpected_examples(df, suite).select("rule_no", "examples")
+    return results.drop("min_value", "max_value").join(F.broadcast(bounds), "rule_no").join(examples, "rule_no", "left")
+
+
 def summarize(results: DataFrame) -> DataFrame:
     """One row: overall success and counts of rules evaluated, passed and failed."""
     agg = results.agg(

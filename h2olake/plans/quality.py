@@ -7,9 +7,11 @@ never raises on failure, it reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from h2olake.operators import gold, quality
 from h2olake.plans.layers import WaterLayers
+from h2olake.session import ensure_checkpoint_dir
 from h2olake.sources.catalog import save_version
 
 RULE_COLUMNS = [
@@ -71,15 +73,44 @@ def validation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_summary_table(summary: DataFrame, properties: dict[str, str] | None = None) -> DataFrame:
-    """Validates a summary, stores the per-rule report and returns the stored rows."""
+    """Validates a stored summary and stores the per-rule report; returns it without bounds and examples."""
     report = quality.report(quality.validate(summary))
     comment = "Data-quality results of the sample summary report"
-    return save_version(report, VALIDATION_TABLE, VALIDATION_NAMESPACE, comment=comment, properties=properties)[1]
+    detailed = quality.with_details(report, summary)
+    return save_version(detailed, VALIDATION_TABLE, VALIDATION_NAMESPACE, comment=comment, properties=properties)[1].select(report.columns)
+
+
+def computed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample summary, computed once and kept: a row per commune and year."""
+    ensure_checkpoint_dir(spark)
+    return sample_summary(spark, data_dir).checkpoint()
 
 
 def validate_sample_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-rule report with the suite status, stored as a table; failures are reported, not raised."""
-    return validate_summary_table(sample_summary(spark, data_dir))
+    """Per-rule report with the suite status; failures are reported, not raised.
+
+    The stored table also has the bounds of each rule and examples of offending values.
+    """
+    return validate_summary_table(computed_summary(spark, data_dir))
+
+
+def publish_validated_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the summary rows that pass all rules; returns the others with the rules they break.
+
+    Stores ``published_sample_summary``, ``quarantined_sample_summary`` and, per rule, its
+    bounds, counts and examples in ``published_summary_rules``.
+    """
+    summary = computed_summary(spark, data_dir)
+    checked = summary.withColumn("broken_rules", quality.broken_rules())
+    sound = F.size("broken_rules") == 0
+    for name, rows, comment in (
+        ("published_sample_summary", checked.where(sound).drop("broken_rules"), "Sample summary rows that pass the data-quality rules"),
+        ("published_summary_rules", quality.with_details(quality.validate(summary), summary), "Data-quality rules of the published sample summary"),
+    ):
+        save_version(rows, name, VALIDATION_NAMESPACE, comment=comment)
+    comment = "Sample summary rows held back, with the rules they break"
+    held_back = save_version(checked.where(~sound), "quarantined_sample_summary", VALIDATION_NAMESPACE, comment=comment)[1]
+    return held_back.select(*gold.COMMUNE, "year", "broken_rules")
 
 
 def validation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,20 @@ SELECT rule_no, CAST(count(*) AS INTEGER) AS example_count, list_sort(list(value
 FROM bounded WHERE n <= 20 GROUP BY rule_no"""
 
 VALIDATION_REPORT = VALIDATE_SAMPLE_SUMMARY
+
+_COMMUNE_CODE = "regexp_full_match(inseecommuneprinc, '(?:[0-9]{2}|2A|2B)[0-9]{3}')"
+
+PUBLISH_VALIDATED_SUMMARY = f"""WITH {_SUMMARY_CTE},
+checked AS (
+  SELECT inseecommuneprinc, nomcommuneprinc, year, list_filter([
+    CASE WHEN year < 2016 OR year > 2025 THEN 1 END,
+    CASE WHEN inseecommuneprinc IS NULL THEN 2 END,
+    CASE WHEN NOT {_COMMUNE_CODE} THEN 3 END,
+    CASE WHEN nomcommuneprinc IS NULL THEN 4 END,
+    CASE WHEN regexp_full_match(nomcommuneprinc, '[ \\t\\n\\x0B\\f\\r]*') THEN 5 END,
+    CASE WHEN year < 2016 OR year > 2025 THEN 6 END,
+    CASE WHEN total_samples IS NULL THEN 7 END,
+    CASE WHEN compliance_rate < 0 OR compliance_rate > 1 THEN 8 END], lambda r: r IS NOT NULL) AS broken_rules
+  FROM summary
+)
+SELECT * FROM checked WHERE len(broken_rules) > 0"""

@@ -13,11 +13,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from h2olake.sources.files import locate
+
 DEFAULT_FORMAT = "parquet"
 
 # Two jobs of one application must not switch the same table at once.
 _SWITCH = threading.Lock()
 
+# Folders of the versions that this application wrote, by table.
+_WRITTEN: dict[str, list[str]] = {}
+
 
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -47,8 +52,9 @@ def save_table(
 
     Every version is written to a folder of its own, then the table switches to
     it. Jobs that still read the version before keep their files, and a failed
-    write leaves the table as it was. Replaced versions stay on disk until
-    someone removes them.
+    write leaves the table as it was. Where the columns stay the same the switch is
+    one step, and the table can be read at any moment. Replaced versions stay on disk
+    until ``remove_replaced_versions`` or someone else removes them.
     ``bucket_by`` = (buckets, column) stores the table hash-bucketed on that
     column, so later joins on it read the table without shuffling it.
     """
@@ -79,16 +85,66 @@ def save_version(
         buckets, column = bucket_by
         writer = writer.bucketBy(buckets, column).sortBy(column)
     writer.saveAsTable(fresh)
+    written = spark.read.format(fmt).schema(spark.table(fresh).schema).load(path)
+    with _SWITCH:
+        _WRITTEN.setdefault(full, []).append(path)
+        if not partition_by and table_exists(spark, full) and _same_layout(spark, full, fresh):
+            # Outdated properties go first: none may vouch for the new rows.
+            outdated = _properties(spark, full)
+            if outdated:
+                spark.sql(f"ALTER TABLE {full} UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(_quote, outdated))})")
+            spark.sql(f"ALTER TABLE {full} SET LOCATION {_quote(path)}")
+            spark.sql(f"DROP TABLE {fresh}")  # only the name: files of a table with a path stay
+            _describe(spark, full, comment, properties)
+            spark.catalog.refreshTable(full)
+        else:
+            _describe(spark, fresh, comment, properties)
+            spark.sql(f"DROP TABLE IF EXISTS {full}")
+            spark.sql(f"ALTER TABLE {fresh} RENAME TO {full}")
+    return full, written
+
+
+def _describe(spark: SparkSession, table: str, comment: str | None, properties: Mapping[str, str] | None) -> None:
     if comment is not None:
-        spark.sql(f"COMMENT ON TABLE {fresh} IS {_quote(comment)}")
+        spark.sql(f"COMMENT ON TABLE {table} IS {_quote(comment)}")
     if properties:
         props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items())
-        spark.sql(f"ALTER TABLE {fresh} SET TBLPROPERTIES ({props})")
-    written = spark.read.format(fmt).schema(spark.table(fresh).schema).load(path)
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
+
+
+def _properties(spark: SparkSession, table: str) -> list[str]:
+    """The names of the properties that someone gave the table."""
+    known = ("transient", "spark.", "comment", "numFiles", "totalSize")
+    return [r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if not r["key"].startswith(known)]
+
+
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
+def _same_layout(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two tables have the same columns, format and buckets, and no partitions."""
+    kept = ("Provider", "Num Buckets", "Bucket Columns", "Sort Columns", "# Partition Information")
+    layouts = [[_details(spark, t).get(k) for k in kept] + [spark.table(t).schema.simpleString()] for t in (one, other)]
+    return layouts[0] == layouts[1] and layouts[0][-2] is None
+
+
+def remove_replaced_versions(spark: SparkSession, name: str, namespace: str | None = None) -> int:
+    """Deletes the files of replaced versions of a table; returns how many versions went.
+
+    Only versions that this application wrote itself are deleted, never the one the
+    table shows. Call it when no job still reads an earlier version.
+    """
+    full = qualified(name, namespace)
     with _SWITCH:
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.sql(f"ALTER TABLE {fresh} RENAME TO {full}")
-    return full, written
+        versions = _WRITTEN.get(full, [])
+        current = _details(spark, full).get("Location", "").rstrip("/").rsplit("/", 1)[-1]
+        replaced = [path for path in versions if path.rsplit("/", 1)[-1] != current]
+        for path in replaced:
+            filesystem, place = locate(path)
+            filesystem.delete_dir(place)
+            versions.remove(path)
+    return len(replaced)
 
 
 def _table_location(spark: SparkSession, full: str) -> str:

@@ -2,7 +2,7 @@
 
 import os
 
-from h2olake.sources.catalog import save_table, table_comment, table_property
+from h2olake.sources.catalog import remove_replaced_versions, save_table, table_comment, table_property
 
 
 def test_save_twice_keeps_one_copy(spark):
@@ -28,3 +28,31 @@ def test_folder_left_by_an_earlier_application(spark):
     assert os.path.isdir(stale)
     save_table(df.union(df), "report", "leftover")
     assert spark.table(full).count() == 4
+
+
+def test_switch_keeps_the_table_and_drops_old_properties(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "a")], "n int, s string")
+    full = save_table(df, "switched", "catalog_test", properties={"input": "first", "quality": "bronze"})
+    statements = []
+    run = spark.sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: statements.append(text) or run(text, *a, **k))
+    save_table(df.union(df), "switched", "catalog_test", comment="new", properties={"quality": "silver"})
+    assert not any(t.startswith("DROP") and t.split()[-1] == full for t in statements)
+    monkeypatch.undo()
+    assert spark.table(full).count() == 2 and table_comment(spark, full) == "new"
+    assert table_property(spark, full, "input") is None and table_property(spark, full, "quality") == "silver"
+    save_table(df.select("n"), "switched", "catalog_test")
+    assert spark.table(full).columns == ["n"]
+
+
+def test_replaced_versions_can_be_removed(spark):
+    tables = [spark.range(n).coalesce(1) for n in (1, 2, 3)]
+    for df in tables:
+        full = save_table(df, "versions", "catalog_test")
+    (file,) = spark.table(full).inputFiles()
+    folder = os.path.dirname(os.path.dirname(file.removeprefix("file://")))
+    versions = lambda: [f for f in os.listdir(folder) if f.startswith("versions-")]
+    assert len(versions()) == 3
+    assert remove_replaced_versions(spark, "versions", "catalog_test") == 2
+    assert len(versions()) == 1 and spark.table(full).count() == 3
+    assert remove_replaced_versions(spark, "versions", "catalog_test") == 0

@@ -71,3 +71,27 @@ def test_suite_counts_come_from_one_scan(spark, scratch):
                           "compliance_rate double").write.parquet(path)
     plan = quality.validate(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan parquet") == 1
+
+
+def test_rows_are_split_by_the_rules_they_break(spark):
+    columns = "inseecommuneprinc string, nomcommuneprinc string, year int, total_samples long, compliance_rate double"
+    df = spark.createDataFrame(
+        [("33001", "A", 2020, 1, 0.5), (None, "B", 2015, 1, None), ("33X", " ", 2016, None, 1.5), ("2B004", None, None, 0, 0.0)], columns)
+    rules = quality.broken_rules()
+    assert [r[0] for r in df.select(rules).collect()] == [[], [1, 2, 6], [3, 5, 7, 8], [4]]
+    details = by_rule(quality.with_details(quality.validate(df), df))
+    assert len(details) == 8 and details[1]["examples"] == ["2015"] and details[1]["min_value"] == 2016.0
+    assert details[3]["examples"] == ["33X"] and details[3]["regex"].startswith("^") and details[2]["examples"] is None
+
+
+def test_published_and_held_back_rows_are_the_whole_summary(spark, odd_dir):
+    from h2olake.plans import quality as jobs
+
+    held_back = jobs.publish_validated_summary_job(spark, odd_dir).collect()
+    published, rules = spark.table("gold.published_sample_summary"), by_rule(spark.table("gold.published_summary_rules"))
+    assert published.count() + len(held_back) == rules[1]["element_count"]
+    for n, rule in rules.items():
+        assert sum(n in r["broken_rules"] for r in held_back) == rule["unexpected_count"]
+    jobs.validate_sample_summary_job(spark, odd_dir)
+    stored = by_rule(spark.table("gold.validation_results"))
+    assert stored[3]["examples"] and stored[8]["max_value"] == 1.0
