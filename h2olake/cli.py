@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import argparse
 
-from h2olake.plans import ingest, medallion, merge, network, quality, refresh, reports, storage, surveillance
+from h2olake.plans import ingest, medallion, merge, network, quality, refresh, reports, shipments, storage, surveillance
 from h2olake.session import build_session
 from h2olake.streaming import landing, measurements
 
-JOB_MODULES = (medallion, reports, quality, ingest, refresh, storage, merge, network, surveillance, landing, measurements)
+JOB_MODULES = (medallion, reports, quality, ingest, refresh, storage, merge, shipments, network, surveillance, landing, measurements)
 
 
 def jobs() -> dict:

@@ -5,26 +5,31 @@ whole row, and is bucketed on that hash. A merge cleans the new files, keeps
 only rows not already stored and appends them, so rerunning a merge changes
 nothing. The anti-join matches on the hash and confirms with a NULL-safe
 comparison of every column: because the store is bucketed on the hash, only
-the new rows are shuffled, never the store. The gold reports built on
-measurements are then recomputed for the sampling years the new rows touch,
-replacing only those years' partitions.
+the new rows are shuffled, never the store. The tables built on measurements are
+then recomputed for what the new rows can change, and keep their other rows.
 """
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from h2olake.functions.text import sample_year
 from h2olake.operators import gold
-from h2olake.operators.feeds import RESULT_COLUMNS, clean_results, enrich_results
+from h2olake.operators.feeds import RESULT_COLUMNS, SAMPLE_KEY, clean_results, enrich_results
 from h2olake.plans.layers import WaterLayers
+from h2olake.plans.medallion import GOLD, GOLD_COMMENTS, SILVER, SILVER_COMMENTS, publish_gold
+from h2olake.plans.refresh import store_silver
 from h2olake.session import ensure_checkpoint_dir
-from h2olake.sources.catalog import save_table
+from h2olake.sources.catalog import save_table, table_exists, table_property
 
 STORE_NAMESPACE = "silver"
 STORE_TABLE = "clean_results"
-YEARLY_NAMESPACE = "gold"
+# Table property that names the state of the store a table was built from.
+STORE_MARK = "store"
 
 # The file year is written after this prefix in measurement file names.
 RESULT_FILE_PREFIX = "resultats_"
@@ -82,51 +87,95 @@ def merge_results(spark: SparkSession, store: str, landed_rows: DataFrame) -> Da
     return fresh.select(*RESULT_COLUMNS)
 
 
-def _overwrite_partitions(rows: DataFrame, full: str) -> None:
-    """Replaces only the partitions of table ``full`` that ``rows`` fall in.
+# Reports and tables built on measurements, with the columns that tell which of their rows a new measurement can change.
+YEAR = ["year"]
+MEASURED_TABLES = {
+    "silver_result": (lambda results: results, YEAR),
+    "gold_param_stats": (gold.param_stats, YEAR),
+    "gold_non_compliance_events": (gold.non_compliance_events, YEAR),
+    "gold_trend_parametre": (gold.trend_series, YEAR),
+    "gold_latest_status": (gold.latest_status, gold.LATEST_KEY),
+}
 
-    ``insertInto`` follows the session's partition overwrite mode, so the
-    session is switched to dynamic mode for this one insert and then restored.
-    """
-    spark = rows.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        rows.write.insertInto(full, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
 
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows if "year" in rows.columns else rows.withColumn("year", sample_year("dateprel"))
 
-def recompute_years(spark: SparkSession, data_dir: str, store: str, fresh: DataFrame) -> None:
-    """Rewrites the measurement-based gold reports for the sampling years of ``fresh`` rows."""
-    layers = WaterLayers(spark, data_dir)
-    enriched = enrich_results(stored_results(spark, store), layers.enriched_samples)
-    touched = (
-        enrich_results(fresh, layers.enriched_samples)
-        .select(sample_year("dateprel").alias("year"))
-        .distinct()
-    )
-    # At most one row per calendar year.
-    years = F.broadcast(touched)
-    for name, report in (
-        ("gold_param_stats_by_year", gold.param_stats(enriched)),
-        ("gold_alerts_by_year", gold.alerts(gold.non_compliance_events(enriched))),
-    ):
-        full = f"{YEARLY_NAMESPACE}.{name}"
-        part = report.join(years, report["year"].eqNullSafe(years["year"]), "left_semi")
-        if spark.catalog.tableExists(full):
-            _overwrite_partitions(part.select(*spark.table(full).columns), full)
+
+def _same_group(rows: DataFrame, groups: DataFrame, keys: list[str]) -> Column:
+    return reduce(Column.__and__, (rows[k].eqNullSafe(groups[k]) for k in keys))
+
+
+def affected_results(results: DataFrame, samples: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """The enriched measurements that fall in ``groups``.
+
+    Samples are narrowed down first, so measurements meet only samples of these groups.
+    Those without a sample belong to the group of NULLs and are looked up only for it.
+    """
+    dated = _with_year(samples)
+    chosen = dated.join(groups, _same_group(dated, groups, keys), "left_semi").select(*samples.columns)
+    enriched = [*results.columns, *[c for c in samples.columns if c not in SAMPLE_KEY]]
+    found = results.join(chosen, SAMPLE_KEY).select(*enriched)
+    if groups.where(" AND ".join(f"{k} IS NULL" for k in keys)).isEmpty():
+        return found
+    alone = results.join(samples.select(*SAMPLE_KEY).distinct(), SAMPLE_KEY, "left_anti")
+    return found.unionByName(alone, allowMissingColumns=True)
+
+
+def update_measured_tables(spark: SparkSession, store: str, samples: DataFrame, fresh: DataFrame, mark_before: str) -> None:
+    """Brings silver_result and the gold reports on measurements up to the state of table ``store``.
+
+    ``fresh`` are the measurements just inserted and ``samples`` the stored enriched
+    samples. A table that was built from the store as it was before (``mark_before``)
+    keeps its other rows; only the years, or for the latest status the communes and
+    networks, of the new rows are recomputed. Any other table is built anew, also after a
+    stop halfway.
+    """
+    mark = store_mark(spark, store)
+    results = stored_results(spark, store)
+    changed = _with_year(enrich_results(fresh, samples)).select(*YEAR, *gold.LATEST_KEY).distinct().checkpoint()
+    for name, (report, keys) in MEASURED_TABLES.items():
+        namespace, comments, quality = (SILVER, SILVER_COMMENTS, "silver") if name in SILVER_COMMENTS else (GOLD, GOLD_COMMENTS, None)
+        full = f"{namespace}.{name}"
+        built_from = table_property(spark, full, STORE_MARK) if table_exists(spark, full) else None
+        if built_from == mark:
+            continue
+        if built_from == mark_before:
+            groups = changed.select(*keys).distinct()
+            stored = spark.table(full)
+            kept = _with_year(stored) if keys == YEAR else stored
+            kept = kept.join(groups, _same_group(kept, groups, keys), "left_anti").select(*stored.columns)
+            rows = kept.unionByName(report(affected_results(results, samples, groups, keys)))
         else:
-            save_table(report, name, YEARLY_NAMESPACE, comment="Yearly partitions of the gold report",
-                       partition_by=["year"])
+            rows = report(enrich_results(results, samples))
+        properties = {STORE_MARK: mark} | ({"quality": quality} if quality else {})
+        save_table(rows, name, namespace, comment=comments[name], properties=properties)
+    publish_gold(gold.alerts(spark.table("gold.gold_non_compliance_events")), "gold_alerts")
+
+
+def store_mark(spark: SparkSession, store: str) -> str:
+    """A digest of the store's files: it changes with every insert."""
+    files = sorted(spark.table(store).inputFiles())
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()
+
+
+def merge_year(spark: SparkSession, store: str, samples: DataFrame, landed_rows: DataFrame) -> None:
+    """Inserts newly shipped measurements into the store and updates the tables built on it."""
+    before = store_mark(spark, store)
+    fresh = merge_results(spark, store, landed_rows)
+    spark.catalog.refreshTable(store)
+    update_measured_tables(spark, store, samples, fresh, before)
 
 
 def merge_new_year_results_job(spark: SparkSession, data_dir: str, new_year: int = 2025) -> DataFrame:
-    """Stores the results shipped before ``new_year``, merges that year's files, and returns the store."""
-    landed = WaterLayers(spark, data_dir).landed_results
+    """Stores the results shipped before ``new_year``, merges that year's files, and returns the store.
+
+    Afterwards the silver and gold tables are those of all measurements in the store.
+    """
+    layers = WaterLayers(spark, data_dir)
     is_new = F.coalesce(file_year() == F.lit(new_year), F.lit(False))
-    store = store_results(clean_results(landed.where(~is_new)).select(*RESULT_COLUMNS))
-    fresh = merge_results(spark, store, landed.where(is_new))
-    recompute_years(spark, data_dir, store, fresh)
+    samples = store_silver(layers.links, layers.samples, None)["silver_plv"]
+    publish_gold(gold.sample_summary(samples), "gold_sample_summary")
+    store = store_results(clean_results(layers.landed_results.where(~is_new)).select(*RESULT_COLUMNS))
+    merge_year(spark, store, samples, layers.landed_results.where(is_new))
     return stored_results(spark, store)

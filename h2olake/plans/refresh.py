@@ -110,15 +110,25 @@ def load_bronze_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_silver(links: DataFrame, samples: DataFrame, results: DataFrame, mark: str | None = None) -> Tables:
-    """Stores silver_com, then silver_plv from the stored links, then silver_result from the stored samples."""
+    """Cleans the three feeds and stores the silver tables."""
+    return store_silver(
+        clean_links(links).select(*LINK_COLUMNS), clean_samples(samples).select(*SAMPLE_COLUMNS), clean_results(results).select(*RESULT_COLUMNS), mark
+    )
+
+
+def store_silver(links: DataFrame, samples: DataFrame, results: DataFrame | None, mark: str | None = None) -> Tables:
+    """Stores silver_com, then silver_plv from the stored links, then silver_result from the stored samples.
+
+    The feeds are distinct cleaned rows. Without ``results``, only the first two are stored.
+    """
 
     def publish(df: DataFrame, name: str) -> DataFrame:
         return store(df, name, SILVER, SILVER_COMMENTS[name], mark, "silver")
 
-    com = publish(clean_links(links).select(*LINK_COLUMNS), "silver_com")
-    plv = publish(enrich_samples(clean_samples(samples).select(*SAMPLE_COLUMNS), com), "silver_plv")
-    result = publish(enrich_results(clean_results(results).select(*RESULT_COLUMNS), plv), "silver_result")
-    return {"silver_com": com, "silver_plv": plv, "silver_result": result}
+    com = publish(links, "silver_com")
+    plv = publish(enrich_samples(samples, com), "silver_plv")
+    tables = {"silver_com": com, "silver_plv": plv}
+    return tables if results is None else tables | {"silver_result": publish(enrich_results(results, plv), "silver_result")}
 
 
 def refresh_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ from h2olake.plans import (
     refresh_sql,
     reports,
     reports_sql,
+    shipments,
+    shipments_sql,
     storage,
     storage_sql,
     surveillance,
@@ -37,6 +39,7 @@ PAIRS = [
     (refresh, refresh_sql),
     (storage, storage_sql),
     (merge, merge_sql),
+    (shipments, shipments_sql),
     (surveillance, surveillance_sql),
     (landing, streaming_sql),
     (measurements, streaming_sql),

@@ -2,9 +2,12 @@
 
 from collections import Counter
 
-from h2olake.operators.feeds import RESULT_COLUMNS, clean_results
-from h2olake.plans import merge
-from tests.compare import canon_rows
+from h2olake.operators.feeds import LINK_COLUMNS, RESULT_COLUMNS, clean_results
+from h2olake.plans import merge, shipments
+from h2olake.plans.layers import WaterLayers
+from h2olake.plans.shipments_sql import TABLE_QUERIES, without_year
+from tests.compare import canon_rows, duck_rows
+from tests.conftest import WATER_TABLES
 
 
 def landed(spark, rows):
@@ -32,18 +35,53 @@ def test_merge_inserts_only_absent_rows(spark):
     assert set(k[1] for k in final) == set(k[1] for k in whole)
 
 
-def test_yearly_gold_tables_after_repeated_merges(spark, small_dir):
-    from h2olake.operators import gold
-    from h2olake.operators.feeds import enrich_results
-    from h2olake.plans.layers import WaterLayers
+def comparable(rows):
+    """Rows whose means are moved off exact halves, which the order of a sum could round either way."""
+    return canon_rows([tuple(v * (1 + 2.7182818e-10) if isinstance(v, float) else v for v in row) for row in rows])
 
-    merge.merge_new_year_results_job(spark, small_dir)
-    merge.merge_new_year_results_job(spark, small_dir)
-    spark.catalog.refreshTable("gold.gold_param_stats_by_year")
-    stored = spark.table("gold.gold_param_stats_by_year")
+
+def stored_tables(spark):
+    """The rows of all tables built on the feeds."""
+    return {name: comparable(spark.table(f"{name.split('_')[0]}.{name}").collect()) for name in TABLE_QUERIES}
+
+
+def expected_tables(folder, change=lambda query: query):
+    return {name: comparable(duck_rows(folder, change(query), WATER_TABLES)[1]) for name, query in TABLE_QUERIES.items()}
+
+
+def test_tables_after_each_merge_equal_a_full_rebuild(spark, small_dir, monkeypatch):
     layers = WaterLayers(spark, small_dir)
-    expected = gold.param_stats(enrich_results(merge.stored_results(spark, "silver.clean_results"),
-                                               layers.enriched_samples))
-    cols = expected.columns
-    assert canon_rows([tuple(r) for r in stored.select(*cols).collect()]) == canon_rows(
-        [tuple(r) for r in expected.collect()])
+    year = merge.file_year()
+    merge.merge_new_year_results_job(spark, small_dir)
+    assert stored_tables(spark) == expected_tables(small_dir)
+
+    samples = spark.table("silver.silver_plv")
+    store = merge.store_results(clean_results(layers.landed_results.where(year < 2024)).select(*RESULT_COLUMNS), buckets=4)
+    merge.merge_year(spark, store, samples, layers.landed_results.where(year == 2024))
+    # From here on only what new rows can change may be computed again.
+    seen = []
+    affected = merge.affected_results
+    monkeypatch.setattr(merge, "affected_results", lambda *a: seen.append(a) or affected(*a))
+    merge.merge_year(spark, store, samples, layers.landed_results.where(year == 2025))
+    assert len(seen) == len(merge.MEASURED_TABLES)
+    assert stored_tables(spark) == expected_tables(small_dir)
+    merge.merge_year(spark, store, samples, layers.landed_results.where(year == 2025))
+    assert len(seen) == len(merge.MEASURED_TABLES)
+
+
+def test_tables_after_a_withdrawal_equal_a_rebuild_without_it(spark, odd_dir):
+    counts = {r.table_name: (r.rows_before, r.rows_after) for r in shipments.withdraw_shipment_job(spark, odd_dir).collect()}
+    want = expected_tables(odd_dir, without_year)
+    assert stored_tables(spark) == want
+    assert {name: after for name, (_, after) in counts.items()} == {name: sum(rows.values()) for name, rows in want.items()}
+    shipments.withdraw_shipment(spark, 2023)
+    assert stored_tables(spark) == want
+
+
+def test_rows_shipped_in_another_year_stay(spark):
+    shipped = [("33001", "com_2023.txt"), ("33001 ", "com_2022.txt"), ("33002", "com_2023.txt"), ("33003", "com.txt")]
+    schema = ", ".join(f"{c} string" for c in [*LINK_COLUMNS, "source_file"])
+    df = spark.createDataFrame([(code, *[None] * 5, file) for code, file in shipped], schema)
+    rows = shipments.shipped_rows(df, "COM")
+    assert {r.inseecommune: r.shipped_in for r in rows.collect()} == {"33001": [2022, 2023], "33002": [2023], "33003": [-1]}
+    assert {r.inseecommune: r.shipped_in for r in shipments.without_shipment(rows, 2023).collect()} == {"33001": [2022], "33003": [-1]}
