@@ -53,7 +53,8 @@ def with_row_hash(rows: DataFrame) -> DataFrame:
     return rows.select(*RESULT_COLUMNS, F.xxhash64(*hashed).alias(ROW_HASH))
 
 
-def _same_row(left: DataFrame, right: DataFrame) -> Column:
+def same_row(left: DataFrame, right: DataFrame) -> Column:
+    """Whether two rows with hashes are equal in every cleaned column, NULLs equal."""
     # Hash equality is the join key; the column comparison is written so that
     # it stays a residual condition instead of becoming 17 more join keys.
     cond = left[ROW_HASH] == right[ROW_HASH]
@@ -82,7 +83,7 @@ def merge_results(spark: SparkSession, store: str, landed_rows: DataFrame) -> Da
     ensure_checkpoint_dir(spark)
     incoming = with_row_hash(clean_results(landed_rows).select(*RESULT_COLUMNS))
     stored = spark.table(store)
-    fresh = incoming.join(stored, _same_row(incoming, stored), "left_anti").checkpoint()
+    fresh = incoming.join(stored, same_row(incoming, stored), "left_anti").checkpoint()
     fresh.write.mode("append").insertInto(store)
     return fresh.select(*RESULT_COLUMNS)
 

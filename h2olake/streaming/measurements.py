@@ -1,139 +1,168 @@
-"""Streaming jobs over arriving measurement rows.
-
-Rows are cleaned as they arrive and deduplicated with Spark's streaming
-deduplication, whose state (every distinct cleaned row seen) lives in the
-checkpoint, so a copy shipped years later is still recognised and a restart
-neither loses nor repeats rows. Reports join the stream to the enriched
-samples, a static side checkpointed once per run so micro-batches read it
-instead of rebuilding it, and keep their groups in streaming state without a
-watermark: late rows always count. Their groups are bounded by the calendar
-and the commune and parameter lists, which keeps that state small.
+"""One stream over arriving measurement rows, which keeps cleaned rows and reports up to date.
+
+Each micro-batch is cleaned and compared with the rows stored before, so a copy shipped
+years later is still recognised while the stream itself keeps no state. Only rows that
+are new are joined to the samples and counted. Each report is then merged by key with
+its last version: event counts add up, and of two latest measurements the later one
+stays, so late rows always count right.
+
+Everything a micro-batch writes lies under its number. A batch that is replayed after a
+stop starts from what earlier batches left and replaces its own output, so nothing is
+lost or counted twice, and a report's table moves on only to versions that are complete.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from h2olake.operators import gold
-from h2olake.operators.feeds import RESULT_COLUMNS, RESULT_RULES, enrich_results, feed_rows
+from h2olake.operators.feeds import RESULT_COLUMNS, clean_results, enrich_results
 from h2olake.operators.reports import month_start
-from h2olake.operators.tables import apply_rules, nullify_placeholders
 from h2olake.plans.layers import WaterLayers
+from h2olake.plans.merge import ROW_HASH, same_row, with_row_hash
 from h2olake.session import ensure_checkpoint_dir
 from h2olake.sources.catalog import ensure_namespace
 from h2olake.sources.tables import MEASUREMENTS, stream_table
 from h2olake.streaming.common import run_available, stream_home
 
 STREAM_NAMESPACE = "gold"
-
-
-def cleaned_stream(arriving: DataFrame) -> DataFrame:
-    """Cleaned measurement rows, each distinct row emitted once over the stream's life."""
-    cleaned = nullify_placeholders(apply_rules(feed_rows(arriving), RESULT_RULES)).select(*RESULT_COLUMNS)
-    return cleaned.dropDuplicates()
-
-
-def static_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched samples for the stream-static join, materialized once per run."""
-    ensure_checkpoint_dir(spark)
-    return WaterLayers(spark, data_dir).enriched_samples.checkpoint()
-
-
-def enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arriving measurements, cleaned, deduplicated and joined to the enriched samples."""
-    arriving = stream_table(spark, data_dir, MEASUREMENTS)
-    return enrich_results(cleaned_stream(arriving), static_samples(spark, data_dir))
+BATCH = "batch"
+
+
+def event_counts(results: DataFrame) -> DataFrame:
+    """Events per commune and year."""
+    return gold.alerts(gold.non_compliance_events(results)).drop("alert_flag")
+
+
+def monthly_events(results: DataFrame) -> DataFrame:
+    """Events per month of sampling and parameter."""
+    events = gold.non_compliance_events(results).where("dateprel IS NOT NULL")
+    return events.withColumn("month", month_start()).groupBy("month", "cdparametre").agg(F.count(F.lit(1)).alias("events"))
+
+
+def latest_rows(results: DataFrame) -> DataFrame:
+    """The latest measurement per commune and network, with the time that decides between rows of one date."""
+    order = ["dateprel", "heureprel", *gold.LATEST_PAYLOAD]
+    newest = results.groupBy(*gold.LATEST_KEY).agg(F.max(F.struct(*order)).alias("newest"))
+    return newest.select(*gold.LATEST_KEY, "newest.*")
+
+
+def added(keys: list[str], count: str) -> Callable[[DataFrame], DataFrame]:
+    """Merges report rows with equal keys by adding their counts."""
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(count).alias(count))
+
+
+# Per report: what new measurements contribute, and how contributions with equal keys become one row.
+REPORTS = {
+    "stream_alerts": (event_counts, added([*gold.COMMUNE, "year"], "alerts_count")),
+    "stream_monthly_event_counts": (monthly_events, added(["month", "cdparametre"], "events")),
+    "stream_latest_status": (latest_rows, latest_rows),
+}
+
+
+class MeasurementStream:
+    """The stored rows and reports of one input folder's measurement stream."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = spark, data_dir
+        self.home = stream_home(spark, data_dir, "measurements", ",".join([*RESULT_COLUMNS, *REPORTS]))
+
+    @cached_property
+    def samples(self) -> DataFrame:
+        """Enriched samples, built once per run and only if measurements arrive."""
+        ensure_checkpoint_dir(self.spark)
+        return WaterLayers(self.spark, self.data_dir).enriched_samples.checkpoint()
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The cleaned rows that earlier micro-batches stored; None for the first."""
+        try:
+            return self.spark.read.parquet(f"{self.home}/rows").where(F.col(BATCH) < batch_id)
+        except AnalysisException:
+            return None
+
+    def version(self, name: str, batch_id: int) -> str:
+        """Folder of a report as it is after a micro-batch."""
+        return f"{self.home}/{name}/{batch_id}"
+
+    def process(self, arriving: DataFrame, batch_id: int) -> None:
+        """Stores the new rows of a micro-batch and brings the reports up to date."""
+        incoming = with_row_hash(clean_results(arriving.select(*RESULT_COLUMNS)))
+        stored = self.before(batch_id)
+        if stored is not None:
+            # The stored rows stay where they are if the batch's hashes are few enough to be sent to them.
+            known = stored.join(incoming.select(ROW_HASH).distinct(), ROW_HASH, "left_semi")
+            incoming = incoming.join(known, same_row(incoming, known), "left_anti")
+        own = f"{self.home}/rows/{BATCH}={batch_id}"
+        incoming.write.mode("overwrite").parquet(own)
+        fresh = enrich_results(self.spark.read.parquet(own).select(*RESULT_COLUMNS), self.samples)
+        for name, (contribution, merged) in REPORTS.items():
+            rows = contribution(fresh)
+            if batch_id > 0:
+                rows = merged(rows.unionByName(self.spark.read.parquet(self.version(name, batch_id - 1))))
+            rows.write.mode("overwrite").parquet(self.version(name, batch_id))
+
+    def run(self) -> int:
+        """Processes all measurements that have arrived; returns the last micro-batch's number, -1 if there was none."""
+        query = (
+            stream_table(self.spark, self.data_dir, MEASUREMENTS)
+            .writeStream.foreachBatch(self.process)
+            .option("checkpointLocation", f"{self.home}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_available(query)
+        return self.last_version()
+
+    def last_version(self) -> int:
+        """The newest complete version of the reports."""
+        try:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{self.home}/{list(REPORTS)[-1]}")
+        except AnalysisException:
+            return -1
+        return files.select(F.max(F.substring_index(F.substring_index("path", "/", -2), "/", 1).try_cast("int"))).first()[0]
+
+    def report(self, name: str, comment: str) -> DataFrame:
+        """Brings a report up to date, points table ``gold.<name>`` at its last version and returns it."""
+        last = self.run()
+        path = self.version(name, last)
+        if last < 0:  # nothing has arrived: the report's columns without rows
+            layers = WaterLayers(self.spark, self.data_dir)
+            REPORTS[name][0](layers.enriched_results.limit(0)).write.mode("overwrite").parquet(path)
+        full = f"{STREAM_NAMESPACE}.{name}"
+        ensure_namespace(self.spark, STREAM_NAMESPACE)
+        if self.spark.catalog.tableExists(full):
+            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        else:
+            self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}' COMMENT '{comment}'")
+        self.spark.catalog.refreshTable(full)
+        return self.spark.table(full)
 
 
 def stream_clean_measurements_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Appends each distinct cleaned measurement once to a stored table; returns the table."""
-    cleaned = cleaned_stream(stream_table(spark, data_dir, MEASUREMENTS))
-    home = stream_home(spark, data_dir, "clean-measurements", cleaned.schema.json())
-    query = (
-        cleaned.writeStream.format("parquet")
-        .option("path", f"{home}/rows")
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    return spark.read.parquet(f"{home}/rows")
-
-
-def _maintain(spark: SparkSession, data_dir: str, name: str, report: DataFrame, comment: str) -> DataFrame:
-    """Keeps a stored table equal to the streaming report's full state after every micro-batch.
-
-    The report's state lives in the checkpoint; each micro-batch replaces the
-    stored rows with the complete result, so replaying a batch after a restart
-    rewrites the same rows instead of adding them twice. The rows live beside
-    the checkpoint and are registered as table ``gold.<name>``, so a later
-    application that finds no new input still finds the table.
-    """
-    home = stream_home(spark, data_dir, name, report.schema.json())
-    rows_path = f"{home}/table"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(rows_path)
-
-    query = (
-        report.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    try:
-        spark.read.parquet(rows_path).schema
-    except AnalysisException:
-        # No input has arrived yet: store the report's columns with no rows.
-        spark.createDataFrame([], report.schema).write.mode("overwrite").parquet(rows_path)
-    full = f"{STREAM_NAMESPACE}.{name}"
-    ensure_namespace(spark, STREAM_NAMESPACE)
-    if spark.catalog.tableExists(full):
-        # The name may point at the rows of another input folder's stream.
-        spark.sql(f"ALTER TABLE {full} SET LOCATION '{rows_path}'")
-    else:
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{rows_path}' COMMENT '{comment}'")
-    # The micro-batches rewrote the rows from the stream's own session; drop
-    # this session's cached file listing before reading them.
-    spark.catalog.refreshTable(full)
-    return spark.table(full)
+    """Appends each distinct cleaned measurement once to the stored rows; returns them."""
+    stream = MeasurementStream(spark, data_dir)
+    stream.run()
+    stored = stream.before(2**62)
+    return WaterLayers(spark, data_dir).results.limit(0) if stored is None else stored.select(*RESULT_COLUMNS)
 
 
 def stream_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts and alert flags per commune and year, kept current as measurements arrive."""
-    events = gold.non_compliance_events(enriched_stream(spark, data_dir))
-    counts = (
-        events.withColumn("year", F.year("dateprel"))
-        .groupBy(*gold.COMMUNE, "year")
-        .agg(F.count(F.lit(1)).alias("alerts_count"))
-        .withColumn("alert_flag", F.col("alerts_count") > F.lit(gold.ALERT_THRESHOLD))
-    )
-    return _maintain(spark, data_dir, "stream_alerts", counts, "Alerts per commune and year, maintained by a stream")
+    counts = MeasurementStream(spark, data_dir).report("stream_alerts", "Events per commune and year, maintained by a stream")
+    return counts.withColumn("alert_flag", F.col("alerts_count") > F.lit(gold.ALERT_THRESHOLD))
 
 
 def stream_latest_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest measurement per commune and network, kept current as measurements arrive.
-
-    The state per pair is the running maximum of (date, time, ...), so a late
-    row with an older date never replaces a newer one.
-    """
-    status = gold.latest_status(enriched_stream(spark, data_dir))
-    return _maintain(spark, data_dir, "stream_latest_status", status, "Latest status, maintained by a stream")
+    """Latest measurement per commune and network, kept current as measurements arrive."""
+    status = MeasurementStream(spark, data_dir).report("stream_latest_status", "Latest status, maintained by a stream")
+    return status.select(*gold.LATEST_COLUMNS)
 
 
 def stream_monthly_event_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per month of sampling and parameter, kept current as measurements arrive."""
-    events = gold.non_compliance_events(enriched_stream(spark, data_dir)).where(F.col("dateprel").isNotNull())
-    counts = (
-        events.withColumn("month", month_start())
-        .groupBy("month", "cdparametre")
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
-    return _maintain(
-        spark, data_dir, "stream_monthly_event_counts", counts, "Monthly events per parameter, maintained by a stream"
-    )
+    return MeasurementStream(spark, data_dir).report("stream_monthly_event_counts", "Monthly events per parameter, maintained by a stream")

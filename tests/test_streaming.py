@@ -68,6 +68,24 @@ def test_measurement_streams_restart(spark, scratch):
         (datetime.date(2020, 2, 1), "NO3"): 2}
 
 
+def test_replayed_batch_changes_nothing(spark, scratch):
+    folder = os.path.join(scratch, "stream-replay")
+    write_part(folder, "network_links", 0, LINK_COLUMNS, [{"inseecommune": "33001", "cdreseau": "033000001"}])
+    write_part(folder, "sampling_records", 0, SAMPLE_COLUMNS,
+               [{"cddept": "33", "cdreseau": "33000001", "inseecommuneprinc": "33001", "referenceprel": "P0", "dateprel": "2020-01-01"}])
+    rows = [result_row("P0", p, "6,0", "N", "resultats_2020.txt") for p in ("NO3", "PB", "PH")]
+    for part in range(2):
+        write_part(folder, "measurements", part, RESULT_COLUMNS + ["source_file"], rows[part : part + 2])
+        stream = measurements.MeasurementStream(spark, folder)
+        assert stream.run() == part
+    before = [counts(f(spark, folder)) for f in (measurements.stream_alerts_job, measurements.stream_clean_measurements_job)]
+    assert [r["alerts_count"] for r in measurements.stream_alerts_job(spark, folder).collect()] == [3]
+    # As after a stop between writing a batch and noting it as done.
+    stream.process(spark.read.parquet(f"{folder}/measurements.parquet/part-1.parquet"), 1)
+    spark.catalog.refreshTable("gold.stream_alerts")
+    assert [counts(f(spark, folder)) for f in (measurements.stream_alerts_job, measurements.stream_clean_measurements_job)] == before
+
+
 def test_landing_stream_restart(spark, scratch):
     folder = os.path.join(scratch, "stream-landing")
     cols = ["archive_year", "member_path"]
