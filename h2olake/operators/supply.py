@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from h2olake.functions.text import sample_year
-from h2olake.operators.compliance import sample_is_compliant
+from h2olake.functions.text import pad_code, sample_year
+from h2olake.operators.compliance import is_non_compliance_event, sample_is_compliant
 from h2olake.operators.feeds import NETWORK_KEY, SAMPLE_KEY
 
 
@@ -79,3 +79,31 @@ def latest_values(results: DataFrame, samples: DataFrame, links: DataFrame) -> D
     return per_day.groupBy("inseecommune", "parameter").agg(newest).select(
         "inseecommune", "parameter", F.col("newest.dateprel").alias("last_date"), "newest.highest_value", "newest.above_limit"
     )
+
+
+def network_people(population: DataFrame) -> DataFrame:
+    """People that each network supplies; a commune given several figures counts once, with the largest."""
+    coded = population.select(pad_code("inseecommune", 5).alias("commune"), pad_code("cdreseau", 9).alias("cdreseau"), "population")
+    known = coded.where("commune IS NOT NULL AND cdreseau IS NOT NULL AND population > 0")
+    return known.groupBy("cdreseau", "commune").agg(F.max("population").alias("people")).groupBy("cdreseau").agg(F.sum("people").alias("people"))
+
+
+def people_exposed(results: DataFrame, samples: DataFrame, population: DataFrame) -> DataFrame:
+    """How many people were supplied by networks that were tested for a parameter, and by those that failed it.
+
+    ``results`` are cleaned measurements with ``unified_code``. A network fails a year
+    with its first non-compliance event.
+    """
+    per_sample = (
+        results.where("unified_code IS NOT NULL")
+        .groupBy(*SAMPLE_KEY, F.col("unified_code").alias("parameter"))
+        .agg(F.max(is_non_compliance_event()).alias("fails"))
+    )
+    found = per_sample.join(sampled_networks(samples), SAMPLE_KEY)
+    yearly = found.groupBy("parameter", sample_year("dateprel").alias("year"), "cdreseau").agg(F.max("fails").alias("fails"))
+    totals = yearly.join(network_people(population), NETWORK_KEY).groupBy("parameter", "year").agg(
+        F.count(F.lit(1)).alias("networks"),
+        F.sum("people").alias("people_tested"),
+        F.sum(F.when(F.col("fails"), F.col("people")).otherwise(F.lit(0).cast("long"))).alias("people_exposed"),
+    )
+    return totals.withColumn("share", F.col("people_exposed") / F.col("people_tested"))

@@ -6,13 +6,17 @@ rows can't change read only the columns they need and skip the whole-row dedupli
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from h2olake.operators import parameters, repairs, supply, surveillance, text_limits
-from h2olake.operators.feeds import RESULT_RULES, SAMPLE_KEY, SAMPLE_RULES, cleaned_columns
+from h2olake.operators import network, parameters, repairs, supply, surveillance, text_limits
+from h2olake.operators.drift import shape_drift
+from h2olake.operators.feeds import RESULT_RULES, SAMPLE_KEY, SAMPLE_RULES, SOURCE_FILE, cleaned_columns
 from h2olake.plans.layers import WaterLayers
 from h2olake.sources.catalog import save_version
+from h2olake.sources.tables import FEED_TABLES, SERVED_POPULATION, read_table
 
 SILVER = "silver"
 UNIFIED_TABLE = "unified_results"
@@ -80,3 +84,41 @@ def commune_fact_sheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent value of each parameter in the water of every served commune."""
     layers = WaterLayers(spark, data_dir)
     return supply.latest_values(_measured(layers), _sampling(layers), layers.links)
+
+
+def people_exposed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People supplied by networks that failed each parameter in each year."""
+    layers = WaterLayers(spark, data_dir)
+    return supply.people_exposed(_measured(layers), _sampling(layers), read_table(spark, data_dir, SERVED_POPULATION))
+
+
+def detection_limit_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean concentrations, with results below detection as zero and as the detection limit."""
+    layers = WaterLayers(spark, data_dir)
+    unified = parameters.unify_codes(layers.results, _code_pairs(layers))
+    return surveillance.detection_limit_means(unified, _sampling(layers))
+
+
+def sample_verdict_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples whose official verdict contradicts their own measurements."""
+    layers = WaterLayers(spark, data_dir)
+    return surveillance.contradicted_verdicts(_measured(layers), layers.samples)
+
+
+def contamination_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every contamination incident, the upstream network where it may have entered the water."""
+    layers = WaterLayers(spark, data_dir)
+    incidents = surveillance.contamination_incidents(_measured(layers), _sampling(layers))
+    edges = network.upstream_edges(cleaned_columns(layers.bronze_samples, SAMPLE_RULES, ["cdreseau", "cdreseauamont"]))
+    return surveillance.incident_sources(incidents, network.upstream_closure(edges))
+
+
+def shipment_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New value formats that each yearly shipment brought, per feed and column."""
+    year = F.regexp_extract(SOURCE_FILE, "[0-9]{4}", 0).try_cast("int")
+
+    def drift(feed: str) -> DataFrame:
+        rows = read_table(spark, data_dir, FEED_TABLES[feed]).withColumn(SOURCE_FILE, year)
+        return shape_drift(rows, SOURCE_FILE).select(F.lit(feed).alias("feed"), "*")
+
+    return reduce(DataFrame.unionByName, map(drift, FEED_TABLES))

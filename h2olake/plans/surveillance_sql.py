@@ -1,5 +1,6 @@
 """Expected-result SQL (DuckDB dialect) for the surveillance jobs; see ``medallion_sql`` for the dialect notes."""
 
+from h2olake.operators.feeds import LINK_COLUMNS, RESULT_COLUMNS, SAMPLE_COLUMNS
 from h2olake.plans.medallion_sql import CLEAN_LINKS_CTE, CLEAN_RESULTS_CTE, CLEAN_SAMPLES_CTE, RESULT_COLUMN_NAMES, _RESULT_RULES
 
 UNIFIED_CTE = f"""{CLEAN_RESULTS_CTE},
@@ -123,3 +124,88 @@ SELECT s.inseecommune, s.parameter, l.last_date, max(valtraduite) AS highest_val
        bool_or(valtraduite > limitequal) AS above_limit
 FROM served s JOIN latest l ON s.inseecommune = l.inseecommune AND s.parameter = l.parameter AND s.dateprel = l.last_date
 GROUP BY ALL"""
+
+_FAILS = "(coalesce(qualitparam = 'N', false) OR coalesce(valtraduite > limitequal, false))"
+
+PEOPLE_EXPOSED = f"""WITH {MATCHED_CTE},
+people AS (
+  SELECT cdreseau, CAST(sum(p) AS BIGINT) AS people FROM (
+    SELECT lpad(trim(inseecommune, ' '), 5, '0') AS c, lpad(trim(cdreseau, ' '), 9, '0') AS cdreseau, max(population) AS p
+    FROM served_population WHERE population > 0 AND inseecommune IS NOT NULL AND cdreseau IS NOT NULL GROUP BY ALL
+  ) GROUP BY cdreseau
+),
+tested AS (SELECT parameter, CAST(year(dateprel) AS INTEGER) AS year, cdreseau, bool_or{_FAILS} AS fails FROM matched GROUP BY ALL)
+SELECT parameter, year, CAST(count(*) AS BIGINT) AS networks, CAST(sum(people) AS BIGINT) AS people_tested,
+       CAST(coalesce(sum(people) FILTER (WHERE fails), 0) AS BIGINT) AS people_exposed,
+       coalesce(sum(people) FILTER (WHERE fails), 0) / sum(people) AS share
+FROM tested JOIN people USING (cdreseau) GROUP BY parameter, year"""
+
+_DETECTION = "< *([0-9]+([.,][0-9]+)?)( .*)?"
+
+DETECTION_LIMIT_MEANS = f"""WITH {MATCHED_CTE},
+read AS (
+  SELECT *, CASE WHEN regexp_full_match(rqana, '{_DETECTION}', 's')
+                 THEN CAST(replace(regexp_extract(rqana, '{_DETECTION}', 1, 's'), ',', '.') AS DOUBLE) END AS dl
+  FROM matched
+)
+SELECT cdreseau, parameter, CAST(year(dateprel) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(dl) AS BIGINT) AS undetected, avg(CASE WHEN dl IS NOT NULL THEN 0 ELSE valtraduite END) AS lower_mean,
+       avg(coalesce(dl, valtraduite)) AS upper_mean
+FROM read WHERE dl IS NOT NULL OR (coalesce(rqana NOT LIKE '<%', true) AND valtraduite IS NOT NULL AND isfinite(valtraduite))
+GROUP BY cdreseau, parameter, year(dateprel)"""
+
+SAMPLE_VERDICT_AUDIT = f"""WITH {CLEAN_SAMPLES_CTE},{UNIFIED_CTE},
+measured AS (
+  SELECT cddept, referenceprel, bool_or{_FAILS} AS fails,
+         coalesce(list_sort(list(DISTINCT parameter) FILTER (WHERE {_FAILS} AND parameter IS NOT NULL)), []) AS failing_parameters
+  FROM unified GROUP BY ALL
+),
+judged AS (
+  SELECT s.cddept, s.referenceprel, cdreseau, dateprel, plvconformitebacterio, plvconformitechimique,
+         CASE WHEN plvconformitebacterio = 'C' AND plvconformitechimique = 'C' AND fails THEN 'missed failure'
+              WHEN (plvconformitebacterio = 'N' OR plvconformitechimique = 'N') AND NOT fails THEN 'unexplained failure'
+         END AS contradiction, failing_parameters
+  FROM clean_samples s JOIN measured m ON s.cddept = m.cddept AND s.referenceprel = m.referenceprel
+)
+SELECT * FROM judged WHERE contradiction IS NOT NULL"""
+
+CONTAMINATION_SOURCES = f"""WITH RECURSIVE incidents AS ({CONTAMINATION_INCIDENTS}),
+{CLEAN_SAMPLES_CTE},
+edges AS (
+  SELECT DISTINCT cdreseau, cdreseauamont AS up FROM clean_samples WHERE cdreseau <> cdreseauamont
+),
+paths AS (
+  SELECT cdreseau, up AS ancestor, 1 AS hops FROM edges
+  UNION
+  SELECT p.cdreseau, e.up, p.hops + 1 FROM paths p JOIN edges e ON p.ancestor = e.cdreseau WHERE p.hops < 12
+),
+ancestors AS (SELECT cdreseau, ancestor, min(hops) AS hops FROM paths WHERE ancestor <> cdreseau GROUP BY ALL),
+explained AS (
+  SELECT i.cdreseau, i.parameter, i.first_date, a.ancestor, u.first_date AS began,
+         row_number() OVER (PARTITION BY i.cdreseau, i.parameter, i.first_date ORDER BY u.first_date, a.hops DESC, a.ancestor) AS rn,
+         count(*) OVER (PARTITION BY i.cdreseau, i.parameter, i.first_date) AS n
+  FROM incidents i JOIN ancestors a ON i.cdreseau = a.cdreseau
+  JOIN incidents u ON u.cdreseau = a.ancestor AND u.parameter = i.parameter
+  WHERE u.first_date <= i.first_date AND (u.recovery_date IS NULL OR u.recovery_date > i.first_date)
+)
+SELECT i.cdreseau, i.parameter, i.first_date, CAST(coalesce(n, 0) AS BIGINT) AS upstream_open, ancestor AS source_network,
+       began AS source_first_date, CAST(date_diff('day', began, i.first_date) AS INTEGER) AS days_behind
+FROM incidents i LEFT JOIN explained e
+  ON i.cdreseau = e.cdreseau AND i.parameter = e.parameter AND i.first_date = e.first_date AND rn = 1"""
+
+
+def _drift(feed: str, table: str, column: str) -> str:
+    return f"""SELECT '{feed}' AS feed, '{column}' AS column_name, TRY_CAST(regexp_extract(source_file, '[0-9]{{4}}') AS INTEGER) AS year,
+       CASE WHEN trim({column}, ' ') NOT IN ('', '-', 'null')
+            THEN regexp_replace(regexp_replace({column}, '[0-9]', '9', 'g'), '\\p{{L}}+', 'A', 'g') END AS shape FROM {table}"""
+
+
+_FEED_FIELDS = (("COM", "network_links", LINK_COLUMNS), ("PLV", "sampling_records", SAMPLE_COLUMNS), ("RESULT", "measurements", RESULT_COLUMNS))
+
+SHIPMENT_DRIFT = f"""WITH shaped AS ({" UNION ALL ".join(_drift(feed, table, c) for feed, table, columns in _FEED_FIELDS for c in columns)}),
+counted AS (SELECT feed, column_name, year, shape, count(*) AS n FROM shaped WHERE year IS NOT NULL GROUP BY ALL),
+seen AS (SELECT *, shape IS NOT NULL AND year = min(year) OVER (PARTITION BY feed, column_name, shape) AS new FROM counted)
+SELECT feed, column_name, year, CAST(sum(n) AS BIGINT) AS row_count, CAST(coalesce(sum(n) FILTER (WHERE shape IS NULL), 0) AS BIGINT) AS missing,
+       CAST(count(shape) AS BIGINT) AS shapes, CAST(count(*) FILTER (WHERE new) AS BIGINT) AS new_shapes,
+       CAST(coalesce(sum(n) FILTER (WHERE new), 0) AS BIGINT) AS new_rows
+FROM seen GROUP BY feed, column_name, year"""

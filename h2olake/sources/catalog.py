@@ -129,6 +129,11 @@ def _same_layout(spark: SparkSession, one: str, other: str) -> bool:
     return layouts[0] == layouts[1] and layouts[0][-2] is None
 
 
+def stored_versions(name: str, namespace: str | None = None) -> list[str]:
+    """Folders of the versions of a table that this application wrote and has not removed."""
+    return list(_WRITTEN.get(qualified(name, namespace), []))
+
+
 def remove_replaced_versions(spark: SparkSession, name: str, namespace: str | None = None) -> int:
     """Deletes the files of replaced versions of a table; returns how many versions went.
 

@@ -25,6 +25,8 @@ MEASUREMENTS = FEED_TABLES["RESULT"]
 ARCHIVE_MANIFEST = "archive_manifest"
 ARCHIVE_MEMBERS = "archive_members"
 LANDED_FILES = "landed_files"
+# People that each network supplies in each commune.
+SERVED_POPULATION = "served_population"
 
 
 def table_path(data_dir: str, name: str) -> str:

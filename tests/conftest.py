@@ -14,6 +14,7 @@ WATER_TABLES = [
     "network_links",
     "sampling_records",
     "measurements",
+    "served_population",
 ]
 
 

@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from h2olake.operators import parameters, repairs, skew, supply, surveillance, text_limits
+from h2olake.operators import drift, parameters, repairs, skew, supply, surveillance, text_limits
 from h2olake.operators.feeds import RESULT_COLUMNS
 
 RESULTS = "cddept string, referenceprel string, cdparametre string, cdparametresiseeaux string, valtraduite double, limitequal double, qualitparam string"
@@ -113,3 +113,44 @@ def test_commune_codes_are_filled_in_where_samples_agree(spark):
     assert rows(got) == {
         ("n1", "33063", None, None, None), ("n1", "33063", None, "33063", 1), ("n2", "33063", None, None, None), ("n2", "2A004", None, None, None),
         ("n2", "0000X", "0000X", None, 2), ("000000000", "33063", None, None, None), ("000000000", None, None, None, 0), (None, "X", "X", None, 0), ("n3", None, None, None, 0)}
+
+
+def test_people_count_once_per_commune_and_network(spark):
+    people = spark.createDataFrame([("1", "1", 100), ("00001", "000000001", 90), ("2", "1", 50), ("3", "2", 7), ("4", "2", 0), (None, "2", 9), ("5", "3", None)],
+                                   "inseecommune string, cdreseau string, population long")
+    samples = spark.createDataFrame(
+        [("33", str(n), f"00000000{n}", day(f"2020-0{n}-01"), None, None) for n in (1, 2, 3)] + [("33", "4", "000000001", day("2021-01-01"), None, None)], SAMPLES)
+    results = measured(spark, [("33", "1", None, "NO3", 60.0, 50.0, "C"), ("33", "1", None, "NO3", 1.0, 50.0, "C"), ("33", "2", None, "NO3", 1.0, 50.0, "C"),
+                               ("33", "3", None, "NO3", 60.0, 50.0, "C"), ("33", "4", None, "NO3", 60.0, None, "C")])
+    assert rows(supply.people_exposed(results, samples, people)) == {("NO3", 2020, 2, 157, 150, 150 / 157), ("NO3", 2021, 1, 150, 0, 0.0)}
+
+
+def test_results_below_detection_count_twice(spark):
+    samples = spark.createDataFrame([("33", "a", "n1", day("2020-01-01"), None, None)], SAMPLES)
+    texts = [("<0,5", 9.0), ("< 1.5 mg/L", None), ("4", 4.0), ("<seuil", 7.0), (None, 2.0), ("x", None), ("5", float("inf"))]
+    df = spark.createDataFrame([("33", "a", "PB", t, v) for t, v in texts], "cddept string, referenceprel string, unified_code string, rqana string, valtraduite double")
+    assert rows(surveillance.detection_limit_means(df, samples)) == {("n1", "PB", 2020, 4, 2, 1.5, 2.0)}
+
+
+def test_verdicts_are_held_against_measurements(spark):
+    flags = {"a": ("C", "C"), "b": ("C", "C"), "c": ("N", "C"), "d": ("N", "C"), "e": ("c", "C"), "f": ("C", "C")}
+    samples = spark.createDataFrame([("33", ref, "n1", None, *f) for ref, f in flags.items()], SAMPLES)
+    verdicts = [("a", "NO3", "N"), ("a", "CU", "N"), ("a", "PH", "C"), ("b", "PH", "C"), ("c", "PH", "C"), ("d", "PH", "N"), ("e", "PH", "N"), ("a", None, "N")]
+    results = measured(spark, [("33", ref, None, code, None, None, v) for ref, code, v in verdicts] * 2)
+    got = {(r.referenceprel, r.contradiction, tuple(r.failing_parameters)) for r in surveillance.contradicted_verdicts(results, samples).collect()}
+    assert got == {("a", "missed failure", ("CU", "NO3")), ("c", "unexplained failure", ())}
+
+
+def test_incidents_are_traced_to_the_first_open_one_upstream(spark):
+    incidents = [("low", "2020-03-01", None), ("mid", "2020-02-01", "2020-04-01"), ("top", "2020-02-01", None), ("top", "2019-01-01", "2019-02-01"), ("far", "2020-01-01", "2020-03-01")]
+    df = spark.createDataFrame([(n, "NO3", day(a), b and day(b)) for n, a, b in incidents], "cdreseau string, parameter string, first_date date, recovery_date date")
+    above = [("low", "mid", 1), ("low", "top", 2), ("low", "far", 3), ("mid", "top", 1), ("top", "top", 2)]
+    got = rows(surveillance.incident_sources(df, spark.createDataFrame(above, "cdreseau string, ancestor string, hops int")))
+    assert {r[0:1] + r[3:] for r in got if r[3]} == {("low", 2, "top", day("2020-02-01"), 29), ("mid", 1, "top", day("2020-02-01"), 0)}
+    assert len(got) == 5
+
+
+def test_new_shapes_are_those_of_no_earlier_year(spark):
+    values = [(2020, "2020-01-02"), (2020, "2020-03-04"), (2020, " - "), (2021, "2021-01-02"), (2021, "3/4/2021"), (2021, " 8h34"), (2021, " 9H12"), (2021, None), (None, "x")]
+    got = rows(drift.shape_drift(spark.createDataFrame(values, "year int, dateprel string"), "year"))
+    assert got == {("dateprel", 2020, 3, 1, 1, 1, 2), ("dateprel", 2021, 5, 1, 3, 2, 3)}
