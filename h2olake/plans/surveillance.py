@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from h2olake.operators import network, parameters, repairs, supply, surveillance, text_limits
+from h2olake.operators import network, parameters, repairs, risk, supply, surveillance, text_limits
 from h2olake.operators.drift import shape_drift
 from h2olake.operators.feeds import RESULT_RULES, SAMPLE_KEY, SAMPLE_RULES, SOURCE_FILE, cleaned_columns
 from h2olake.plans.layers import WaterLayers
@@ -122,3 +122,9 @@ def shipment_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return shape_drift(rows, SOURCE_FILE).select(F.lit(feed).alias("feed"), "*")
 
     return reduce(DataFrame.unionByName, map(drift, FEED_TABLES))
+
+
+def inspection_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each network's samples are to fail next year."""
+    samples = WaterLayers(spark, data_dir).samples
+    return risk.inspection_risk(samples, network.upstream_edges(samples))
