@@ -5,7 +5,6 @@ from h2olake.functions.text import (
     clock_time,
     decimal_comma,
     digits_to_int,
-    is_placeholder,
     null_if_placeholder,
     pad_code,
     parse_date,
@@ -19,7 +18,6 @@ __all__ = [
     "clock_time",
     "decimal_comma",
     "digits_to_int",
-    "is_placeholder",
     "null_if_placeholder",
     "pad_code",
     "parse_date",

@@ -77,8 +77,3 @@ def decimal_comma(c: Column | str) -> Column:
 def sample_year(date_col: Column | str) -> Column:
     """Calendar year of a sample date."""
     return F.year(_col(date_col))
-
-
-def is_placeholder(c: Column | str, placeholders=PLACEHOLDERS) -> Column:
-    """True when the raw value is exactly one of the placeholder texts."""
-    return _col(c).isin(*placeholders)

@@ -44,8 +44,3 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     copies of one row collapse on the map side however many there are.
     """
     return df.distinct()
-
-
-def drop_columns(df: DataFrame, *names: str) -> DataFrame:
-    """Drop columns if present."""
-    return df.drop(*[n for n in names if n in df.columns])

@@ -23,9 +23,9 @@ def values(spark, fn, raws, out_type="string"):
 
 
 def test_pad_code(spark, ansi):
-    got = values(spark, lambda c: text.pad_code(c, 5), ["", "-", "1234567", "2A004", "7", " 123 ", None])
-    assert got == {"": "00000", "-": "0000-", "1234567": "12345", "2A004": "2A004", "7": "00007",
-                   " 123 ": "00123", None: None}
+    got = values(spark, lambda c: text.pad_code(c, 5), ["", "-", "1234567", "2A004", "9", " 480 ", None])
+    assert got == {"": "00000", "-": "0000-", "1234567": "12345", "2A004": "2A004", "9": "00009",
+                   " 480 ": "00480", None: None}
 
 
 def test_trim_and_upper(spark, ansi):
@@ -41,9 +41,9 @@ def test_null_if_placeholder(spark, ansi):
 
 
 def test_parse_date(spark, ansi):
-    got = values(spark, text.parse_date, ["2023-01-05", "-", "2021-02-30", "2021-3-4", "04/03/2021",
+    got = values(spark, text.parse_date, ["2019-11-30", "-", "2021-02-30", "2021-3-4", "04/03/2021",
                                           " 2021-03-04", "2021-03-04\n", None])
-    assert got == {"2023-01-05": datetime.date(2023, 1, 5), "-": None, "2021-02-30": None, "2021-3-4": None,
+    assert got == {"2019-11-30": datetime.date(2019, 11, 30), "-": None, "2021-02-30": None, "2021-3-4": None,
                    "04/03/2021": None, " 2021-03-04": None, "2021-03-04\n": None, None: None}
 
 
