@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A longer dialogue is rendered in parts of this many turns, so no dialogue has to fit into one task.
+# A longer dialogue is rendered in parts of this many turns, so no dialogue has to fit into one task,
+# unless the caller asks for whole dialogues.
 TURNS_PER_PART = 256
 # Later parts open with the turns of so many numbers before them, as context.
 CONTEXT_TURNS = 32
@@ -33,7 +34,7 @@ def escaped(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<|"), F.lit("<\u200b|")), F.lit("|>"), F.lit("|\u200b>"))
 
 
-def perspectives(turns: DataFrame) -> DataFrame:
+def perspectives(turns: DataFrame, turns_per_part: int | None = TURNS_PER_PART, context_turns: int = CONTEXT_TURNS) -> DataFrame:
     """Render ``turns`` (conv_id, turn, role, text) from each speaker's side.
 
     Returns ``conv_id``, ``part``, ``speaker``, ``n_turns``, ``rendered`` and
@@ -43,13 +44,17 @@ def perspectives(turns: DataFrame) -> DataFrame:
     A NULL role is the speaker "unknown", a NULL text is empty, a NULL turn comes
     first. The system speaks but is nobody's side. Other columns are ignored.
 
-    Every part of a long dialogue is rendered for all who speak anywhere in it.
-    Later parts open with the dialogue's first system message and the last turns
-    before them. These are context: ``n_turns`` and ``targets`` leave them out.
+    A dialogue is rendered in parts of ``turns_per_part`` turn numbers, each for all
+    who speak anywhere in it. Later parts open with the dialogue's first system
+    message and the turns of the last ``context_turns`` numbers before them, at most
+    one part's. These are context: ``n_turns`` and ``targets`` leave them out. With
+    ``turns_per_part=None`` every dialogue is rendered whole, as part 0.
     """
+    whole = turns_per_part is None
+    home = F.lit(0) if whole else F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
     clean = turns.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0)).cast("long").alias("home"),
+        home.cast("long").alias("home"),
         F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
         escaped(F.coalesce("role", F.lit(UNKNOWN))).alias("role"),
         escaped(F.coalesce("text", F.lit(""))).alias("text"),
@@ -59,8 +64,10 @@ def perspectives(turns: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role"))).alias("speakers"),
         F.min(F.when(F.col("role") == SYSTEM, message)).alias("opening"),
     )
-    late = F.pmod("turn", F.lit(TURNS_PER_PART)) >= TURNS_PER_PART - CONTEXT_TURNS
-    places = F.when(late & (F.col("turn") >= F.col("home") * TURNS_PER_PART), F.array("home", F.col("home") + 1)).otherwise(F.array("home"))
+    places = F.array("home")
+    if not whole:
+        late = F.pmod("turn", F.lit(turns_per_part)) >= turns_per_part - context_turns
+        places = F.when(late & (F.col("turn") >= F.col("home") * turns_per_part), F.array("home", F.col("home") + 1)).otherwise(places)
     parts = clean.select("conv_id", F.explode(places).alias("part"), message.alias("message")).groupBy("conv_id", "part").agg(F.collect_set("message").alias("said"))
     parts = parts.where(F.exists("said", lambda t: t["home"] == F.col("part"))).join(people, F.col("conv_id").eqNullSafe(F.col("of")))
     said = F.when(F.col("opening.home") < F.col("part"), F.array_union("said", F.array("opening"))).otherwise(F.col("said"))

@@ -1,8 +1,8 @@
 """Document fingerprints that add up: a multiset hash of paragraphs.
 
-A fingerprint is a vector of small counters, packed four to a long. Every
-paragraph is hashed to such a vector, and a document's fingerprint is their sum,
-each counter modulo 2 ** 14. Order doesn't matter, equal paragraph multisets have
+A fingerprint is a vector of counters, packed two to a long. Every paragraph is
+hashed to such a vector, and a document's fingerprint is their sum, each counter
+modulo 2 ** 30, which is more than the clauses that one string can hold. Order doesn't matter, equal paragraph multisets have
 equal fingerprints, and a paragraph is inserted or deleted by adding or
 subtracting its vector.
 
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from h2olake.session import ensure_checkpoint_dir
 
-# Four counters of 14 bits, each with one spare bit above it, in the lower 60 bits of a long.
-COUNTERS = 4
-WIDTH = 15
+# Two counters of 30 bits, each with one spare bit above it, in the lower 62 bits of a long.
+COUNTERS = 2
+WIDTH = 31
 MODULUS = 1 << (WIDTH - 1)
 VALUES = sum((MODULUS - 1) << (WIDTH * i) for i in range(COUNTERS))
 ONES = sum(1 << (WIDTH * i) for i in range(COUNTERS))
@@ -168,7 +168,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
 
 def fingerprint_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint every document and its edited text, written as hexadecimal strings."""
-    written = lambda name: F.array_join(F.transform(name, lambda x: F.lpad(F.lower(F.hex(x)), WIDTH, "0")), "").alias(name)
+    written = lambda name: F.array_join(F.transform(name, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "").alias(name)
     found = fingerprint_edits(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return found.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),

@@ -150,6 +150,22 @@ def test_fingerprints_add_up_in_any_order(spark):
     assert sums["sum"] == rows[1] and sums["rest"] == rows[4]
 
 
+def test_likeness_holds_for_texts_with_many_equal_clauses(spark):
+    repeated = {n: "same line\n" * n for n in (8190, 8195, 20000)}
+    rows = fingerprints.fingerprint_edits(documents(spark, list(repeated.values()))).collect()
+    near = {r.doc_id: r.near_next for r in rows}
+    shares = {2: 8190 / 8195, 3: 2 * 8195 * 20000 / (8195**2 + 20000**2)}
+    assert all(near[i] == pytest.approx(share, abs=0.01) for i, share in shares.items())
+
+
+def test_likeness_follows_the_share_of_common_clauses(spark):
+    clauses = words(11, 600)
+    for kept in (0, 150, 300):
+        texts = [". ".join(clauses[:300]), ". ".join(clauses[300 - kept : 600 - kept])]
+        near = {r.doc_id: r.near_next for r in fingerprints.fingerprint_edits(documents(spark, texts)).collect()}
+        assert near[1] == near[2] == pytest.approx(kept / 300, abs=0.25)
+
+
 def test_edits_take_the_start_of_the_next_document(spark):
     texts = ["first text", "a. b. c. d", None, "tail of four"]
     edited = {r.doc_id: r.edited for r in fingerprints.fingerprint_edits(documents(spark, texts)).collect()}
@@ -244,6 +260,16 @@ def test_parts_of_a_long_dialogue_keep_speakers_and_context(spark):
             assert f"Turn {start - 32}." in r.rendered and f"Turn {start - 33}." not in r.rendered
 
 
+def test_long_dialogue_can_be_rendered_whole(spark):
+    # A made-up dialogue of two speakers.
+    turns = [(1, i, ("ann", "bob")[i % 2], f"Turn {i}.") for i in range(600)]
+    rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), turns_per_part=None).collect()
+    assert {(r.part, r.speaker, r.n_turns) for r in rows} == {(0, "ann", 600), (0, "bob", 600)}
+    for r in rows:
+        assert [r.rendered[a:b] for a, b in r.targets] == [f"{text}<|end|>\n" for _, _, role, text in turns if role == r.speaker]
+        assert r.rendered.index("Turn 0.") < r.rendered.index("Turn 599.")
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
