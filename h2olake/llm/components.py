@@ -69,8 +69,7 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
 def groups_in_buckets(
     buckets: DataFrame,
     linked: Callable[[DataFrame], DataFrame],
-    measure: Callable[[DataFrame], DataFrame] | None = None,
-    percent: int = 0,
+    candidates: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Groups of items linked with one another, as ``connected_groups`` gives them.
 
@@ -81,35 +80,34 @@ def groups_in_buckets(
     these rounds are then compared one by one, so no link between groups is
     missed, while a large group costs a few comparisons for each member.
 
-    Where items are sets linked by an overlap of ``percent`` of their union,
-    ``measure`` can spare most of the last comparisons. It gets the items left and
-    returns for each how many elements others of them have too (``common``) and how
-    many are its ``own``. A pair shares no own elements, which bounds its overlap.
+    Where the items left over tell more about which pairs can be linked than their
+    buckets do, ``candidates`` names the pairs for the last comparisons instead. It
+    gets the items left with their group so far (``item``, ``of``) and returns pairs
+    (a, b), at least all linked ones between groups.
     """
     links: list[DataFrame] = []
     members = buckets.select("item", "bucket", "spread", F.col("item").alias("of"))
     for turn in range(PIVOT_ROUNDS + 1):
-        possible = F.lit(True) if turn < PIVOT_ROUNDS else F.col("item") < F.col("other")
-        if turn == PIVOT_ROUNDS and measure:
-            sizes = measure(members.select("item").distinct())
-            members = members.join(sizes, "item").where(100 * F.col("common") >= percent * (F.col("common") + F.col("own"))).checkpoint()
-            most, least = F.greatest("common", "other_common"), F.least("common", "other_common")
-            possible = possible & (100 * least >= percent * (F.col("own") + F.col("other_own") + most))
-        others = members
-        if turn < PIVOT_ROUNDS:
-            rank = -F.col("spread") if turn == 0 else F.xxhash64("item", F.lit(turn))
-            order = F.struct(rank.alias("by"), F.xxhash64("item").alias("tie"), "item", "of")
-            others = members.groupBy("bucket").agg(F.min(order).alias("pivot")).select("bucket", "pivot.item", "pivot.of")
-        others = others.select("bucket", *(F.col(c).alias("other" if c == "item" else f"other_{c}") for c in others.columns if c != "bucket"))
-        pairs = (
-            members.join(others, "bucket")
-            .where((F.col("of") != F.col("other_of")) & possible)
-            .select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
-            .distinct()
-        )
+        last = turn == PIVOT_ROUNDS
+        if last and candidates:
+            pairs = candidates(members.select("item", "of").distinct())
+        else:
+            others = members
+            if not last:
+                rank = -F.col("spread") if turn == 0 else F.xxhash64("item", F.lit(turn))
+                order = F.struct(rank.alias("by"), F.xxhash64("item").alias("tie"), "item", "of")
+                others = members.groupBy("bucket").agg(F.min(order).alias("pivot")).select("bucket", "pivot.item", "pivot.of")
+            others = others.select("bucket", F.col("item").alias("other"), F.col("of").alias("other_of"))
+            once = F.col("item") < F.col("other") if last else F.lit(True)
+            pairs = (
+                members.join(others, "bucket")
+                .where((F.col("of") != F.col("other_of")) & once)
+                .select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
+                .distinct()
+            )
         links.append(linked(pairs).checkpoint())
         groups = connected_groups(reduce(DataFrame.union, links))
-        if turn < PIVOT_ROUNDS:
+        if not last:
             members = buckets.join(groups.select(F.col("node").alias("item"), "parent"), "item", "left")
             members = members.select("item", "bucket", "spread", F.coalesce("parent", "item").alias("of"))
             mixed = members.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low != high")

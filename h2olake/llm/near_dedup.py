@@ -9,8 +9,8 @@ their full shingle sets.
 
 Equal sets are handled as one item. Within a band bucket items are compared with
 one member, then only with items that are not yet in the same group, so a large
-group of near copies costs a few comparisons per document. Shingles that no other
-remaining item has rule out most of the last comparisons.
+group of near copies costs a few comparisons per document. The last comparisons are
+limited to sets that share one of their rarest shingles, as all similar sets do.
 """
 
 from __future__ import annotations
@@ -127,22 +127,42 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def common_and_own(items: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many shingles of each of ``items`` occur in others of them (``common``), and how many don't (``own``)."""
+def pairs_by_rare_shingles(items: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of ``items`` (item, of) with different ``of`` that can overlap by ``percent`` of their union.
+
+    Each set is put in one order, rarest shingle first. If the first shingle that two
+    sets share comes late in either, too few are left for the overlap. So sets meet on
+    their first shingles only, and fewer of these for the smaller set of a pair. What an
+    edited copy still has in common with the whole group of copies comes too late to count.
+    """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for item, packed in zip(batch.column(0), batch.column(1).to_pylist()):
+            for item, of, packed in zip(batch.column(0), batch.column(1), batch.column(2).to_pylist()):
                 shingles = np.frombuffer(packed, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.repeat(item, len(shingles)), pa.array(shingles)], names=["item", "shingle"])
-
-    chosen = sets.join(items, "item", "left_semi")
-    spread = chosen.select("item", "shingles").mapInArrow(unpack, "item binary, shingle long")
-    single = spread.groupBy("shingle").agg(F.count("*").alias("n"), F.min("item").alias("item")).where("n = 1")
-    own = single.groupBy("item").agg(F.count("*").alias("own"))
-    size = F.floor(F.octet_length("shingles") / 8)
-    sized = chosen.select("item", size.alias("size")).join(own, "item", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-    return sized.select("item", (F.col("size") - F.col("own")).alias("common"), "own")
+                columns = [pa.repeat(value, len(shingles)) for value in (item, of, pa.scalar(len(shingles), pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(shingles)], names=["item", "of", "size", "shingle"])
+
+    schema = "item binary, of binary, size long, shingle long"
+    spread = sets.join(items, "item").select("item", "of", "shingles").mapInArrow(unpack, schema).checkpoint()
+    shared = spread.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    # Shingles of one set alone come first. They match nothing and only move the others back.
+    ordered = spread.join(shared, "shingle").groupBy("item", "of", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    alone = F.col("size") - F.size("shared")
+    usable = F.floor(F.col("size") * (100 - percent) / 100) + 1 - alone
+    firsts = ordered.select("item", "of", "size", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), F.greatest(usable, F.lit(0)).cast("int"))))
+    firsts = firsts.select("item", "of", "size", (F.col("alone") + F.col("pos")).alias("place"), F.col("col.shingle").alias("shingle")).checkpoint()
+
+    small = firsts.where((100 + percent) * F.col("place") <= (100 - percent) * F.col("size"))
+    large = firsts.select("shingle", *(F.col(c).alias(f"large_{c}") for c in ("item", "of", "size", "place")))
+    left = F.least(F.col("size") - F.col("place"), F.col("large_size") - F.col("large_place"))
+    return (
+        small.join(large, "shingle")
+        .where((F.col("of") != F.col("large_of")) & ((F.col("size") < F.col("large_size")) | ((F.col("size") == F.col("large_size")) & (F.col("item") < F.col("large_item")))))
+        .where((100 + percent) * left >= percent * (F.col("size") + F.col("large_size")))
+        .select(F.col("item").alias("a"), F.col("large_item").alias("b"))
+        .distinct()
+    )
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -166,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(one_text.select("text_hash"), "text_hash", "left_semi")
     sets = shingle_sets(texts, words).join(chosen, "item", "left_semi").dropDuplicates(["item"]).checkpoint()
 
-    groups = groups_in_buckets(buckets, lambda pairs: similar_pairs(pairs, sets, percent), lambda items: common_and_own(items, sets), percent)
+    groups = groups_in_buckets(buckets, lambda pairs: similar_pairs(pairs, sets, percent), lambda items: pairs_by_rare_shingles(items, sets, percent))
 
     named = sketched.select("doc_id", "text_hash", "n_shingles", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
     named = named.select("doc_id", "text_hash", "n_shingles", F.coalesce("parent", "item").alias("group"))
