@@ -138,16 +138,16 @@ def pairs_by_rare_shingles(items: DataFrame, sets: DataFrame, percent: int) -> D
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for item, of, packed in zip(batch.column(0), batch.column(1), batch.column(2).to_pylist()):
+            for item, packed in zip(batch.column(0), batch.column(1).to_pylist()):
                 shingles = np.frombuffer(packed, np.int64)
-                columns = [pa.repeat(value, len(shingles)) for value in (item, of, pa.scalar(len(shingles), pa.int64()))]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(shingles)], names=["item", "of", "size", "shingle"])
+                yield pa.RecordBatch.from_arrays([pa.repeat(item, len(shingles)), pa.array(shingles)], names=["item", "shingle"])
 
-    schema = "item binary, of binary, size long, shingle long"
-    spread = sets.join(items, "item").select("item", "of", "shingles").mapInArrow(unpack, schema).checkpoint()
+    chosen = sets.join(items, "item").select("item", "of", F.floor(F.octet_length("shingles") / 8).alias("size"), "shingles")
+    spread = chosen.select("item", "shingles").mapInArrow(unpack, "item binary, shingle long")
     shared = spread.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     # Shingles of one set alone come first. They match nothing and only move the others back.
-    ordered = spread.join(shared, "shingle").groupBy("item", "of", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    ordered = spread.join(shared, "shingle").groupBy("item").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    ordered = ordered.join(chosen.drop("shingles"), "item")
     alone = F.col("size") - F.size("shared")
     usable = F.floor(F.col("size") * (100 - percent) / 100) + 1 - alone
     firsts = ordered.select("item", "of", "size", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), F.greatest(usable, F.lit(0)).cast("int"))))
