@@ -106,3 +106,19 @@ def test_reports_on_values_and_limits(spark, district):
     assert any("NO3" in r and 20.0 in r and 30.0 in r and MAY in r for r in months)
     catalog = {(r.cdparametre, r.measurements, r.distinct_limits) for r in reports.parameter_catalog_job(spark, district).collect()}
     assert catalog == {("NO3", 3, 1), ("ECOLI", 1, 1)}
+
+
+def test_reports_on_compliance(spark, district):
+    assert rows(reports.dept_year_rollup_job(spark, district)) == [
+        ("all", None, None, 3, 2, 2 / 3), ("dept", "001", None, 3, 2, 2 / 3), ("dept_year", "001", 2020, 2, 1, 0.5), ("dept_year", "001", 2021, 1, 1, 1.0)]
+    assert rows(reports.compliance_year_over_year_job(spark, district)) == [
+        (*TOWN, 2020, 0.5, None, None, None), ("01002", "VILLE B", 2021, 1.0, None, None, None)]
+    assert rows(reports.commune_year_scorecard_job(spark, district)) == [
+        (*TOWN, 2020, 4, 0.5, 2, False, 1), ("01002", "VILLE B", 2021, 1, 1.0, 0, False, 0), (None, None, None, None, None, 1, False, 1)]
+
+
+def test_reports_on_networks_and_failures(spark, district):
+    # Each of the two samples on the first network meets both of its links; the other network has none.
+    assert rows(reports.network_link_fanout_job(spark, district)) == [("000000001", 2, 1, 2, 4), ("000000009", 0, 0, 1, 1)]
+    assert rows(reports.top_failing_parameters_job(spark, district)) == [(2020, 1, "ECOLI", 2)]
+    assert ("000000001", 2020, 1, 1, False) in rows(reports.alerts_by_network_job(spark, district))
