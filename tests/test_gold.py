@@ -2,7 +2,9 @@
 
 import datetime
 
-from h2olake.operators import gold
+import pytest
+
+from h2olake.operators import gold, skew
 from h2olake.operators.compliance import is_non_compliance_event, measurement_is_compliant
 
 
@@ -77,6 +79,19 @@ def test_latest_status_ignores_partitioning(spark):
     assert one == many
 
 
+@pytest.mark.parametrize("lookup_rows", [1000, 0])
+def test_latest_status_compares_only_rows_of_the_latest_date(spark, monkeypatch, lookup_rows):
+    monkeypatch.setattr(skew.lookup_join, "__defaults__", (lookup_rows,))
+    day = datetime.date(2022, 3, 1)
+    pairs = [("1", "9"), ("1", None), (None, "9"), (None, None)]
+    rows = [(c, "A", n, "N", day + datetime.timedelta(d), "08:00", "C", "PH", float(d), 9.0, "PH", "PH", "R") for c, n in pairs for d in range(20)]
+    latest = gold.latest_status(results_frame(spark, rows))
+    assert {(r.inseecommuneprinc, r.cdreseau, r.valtraduite) for r in latest.collect()} == {(*pair, 19.0) for pair in pairs}
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    # Rows are joined to the latest dates by hash and sorted only after that.
+    assert ("BroadcastHashJoin" if lookup_rows else "ShuffledHashJoin") in plan and "SortMergeJoin" not in plan
+
+
 def test_alert_thresholds_and_trend_filter(spark):
     d = datetime.date(2020, 1, 1)
     rows = []
