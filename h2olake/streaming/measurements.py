@@ -45,13 +45,6 @@ def monthly_events(results: DataFrame) -> DataFrame:
     return events.withColumn("month", month_start()).groupBy("month", "cdparametre").agg(F.count(F.lit(1)).alias("events"))
 
 
-def latest_rows(results: DataFrame) -> DataFrame:
-    """The latest measurement per commune and network, with the time that decides between rows of one date."""
-    order = ["dateprel", "heureprel", *gold.LATEST_PAYLOAD]
-    newest = results.groupBy(*gold.LATEST_KEY).agg(F.max(F.struct(*order)).alias("newest"))
-    return newest.select(*gold.LATEST_KEY, "newest.*")
-
-
 def added(keys: list[str], count: str) -> Callable[[DataFrame], DataFrame]:
     """Merges report rows with equal keys by adding their counts."""
     return lambda rows: rows.groupBy(*keys).agg(F.sum(count).alias(count))
@@ -61,7 +54,7 @@ def added(keys: list[str], count: str) -> Callable[[DataFrame], DataFrame]:
 REPORTS = {
     "stream_alerts": (event_counts, added([*gold.COMMUNE, "year"], "alerts_count")),
     "stream_monthly_event_counts": (monthly_events, added(["month", "cdparametre"], "events")),
-    "stream_latest_status": (latest_rows, latest_rows),
+    "stream_latest_status": (gold.latest_rows, gold.latest_rows),
 }
 
 
