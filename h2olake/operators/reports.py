@@ -361,13 +361,17 @@ def commune_year_scorecard(summary: DataFrame, events: DataFrame, threshold: int
 def duplicate_rows_report(landed: DataFrame, feed: str) -> DataFrame:
     """Per landed file: rows, distinct rows, and rows that also occur in another file.
 
-    Rows are first counted per (row, file), which collapses copies within a
+    Rows are compared by a digest of 128 bits, so that only digests are shuffled.
+    They are first counted per (row, file), which collapses copies within a
     file on the map side; the number of files holding each row is then found
     with a window over that reduced table.
     """
     cols = [c for c in landed.columns if c != "source_file"]
-    per_file = landed.groupBy(*cols, "source_file").agg(F.count(F.lit(1)).alias("_copies"))
-    files_holding = per_file.withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy(*cols)))
+    # Hashes pass over NULL, so a list of the empty columns goes in first.
+    empty = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols))
+    digest = {"_low": F.xxhash64(empty, *cols), "_high": F.xxhash64(F.lit("high"), empty, *cols)}
+    per_file = landed.select("source_file", *(d.alias(name) for name, d in digest.items())).groupBy(*digest, "source_file").agg(F.count(F.lit(1)).alias("_copies"))
+    files_holding = per_file.withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy(*digest)))
     return files_holding.groupBy("source_file").agg(
         F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
