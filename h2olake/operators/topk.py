@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 def _partition_top(columns: list[str], ascending: list[bool], k: int):
     def reduce(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).drop_duplicates()
-        pdf = pdf.sort_values(columns, ascending=ascending, na_position="first", kind="mergesort")
-        yield pdf.head(k)
+        best = None
+        for batch in filter(len, batches):  # no more than one batch and k rows are held at a time
+            pdf = batch if best is None else pd.concat([best, batch], ignore_index=True)
+            best = pdf.drop_duplicates().sort_values(columns, ascending=ascending, na_position="first", kind="mergesort").head(k)
+        if best is not None:
+            yield best
 
     return reduce
 

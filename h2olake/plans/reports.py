@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from h2olake.functions import text
 from h2olake.operators import approx, gold, reports
 from h2olake.operators.compliance import measurement_is_compliant, sample_is_compliant
-from h2olake.operators.feeds import RESULT_COLUMNS, RESULT_RULES, enrich_results, feed_rows
+from h2olake.operators.feeds import RESULT_COLUMNS, RESULT_RULES, cleaned_columns, enrich_results, feed_rows
 from h2olake.operators.tables import apply_rules, distinct_rows, nullify_placeholders
 from h2olake.operators.topk import distinct_top_k
 from h2olake.plans.layers import WaterLayers
@@ -192,8 +192,12 @@ WORST_RATIO_COUNT = 100
 
 
 def worst_exceedance_ratios_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred distinct measurements with the largest value-to-limit ratio."""
-    results = WaterLayers(spark, data_dir).results
+    """The hundred distinct measurements with the largest value-to-limit ratio.
+
+    Repeated rows drop out at the end, so only the columns listed are read and compared.
+    """
+    columns = ["cddept", "referenceprel", "referenceanl", "cdparametre", "valtraduite", "limitequal"]
+    results = cleaned_columns(WaterLayers(spark, data_dir).bronze_results, RESULT_RULES, columns)
     usable = (F.col("limitequal") > 0) & reports.is_finite(F.col("limitequal")) & reports.is_finite(
         F.col("valtraduite")
     )

@@ -5,8 +5,9 @@ import math
 import random
 from collections import defaultdict
 
+import pandas as pd
 
-from h2olake.operators import approx, network, reports
+from h2olake.operators import approx, network, reports, topk
 from h2olake.operators.topk import distinct_top_k
 
 
@@ -145,6 +146,14 @@ def test_distinct_communes_exact_when_small(spark):
     assert got == {("033", 2021): (51, 7), (None, 2021): (1, 1)}
 
 
+def test_top_k_holds_one_batch_at_a_time(monkeypatch):
+    held, concat = [], pd.concat
+    monkeypatch.setattr(topk.pd, "concat", lambda parts, **how: held.append(sum(map(len, parts))) or concat(parts, **how))
+    batches = (pd.DataFrame({"v": range(i, i + 10)}) for i in range(0, 100, 5))
+    best = pd.concat(list(topk._partition_top(["v"], [False], 3)(batches)))
+    assert list(best["v"]) == [104, 103, 102] and max(held) == 13
+
+
 def test_duplicate_rows_report(spark):
     rows = [("a", "f1"), ("a", "f1"), ("b", "f1"), ("a", "f2"), ("c", "f2"), (None, "f2"), (None, "f3")]
     df = spark.createDataFrame(rows, "v string, source_file string")
@@ -152,6 +161,14 @@ def test_duplicate_rows_report(spark):
     assert got == {"f1": (3, 2, 2), "f2": (3, 3, 2), "f3": (1, 1, 1)}
 
 
+def test_duplicate_rows_are_shuffled_as_digests(spark):
+    rows = [("a", None, "f1"), (None, "a", "f2"), ("a", "", "f3"), ("", "a", "f4"), ("a", None, "f5")]
+    report = reports.duplicate_rows_report(spark.createDataFrame(rows, "v string, w string, source_file string"), "COM")
+    assert {r.source_file: r.cross_file_rows for r in report.collect()} == {"f1": 1, "f2": 0, "f3": 0, "f4": 0, "f5": 1}
+    shuffles = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("(v#" in line or " w#" in line for line in shuffles)
+
+
 def test_late_arrivals(spark):
     rows = [("33", " P1 ", "2019-05-01", "plv_2020_00000.txt"), ("033", "P1", "2019-05-01", "plv_2021_00000.txt"),
             ("33", "P2", "2020-01-01", "plv_2020_00000.txt"), ("33", "P3", "2020-02-30", "plv_2022_00000.txt")]
