@@ -109,3 +109,10 @@ def test_left_joins_lose_no_rows(spark, small_dir):
     assert layers.enriched_results.count() >= layers.results.count()
     no_match = layers.enriched_samples.where("inseecommune IS NULL").select(*SAMPLE_COLUMNS)
     assert no_match.subtract(layers.samples).count() == 0
+
+
+def test_distinct_rows_are_dealt_out_before_they_are_compared(spark):
+    """Compared while it is read, a part of a file would be held in memory with nearly all its rows."""
+    rows = distinct_rows(spark.createDataFrame([("a", 1), ("a", 1), (None, 2)], "`a.b` string, n int"))
+    steps = rows._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)
+    assert "Aggregate" in steps[0] and "Aggregate" not in steps[1] and rows.count() == 2
