@@ -154,3 +154,10 @@ def test_new_shapes_are_those_of_no_earlier_year(spark):
     values = [(2020, "2020-01-02"), (2020, "2020-03-04"), (2020, " - "), (2021, "2021-01-02"), (2021, "3/4/2021"), (2021, " 8h34"), (2021, " 9H12"), (2021, None), (None, "x")]
     got = rows(drift.shape_drift(spark.createDataFrame(values, "year int, dateprel string"), "year"))
     assert got == {("dateprel", 2020, 3, 1, 1, 1, 2), ("dateprel", 2021, 5, 1, 3, 2, 3)}
+
+
+def test_shapes_are_counted_per_batch(spark):
+    """The copies of a value within a batch count as one row with their number."""
+    values = spark.createDataFrame([(2024, "ab-12")] * 5 + [(2024, " - "), (2024, None), (None, "x")], "year int, `a.b` string").coalesce(1)
+    got = {(r.column_name, r.shape, r.year, r.n) for r in drift.shape_counts(values, "year").collect()}
+    assert got == {("a.b", "A-99", 2024, 5), ("a.b", None, 2024, 2)}
