@@ -1,12 +1,11 @@
 """Merging a newly shipped year of measurement files into the stored cleaned results.
 
-The store holds each distinct cleaned measurement once, with a hash of the
-whole row, and is bucketed on that hash. A merge cleans the new files, keeps
-only rows not already stored and appends them, so rerunning a merge changes
-nothing. The anti-join matches on the hash and confirms with a NULL-safe
-comparison of every column: because the store is bucketed on the hash, only
-the new rows are shuffled, never the store. The tables built on measurements are
-then recomputed for what the new rows can change, and keep their other rows.
+The store holds each distinct cleaned measurement once and is bucketed on a hash
+of its sample. A merge cleans the new files, keeps only rows not already stored
+and appends them, so rerunning a merge changes nothing. New rows are compared with
+the stored rows of their samples, and measurements get the columns of their samples
+bucket by bucket, so the store itself is never shuffled. The tables built on measurements
+are then recomputed for what the new rows can change, and keep their other rows.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from h2olake.functions.text import sample_year
 from h2olake.operators import gold
-from h2olake.operators.feeds import RESULT_COLUMNS, SAMPLE_KEY, clean_results, enrich_results
+from h2olake.operators.feeds import RESULT_COLUMNS, RESULT_RULES, SAMPLE_KEY, clean_results, cleaned_columns, enrich_results
 from h2olake.plans.layers import WaterLayers
 from h2olake.plans.medallion import GOLD, GOLD_COMMENTS, SILVER, SILVER_COMMENTS, publish_gold
 from h2olake.plans.refresh import store_silver
@@ -41,16 +40,26 @@ def file_year(source_file: str = "source_file") -> Column:
 
 
 ROW_HASH = "row_hash"
+SAMPLE_HASH = "sample_hash"
 DOUBLE_COLUMNS = ("limitequal", "refqual", "valtraduite")
 
 
+def row_hash() -> Column:
+    """A 64-bit hash of the cleaned columns; -0.0 hashes as 0.0, as they compare equal."""
+    return F.xxhash64(
+        *(F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in DOUBLE_COLUMNS else F.col(c) for c in RESULT_COLUMNS)
+    )
+
+
 def with_row_hash(rows: DataFrame) -> DataFrame:
-    """Adds a 64-bit hash of the cleaned columns; -0.0 hashes as 0.0, as they compare equal."""
-    hashed = [
-        F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in DOUBLE_COLUMNS else F.col(c)
-        for c in RESULT_COLUMNS
-    ]
-    return rows.select(*RESULT_COLUMNS, F.xxhash64(*hashed).alias(ROW_HASH))
+    """The cleaned columns and their hash."""
+    return rows.select(*RESULT_COLUMNS, row_hash().alias(ROW_HASH))
+
+
+def with_sample_hash(rows: DataFrame) -> DataFrame:
+    """The cleaned columns and a hash of the row's sample; rows that name no sample get a hash of their own."""
+    unnamed = reduce(Column.__or__, (F.col(k).isNull() for k in SAMPLE_KEY))
+    return rows.select(*RESULT_COLUMNS, F.when(unnamed, row_hash()).otherwise(F.xxhash64(*SAMPLE_KEY)).alias(SAMPLE_HASH))
 
 
 def same_row(left: DataFrame, right: DataFrame) -> Column:
@@ -64,26 +73,43 @@ def same_row(left: DataFrame, right: DataFrame) -> Column:
 
 
 def store_results(rows: DataFrame, buckets: int | None = None) -> str:
-    """Stores distinct cleaned measurements as the bucketed store; returns its name."""
+    """Stores cleaned measurements, each distinct row once, as the bucketed store; returns its name.
+
+    Equal rows have the same sample, so one shuffle brings them together and fills the buckets.
+    """
     spark = rows.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return save_table(
-        with_row_hash(rows), STORE_TABLE, STORE_NAMESPACE, comment="Distinct cleaned measurements",
-        properties={"quality": "silver"}, bucket_by=(buckets, ROW_HASH),
+        with_sample_hash(rows).repartition(buckets, SAMPLE_HASH).distinct(), STORE_TABLE, STORE_NAMESPACE,
+        comment="Distinct cleaned measurements", properties={"quality": "silver"}, bucket_by=(buckets, SAMPLE_HASH),
     )
 
 
 def stored_results(spark: SparkSession, store: str) -> DataFrame:
-    """The cleaned measurement columns of the store, without the row hash."""
+    """The cleaned measurement columns of the store, without the hash of the sample."""
     return spark.table(store).select(*RESULT_COLUMNS)
 
 
+def enriched_store(spark: SparkSession, store: str, samples: DataFrame) -> DataFrame:
+    """The store's rows with the columns of their samples, as ``enrich_results`` gives them; only samples are shuffled."""
+    results = spark.table(store)
+    keys = {k: f"{k}_of_sample" for k in SAMPLE_KEY}
+    named = samples.dropna(subset=SAMPLE_KEY).withColumn(SAMPLE_HASH, F.xxhash64(*SAMPLE_KEY)).withColumnsRenamed(keys)
+    # Only the hash is a join key, as in the buckets; the sample's own key is confirmed after it.
+    same = results[SAMPLE_HASH] == named[SAMPLE_HASH]
+    for k, renamed in keys.items():
+        same = same & F.coalesce(results[k] == named[renamed], F.lit(False))
+    added = [c for c in samples.columns if c not in SAMPLE_KEY]
+    return results.join(named.hint("shuffle_hash"), same, "left").select(*RESULT_COLUMNS, *added)
+
+
 def merge_results(spark: SparkSession, store: str, landed_rows: DataFrame) -> DataFrame:
     """Inserts the cleaned ``landed_rows`` absent from table ``store``; returns the inserted rows."""
     ensure_checkpoint_dir(spark)
-    incoming = with_row_hash(clean_results(landed_rows).select(*RESULT_COLUMNS))
-    stored = spark.table(store)
-    fresh = incoming.join(stored, same_row(incoming, stored), "left_anti").checkpoint()
+    incoming = clean_results(landed_rows).select(*RESULT_COLUMNS).checkpoint()
+    known = spark.table(store).join(with_sample_hash(incoming).select(SAMPLE_HASH).distinct(), SAMPLE_HASH, "left_semi")
+    arriving, known = with_row_hash(incoming), with_row_hash(known)
+    fresh = with_sample_hash(arriving.join(known, same_row(arriving, known), "left_anti")).checkpoint()
     fresh.write.mode("append").insertInto(store)
     return fresh.select(*RESULT_COLUMNS)
 
@@ -130,25 +156,28 @@ def update_measured_tables(spark: SparkSession, store: str, samples: DataFrame,
     samples. A table that was built from the store as it was before (``mark_before``)
     keeps its other rows; only the years, or for the latest status the communes and
     networks, of the new rows are recomputed. Any other table is built anew, also after a
-    stop halfway.
+    stop halfway: silver_result from the store, reports from silver_result.
     """
     mark = store_mark(spark, store)
     results = stored_results(spark, store)
-    changed = _with_year(enrich_results(fresh, samples)).select(*YEAR, *gold.LATEST_KEY).distinct().checkpoint()
+    tables = {name: f"{SILVER if name in SILVER_COMMENTS else GOLD}.{name}" for name in MEASURED_TABLES}
+    marks = {name: table_property(spark, full, STORE_MARK) if table_exists(spark, full) else None for name, full in tables.items()}
+    if mark_before in marks.values():
+        changed = _with_year(enrich_results(fresh, samples)).select(*YEAR, *gold.LATEST_KEY).distinct().checkpoint()
     for name, (report, keys) in MEASURED_TABLES.items():
         namespace, comments, quality = (SILVER, SILVER_COMMENTS, "silver") if name in SILVER_COMMENTS else (GOLD, GOLD_COMMENTS, None)
-        full = f"{namespace}.{name}"
-        built_from = table_property(spark, full, STORE_MARK) if table_exists(spark, full) else None
-        if built_from == mark:
+        full = tables[name]
+        if marks[name] == mark:
             continue
-        if built_from == mark_before:
+        if marks[name] == mark_before:
             groups = changed.select(*keys).distinct()
             stored = spark.table(full)
             kept = _with_year(stored) if keys == YEAR else stored
             kept = kept.join(groups, _same_group(kept, groups, keys), "left_anti").select(*stored.columns)
             rows = kept.unionByName(report(affected_results(results, samples, groups, keys)))
         else:
-            rows = report(enrich_results(results, samples))
+            # silver_result comes first, so reports find it up to date.
+            rows = report(enriched_store(spark, store, samples) if name == "silver_result" else spark.table(tables["silver_result"]))
         properties = {STORE_MARK: mark} | ({"quality": quality} if quality else {})
         save_table(rows, name, namespace, comment=comments[name], properties=properties)
     publish_gold(gold.alerts(spark.table("gold.gold_non_compliance_events")), "gold_alerts")
@@ -177,6 +206,6 @@ def merge_new_year_results_job(spark: SparkSession, data_dir: str, new_year: int
     is_new = F.coalesce(file_year() == F.lit(new_year), F.lit(False))
     samples = store_silver(layers.links, layers.samples, None)["silver_plv"]
     publish_gold(gold.sample_summary(samples), "gold_sample_summary")
-    store = store_results(clean_results(layers.landed_results.where(~is_new)).select(*RESULT_COLUMNS))
+    store = store_results(cleaned_columns(layers.landed_results.where(~is_new), RESULT_RULES, RESULT_COLUMNS))
     merge_year(spark, store, samples, layers.landed_results.where(is_new))
     return stored_results(spark, store)

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from h2olake.operators.feeds import LINK_COLUMNS, RESULT_COLUMNS, clean_results
+from h2olake.operators.feeds import LINK_COLUMNS, RESULT_COLUMNS, clean_results, enrich_results
 from h2olake.plans import merge, shipments
 from h2olake.plans.layers import WaterLayers
 from h2olake.plans.shipments_sql import TABLE_QUERIES, without_year
@@ -35,6 +35,22 @@ def test_merge_inserts_only_absent_rows(spark):
     assert set(k[1] for k in final) == set(k[1] for k in whole)
 
 
+def test_stored_measurements_meet_their_samples_without_moving(spark):
+    unnamed = [row(None, value, "resultats_2024_00000.txt") for value in ("1,0", "2,0", "2,0")]
+    rows = [row(ref, "1,0", "resultats_2024_00000.txt") for ref in ("P1", "P1", "P2", "P3")] + unnamed
+    results = clean_results(landed(spark, rows)).select(*RESULT_COLUMNS)
+    samples = [("033", "P1", "A"), ("033", "P1", "B"), ("033", "P2", None), ("034", "P3", "C"), ("033", None, "D"), (None, None, "E")]
+    samples = spark.createDataFrame(samples, "cddept string, referenceprel string, commune string")
+    store = merge.store_results(results.unionByName(results), buckets=4)
+    found = merge.enriched_store(spark, store, samples)
+    want = Counter(tuple(r) for r in enrich_results(results, samples).collect())
+    assert Counter(tuple(r) for r in found.collect()) == want
+    assert sum(want.values()) == 6
+    # Only the samples are shuffled.
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Final Plan")[-1].split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def comparable(rows):
     """Rows whose means are moved off exact halves, which the order of a sum could round either way."""
     return canon_rows([tuple(v * (1 + 2.7182818e-10) if isinstance(v, float) else v for v in row) for row in rows])
